@@ -1,12 +1,172 @@
-"""Jobs over a dataset folder: each reads the stored tables and returns a DataFrame."""
+"""Jobs over a dataset folder: each reads the stored tables and returns a DataFrame.
+
+Every job takes the SparkSession and the folder holding the tables, so it
+runs unchanged on a laptop sample or a cluster-wide copy of the data.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from furrow import presets
+from furrow.operators import encoders, features, parts, profile, splits
 from furrow.plans.lookup import encoding_lookup_classifier as _lookup
 from furrow.sources.tables import read_table
 
+FIELD_BUNDLE = ("field_train", "field_test", "submission_sample")
+PIT_BUNDLE = ("pit_laps", "pit_laps_test", "pit_submission_sample")
+
+
+def _t(spark: SparkSession, root: str, name: str) -> DataFrame:
+    return read_table(spark, root, name)
+
+
+# --- splits -----------------------------------------------------------------
 
 def encoding_lookup_classifier(spark: SparkSession, root: str) -> DataFrame:
-    return _lookup(read_table(spark, root, "field_train"))
+    return _lookup(_t(spark, root, "field_train"))
+
+
+def hash_split(spark: SparkSession, root: str) -> DataFrame:
+    return splits.hash_split(_t(spark, root, "field_train"))
+
+
+def benchmark_part(spark: SparkSession, root: str) -> DataFrame:
+    return parts.holdout_rows(_t(spark, root, "field_train"))
+
+
+def prediction_template(spark: SparkSession, root: str) -> DataFrame:
+    return splits.prediction_template(_t(spark, root, "field_train"))
+
+
+def stratified_split(spark: SparkSession, root: str) -> DataFrame:
+    return splits.stratified_split(_t(spark, root, "field_train"))
+
+
+def stratified_subset(spark: SparkSession, root: str) -> DataFrame:
+    return splits.stratified_subset(_t(spark, root, "field_train"))
+
+
+def benchmark_split_table(spark: SparkSession, root: str) -> DataFrame:
+    return splits.benchmark_split_table(_t(spark, root, "field_train"))
+
+
+def split_balance(spark: SparkSession, root: str) -> DataFrame:
+    return splits.split_balance(splits.benchmark_split_with_labels(_t(spark, root, "field_train")))
+
+
+# --- profiling ----------------------------------------------------------------
+
+def profile_shape_roles(spark: SparkSession, root: str) -> DataFrame:
+    tr, te, sa = (_t(spark, root, n) for n in FIELD_BUNDLE)
+    return profile.profile_shape_roles(spark, tr, te, sa)
+
+
+def profile_duplicate_rows(spark: SparkSession, root: str) -> DataFrame:
+    names = ("field_train", "field_test", "pit_laps", "pit_laps_test")
+    return profile.profile_duplicate_rows({n: _t(spark, root, n) for n in names})
+
+
+def profile_key_uniqueness(spark: SparkSession, root: str) -> DataFrame:
+    return profile.profile_key_uniqueness({n: _t(spark, root, n) for n in FIELD_BUNDLE + PIT_BUNDLE})
+
+
+def profile_null_counts(spark: SparkSession, root: str) -> DataFrame:
+    return profile.profile_null_counts({n: _t(spark, root, n) for n in ("field_train", "field_test")})
+
+
+def id_alignment(spark: SparkSession, root: str) -> DataFrame:
+    return profile.id_alignment({
+        "field": (_t(spark, root, "submission_sample"), _t(spark, root, "field_test")),
+        "pit": (_t(spark, root, "pit_submission_sample"), _t(spark, root, "pit_laps_test")),
+    })
+
+
+def profile_class_distribution(spark: SparkSession, root: str) -> DataFrame:
+    return profile.class_distribution(_t(spark, root, "field_train"))
+
+
+def profile_regression_target(spark: SparkSession, root: str) -> DataFrame:
+    return profile.regression_target(_t(spark, root, "pit_laps"), "LapTime_s")
+
+
+def profile_category_overlap(spark: SparkSession, root: str) -> DataFrame:
+    return profile.category_overlap(_t(spark, root, "field_train"), _t(spark, root, "field_test"))
+
+
+def profile_numeric_summary(spark: SparkSession, root: str) -> DataFrame:
+    return profile.numeric_summary(_t(spark, root, "field_train"))
+
+
+def approx_numeric_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    return profile.numeric_quantiles(_t(spark, root, "field_train"))
+
+
+def approx_level_cardinality(spark: SparkSession, root: str) -> DataFrame:
+    return profile.level_cardinality({n: _t(spark, root, n) for n in ("field_train", "field_test")})
+
+
+def dataset_contract(spark: SparkSession, root: str) -> DataFrame:
+    field = profile.dataset_contract("field", *(_t(spark, root, n) for n in FIELD_BUNDLE),
+                                     "classification", presets.TARGET, "maximize", presets.HOLDOUT_FRACTION)
+    pit = profile.dataset_contract("pit", *(_t(spark, root, n) for n in PIT_BUNDLE),
+                                   "regression", "PitNextLap", "minimize", presets.HOLDOUT_FRACTION)
+    return field.unionByName(pit)
+
+
+# --- row features ------------------------------------------------------------
+
+def threshold_flags(spark: SparkSession, root: str) -> DataFrame:
+    return features.threshold_flags(_t(spark, root, "field_train"))
+
+
+def linear_class_scores(spark: SparkSession, root: str) -> DataFrame:
+    return features.linear_class_scores(_t(spark, root, "field_train"))
+
+
+def rounding_flags(spark: SparkSession, root: str) -> DataFrame:
+    return features.rounding_flags(_t(spark, root, "field_train"))
+
+
+def interaction_features(spark: SparkSession, root: str) -> DataFrame:
+    return features.interaction_features(_t(spark, root, "field_train"))
+
+
+def ordinal_encode(spark: SparkSession, root: str) -> DataFrame:
+    return features.ordinal_encode(_t(spark, root, "field_train"))
+
+
+# --- fitted features ----------------------------------------------------------
+
+def _fit_rows(spark: SparkSession, root: str) -> DataFrame:
+    return _t(spark, root, "field_train").where(parts.valid_label(presets.TARGET))
+
+
+def target_encoding(spark: SparkSession, root: str) -> DataFrame:
+    return encoders.target_encoding(_fit_rows(spark, root))
+
+
+def pair_target_encoding(spark: SparkSession, root: str) -> DataFrame:
+    return encoders.pair_target_encoding(_fit_rows(spark, root))
+
+
+def encoding_tables(spark: SparkSession, root: str) -> DataFrame:
+    return encoders.encoding_tables(parts.labelled_train_rows(_t(spark, root, "field_train")))
+
+
+def apply_target_encoding(spark: SparkSession, root: str) -> DataFrame:
+    train = _t(spark, root, "field_train")
+    tables = encoders.fit_target_encodings(parts.labelled_train_rows(train), encoders.single_key_sets())
+    return encoders.apply_target_encodings(
+        parts.holdout_rows(train), tables, [(c,) for c in presets.CATEGORICALS], keep=[presets.ID])
+
+
+def group_context_features(spark: SparkSession, root: str) -> DataFrame:
+    train = _t(spark, root, "field_train")
+    stats = encoders.group_context_stats(parts.train_rows(train))
+    return encoders.group_context_features(parts.holdout_rows(train), stats)
+
+
+def frequency_encoding(spark: SparkSession, root: str) -> DataFrame:
+    return encoders.frequency_table(parts.train_rows(_t(spark, root, "field_train")))
