@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from furrow import presets
-from furrow.operators.joins import lookup_join, sized_broadcast
+from furrow.operators.joins import lookup_join, measure
 
 KeySet = tuple[str, ...]
 
@@ -143,7 +143,7 @@ def apply_target_encodings(
     A level absent from the fitted table, or a NULL level, gives NULL: the
     join is an equality join, so NULL keys never match.
     """
-    tables = sized_broadcast(tables)
+    tables, small = measure(tables)
     out = rows
     for cols in key_sets:
         name = key_set_name(cols)
@@ -157,7 +157,7 @@ def apply_target_encodings(
         if len(cols) > 1:
             keyed = keyed.withColumn(f"_k2_{name}", F.col(cols[1]).cast("string"))
             on.append(f"_k2_{name}")
-        out = keyed.join(lookup, on, "left").drop(*on)
+        out = keyed.join(F.broadcast(lookup) if small else lookup, on, "left").drop(*on)
     if keep is not None:
         out = out.select(*keep, *[f"{key_set_name(c)}_te_{lab}" for c in key_sets for lab in labels])
     return out

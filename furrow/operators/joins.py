@@ -12,6 +12,12 @@ from pyspark.sql import functions as F
 BROADCAST_MAX_ROWS = 1_000_000
 
 
+def measure(table: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> tuple[DataFrame, bool]:
+    """``table`` persisted, and whether it has at most ``max_rows`` rows."""
+    table = table.persist(StorageLevel.MEMORY_AND_DISK)
+    return table, table.count() <= max_rows
+
+
 def sized_broadcast(table: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
     """``table`` persisted and hinted for broadcast when it has at most ``max_rows`` rows.
 

@@ -170,3 +170,151 @@ def group_context_features(spark: SparkSession, root: str) -> DataFrame:
 
 def frequency_encoding(spark: SparkSession, root: str) -> DataFrame:
     return encoders.frequency_table(parts.train_rows(_t(spark, root, "field_train")))
+
+
+# --- prediction files ---------------------------------------------------------
+
+def _holdout(spark: SparkSession, root: str):
+    from furrow.operators.predictions import Holdout
+
+    return Holdout(_t(spark, root, "field_train"))
+
+
+def prediction_glob_scan(spark: SparkSession, root: str, pattern: str = "artifacts/**/*.csv") -> DataFrame:
+    from furrow.operators.predictions import parse_lines
+
+    lines = _t(spark, root, "prediction_rows")
+    return parse_lines(matching_files(lines, pattern))
+
+
+def matching_files(lines: DataFrame, pattern: str = "artifacts/**/*.csv") -> DataFrame:
+    """Lines of the files whose path matches a glob (``**`` spans folders)."""
+    import re
+
+    rx = "^" + re.escape(pattern).replace(r"\*\*/", "(?:.*/)?").replace(r"\*\*", ".*").replace(r"\*", "[^/]*") + "$"
+    return lines.where(F.col("file").rlike(rx))
+
+
+def prediction_contract(spark: SparkSession, root: str) -> DataFrame:
+    from furrow.operators.predictions import contract_status
+
+    return contract_status(_t(spark, root, "prediction_rows"), _holdout(spark, root).ids)
+
+
+def metric_accuracy(spark: SparkSession, root: str) -> DataFrame:
+    from furrow.operators.predictions import file_accuracy
+
+    return file_accuracy(_t(spark, root, "prediction_rows"), _holdout(spark, root))
+
+
+def metric_balanced_accuracy(spark: SparkSession, root: str) -> DataFrame:
+    from furrow.operators.predictions import file_balanced_accuracy
+
+    return file_balanced_accuracy(_t(spark, root, "prediction_rows"), _holdout(spark, root))
+
+
+def metric_class_report(spark: SparkSession, root: str) -> DataFrame:
+    from furrow.operators.predictions import file_class_report
+
+    return file_class_report(_t(spark, root, "prediction_rows"), _holdout(spark, root))
+
+
+def metric_confusion_counts(spark: SparkSession, root: str) -> DataFrame:
+    from furrow.operators.predictions import file_confusion_counts
+
+    return file_confusion_counts(_t(spark, root, "prediction_rows"), _holdout(spark, root))
+
+
+def score_predictions(spark: SparkSession, root: str,
+                      file: str = "artifacts/experiment_runs/20260611-142208-3fa91c2-full.csv") -> DataFrame:
+    from furrow.operators.predictions import score_file
+
+    return score_file(_t(spark, root, "prediction_rows"), _holdout(spark, root), file)
+
+
+def leaderboard(spark: SparkSession, root: str) -> DataFrame:
+    from furrow.operators.predictions import leaderboard as board
+
+    lines = matching_files(_t(spark, root, "prediction_rows"))
+    return board(lines, _holdout(spark, root))
+
+
+# --- run ledger ---------------------------------------------------------------
+
+def ledger_scan(spark: SparkSession, root: str) -> DataFrame:
+    from furrow.operators import ledger
+
+    return ledger.ledger_scan(_t(spark, root, "run_ledger"))
+
+
+def ledger_status_summary(spark: SparkSession, root: str) -> DataFrame:
+    from furrow.operators import ledger
+
+    return ledger.status_summary(_t(spark, root, "run_ledger"))
+
+
+def ledger_running_best(spark: SparkSession, root: str) -> DataFrame:
+    from furrow.operators import ledger
+
+    return ledger.running_best(_t(spark, root, "run_ledger"))
+
+
+def ledger_best_run(spark: SparkSession, root: str) -> DataFrame:
+    from furrow.operators import ledger
+
+    return ledger.best_runs(_t(spark, root, "run_ledger"))
+
+
+def ledger_top_runs(spark: SparkSession, root: str) -> DataFrame:
+    from furrow.operators import ledger
+
+    return ledger.top_runs(_t(spark, root, "run_ledger"))
+
+
+def ledger_recent_runs(spark: SparkSession, root: str) -> DataFrame:
+    from furrow.operators import ledger
+
+    return ledger.recent_runs(_t(spark, root, "run_ledger"))
+
+
+def ledger_update_status(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Apply status requests; the new ledger version and the rejected requests are written under ``out``."""
+    from furrow.operators import ledger
+    from furrow.session import new_scratch_path
+    from furrow.sources.sinks import read_current, write_table
+
+    out = out or new_scratch_path(spark, "ledger_update_status")
+    updated, rejected = ledger.update_status(_t(spark, root, "run_ledger"), _t(spark, root, "status_updates"))
+    write_table(rejected, f"{out}/rejected", force=True)
+    write_table(updated, f"{out}/ledger", force=True)
+    return read_current(spark, f"{out}/ledger")
+
+
+def run_summary_ingest(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Typed summary rows; invalid bodies are written to a quarantine table under ``out``."""
+    from furrow.session import new_scratch_path
+    from furrow.sources.sinks import write_table
+    from furrow.sources.summaries import run_summary_ingest as ingest
+
+    rows, quarantine = ingest(_t(spark, root, "run_summaries"))
+    out = out or new_scratch_path(spark, "run_summary_ingest")
+    write_table(quarantine, f"{out}/quarantine", force=True)
+    return rows
+
+
+def ledger_append(spark: SparkSession, root: str, ledger_path: str | None = None) -> DataFrame:
+    """Append one text line per valid run summary to the ledger table, never twice per (project, run_id)."""
+    from furrow.session import new_scratch_path
+    from furrow.sources.sinks import append_once
+    from furrow.sources.summaries import ledger_lines, parse_summaries, summary_rows
+
+    ledger_path = ledger_path or new_scratch_path(spark, "ledger")
+    lines = ledger_lines(summary_rows(parse_summaries(_t(spark, root, "run_summaries"))))
+    return append_once(lines, ledger_path, ["project", "run_id"])
+
+
+def bundle_ingest(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    from furrow.session import new_scratch_path
+    from furrow.sources.bundle import bundle_ingest as ingest
+
+    return ingest(spark, root, out or new_scratch_path(spark, "bundle"))
