@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from furrow import presets
-from furrow.operators.joins import lookup_join, measure
+from furrow.operators.joins import BROADCAST_MAX_ROWS, lookup_join, measure
 
 KeySet = tuple[str, ...]
 
@@ -137,13 +137,16 @@ def apply_target_encodings(
     key_sets: Sequence[KeySet],
     labels: Sequence[str] = presets.LABELS,
     keep: Sequence[str] | None = None,
+    max_rows: int = BROADCAST_MAX_ROWS,
 ) -> DataFrame:
     """Attach ``<key set>_te_<label>`` columns to ``rows``.
 
     A level absent from the fitted table, or a NULL level, gives NULL: the
-    join is an equality join, so NULL keys never match.
+    joins are equality joins, so NULL keys never match.  The fitted table is
+    counted once; when small, every key set's slice is a broadcast hash join,
+    so ``rows`` are never shuffled, otherwise each is a shuffle join.
     """
-    tables, small = measure(tables)
+    tables, small = measure(tables, max_rows)
     out = rows
     for cols in key_sets:
         name = key_set_name(cols)

@@ -166,6 +166,9 @@ def ordinal_encode(df: DataFrame, id_col: str = presets.ID, stage_col: str = "Cr
     )
 
 
+DOMAIN_V1_NAMES = ("stage_code", "heat_sun_wind_per_humidity", "moisture_per_temp", "water_per_sun")
+
+
 def domain_v1_columns() -> list[Column]:
     """The baseline's light feature set: stage code and three ratios."""
     T, S, W, H = F.col("Temperature_C"), F.col("Sunlight_Hours"), F.col("Wind_Speed_kmh"), F.col("Humidity")

@@ -318,3 +318,182 @@ def bundle_ingest(spark: SparkSession, root: str, out: str | None = None) -> Dat
     from furrow.sources.bundle import bundle_ingest as ingest
 
     return ingest(spark, root, out or new_scratch_path(spark, "bundle"))
+
+
+# --- models -------------------------------------------------------------------
+
+def _settings():
+    from furrow.operators.models import BoostSettings
+
+    return BoostSettings()
+
+
+def class_weights(spark: SparkSession, root: str) -> DataFrame:
+    from furrow.operators.models import class_weights as weights
+
+    return weights(parts.labelled_train_rows(_t(spark, root, "field_train")))
+
+
+def constant_baseline(spark: SparkSession, root: str) -> DataFrame:
+    from furrow.operators.models import constant_baseline as baseline
+
+    train = _t(spark, root, "field_train")
+    return baseline(parts.train_rows(train), parts.holdout_ids(train))
+
+
+def boosted_baseline(spark: SparkSession, root: str) -> DataFrame:
+    from furrow.operators.models import boosted_baseline as baseline
+
+    field = _t(spark, root, "field_train")
+    train = parts.labelled_train_rows(field)
+    hold = field.join(parts.holdout_ids(field), presets.ID, "left_semi")
+    raw = baseline(train, hold, "raw", _settings())
+    return raw.unionByName(baseline(train, hold, "domain_v1", _settings()))
+
+
+def multiclass_probabilities(spark: SparkSession, root: str) -> DataFrame:
+    from furrow.operators import models
+
+    field = _t(spark, root, "field_train")
+    model = models.fit_multiclass(parts.labelled_train_rows(field), _settings())
+    hold = field.join(parts.holdout_ids(field), presets.ID, "left_semi")
+    return models.multiclass_probabilities(model, hold)
+
+
+def pair_specialist(spark: SparkSession, root: str) -> DataFrame:
+    from furrow.operators import models
+
+    field = _t(spark, root, "field_train")
+    train = parts.labelled_train_rows(field)
+    hold = field.join(parts.holdout_ids(field), presets.ID, "left_semi")
+    lm = models.fit_pair_specialist(train, presets.LABELS[0:2], _settings())
+    mh = models.fit_pair_specialist(train, presets.LABELS[1:3], _settings())
+    return models.specialist_probability(lm, hold, "q_medium").join(
+        models.specialist_probability(mh, hold, "q_high"), presets.ID)
+
+
+def ordinal_probabilities(spark: SparkSession, root: str) -> DataFrame:
+    from furrow.operators import models
+
+    field = _t(spark, root, "field_train")
+    not_low, high = models.fit_ordinal(parts.labelled_train_rows(field), _settings())
+    hold = field.join(parts.holdout_ids(field), presets.ID, "left_semi")
+    return models.specialist_probability(not_low, hold, "p_not_low").join(
+        models.specialist_probability(high, hold, "p_high"), presets.ID)
+
+
+def inner_split_calibration(spark: SparkSession, root: str) -> DataFrame:
+    from furrow.plans import experiment
+
+    cal = experiment.calibrate(parts.labelled_train_rows(_t(spark, root, "field_train")), _settings())
+    return experiment.calibration_frame(spark, cal)
+
+
+def holdout_evaluation(spark: SparkSession, root: str) -> DataFrame:
+    from furrow.plans import experiment
+
+    return experiment.holdout_evaluation(_t(spark, root, "field_train"), _settings())
+
+
+def refit_predict(spark: SparkSession, root: str) -> DataFrame:
+    from furrow.plans import experiment
+
+    return experiment.refit_predict(_t(spark, root, "field_train"), _t(spark, root, "field_test"), _settings())
+
+
+def submission_run(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    from furrow.plans import experiment
+    from furrow.session import new_scratch_path
+
+    return experiment.submission(_t(spark, root, "field_train"), _t(spark, root, "field_test"),
+                                 _t(spark, root, "submission_sample"), _settings(),
+                                 out or new_scratch_path(spark, "submission"))
+
+
+def evaluate_run(spark: SparkSession, root: str, out: str | None = None, benchmark: str = "smoke",
+                 with_submission: bool = False) -> DataFrame:
+    from furrow.plans import experiment
+    from furrow.session import new_scratch_path
+    from furrow.sources.sinks import read_current, write_table
+
+    out = out or new_scratch_path(spark, "experiment")
+    field = _t(spark, root, "field_train")
+    write_table(splits.benchmark_split_table(field), f"{out}/split", sort_by=[presets.ID])
+    split = read_current(spark, f"{out}/split")
+    test = _t(spark, root, "field_test") if with_submission else None
+    sample = _t(spark, root, "submission_sample") if with_submission else None
+    return experiment.evaluate_run(spark, field, split, out, _settings(), benchmark=benchmark,
+                                   test=test, sample=sample)
+
+
+def template_evaluate(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    from furrow.plans.template import template_evaluate as run
+    from furrow.session import new_scratch_path
+
+    return run(spark, *(_t(spark, root, n) for n in PIT_BUNDLE), out or new_scratch_path(spark, "template"))
+
+
+# --- streams ------------------------------------------------------------------
+
+def _stream_paths(spark: SparkSession, name: str, out: str | None) -> str:
+    from furrow.session import new_scratch_path
+
+    return out or new_scratch_path(spark, name)
+
+
+def ledger_stream_ingest(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Stream the ledger's lines into an append-only table; returns the table after all lines arrived."""
+    from furrow.sources.tables import table_path
+    from furrow.streaming import ledger as sl
+
+    out = _stream_paths(spark, "ledger_stream", out)
+    src = sl.read_stream(spark, table_path(root, "run_ledger"), sl.LEDGER_SCHEMA)
+    sl.ingest(src, f"{out}/table", f"{out}/checkpoint")
+    return spark.read.parquet(f"{out}/table")
+
+
+def status_update_stream(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    from furrow.sources.tables import table_path
+    from furrow.streaming import ledger as sl
+
+    out = _stream_paths(spark, "status_stream", out)
+    ledger_lines = _t(spark, root, "run_ledger")
+    requests = sl.read_stream(spark, table_path(root, "status_updates"), sl.REQUEST_SCHEMA)
+    sl.apply_requests(requests, ledger_lines, f"{out}/winners", f"{out}/rejected", f"{out}/checkpoint")
+    return sl.status_after_requests(spark, ledger_lines, f"{out}/winners")
+
+
+def live_best_runs(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    from furrow.sources.tables import table_path
+    from furrow.streaming import ledger as sl
+
+    out = _stream_paths(spark, "live_best", out)
+    src = sl.read_stream(spark, table_path(root, "run_ledger"), sl.LEDGER_SCHEMA)
+    sl.live_best(src, f"{out}/state", f"{out}/checkpoint")
+    return sl.live_best_result(spark, f"{out}/state")
+
+
+def ledger_daily_activity(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    from furrow.sources.tables import table_path
+    from furrow.streaming import ledger as sl
+
+    out = _stream_paths(spark, "daily_activity", out)
+    src = sl.read_stream(spark, table_path(root, "run_ledger"), sl.LEDGER_SCHEMA)
+    sl.daily_activity(src, f"{out}/state", f"{out}/checkpoint")
+    return sl.daily_activity_result(spark, f"{out}/state")
+
+
+def streaming_leaderboard(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    from furrow.operators.predictions import Holdout
+    from furrow.sources.tables import table_path
+    from furrow.streaming import leaderboard as sb
+    from furrow.streaming.ledger import read_stream
+
+    out = _stream_paths(spark, "stream_board", out)
+    field = _t(spark, root, "field_train")
+    hold = Holdout(field)
+    hold.ids = hold.ids.persist()
+    hold.truth = hold.truth.persist()
+    src = read_stream(spark, table_path(root, "prediction_rows"), sb.LINE_SCHEMA)
+    sb.maintain(matching_files(src), hold, f"{out}/tables", f"{out}/checkpoint")
+    return sb.current(spark, f"{out}/tables")
