@@ -497,3 +497,24 @@ def streaming_leaderboard(spark: SparkSession, root: str, out: str | None = None
     src = read_stream(spark, table_path(root, "prediction_rows"), sb.LINE_SCHEMA)
     sb.maintain(matching_files(src), hold, f"{out}/tables", f"{out}/checkpoint")
     return sb.current(spark, f"{out}/tables")
+
+
+# --- whole reports --------------------------------------------------------------
+
+def data_profile_report(spark: SparkSession, root: str) -> DataFrame:
+    from furrow.plans.reports import data_profile_report as report
+
+    return report(spark, {n: _t(spark, root, n) for n in FIELD_BUNDLE + PIT_BUNDLE})
+
+
+def ledger_report(spark: SparkSession, root: str) -> DataFrame:
+    from furrow.plans.reports import ledger_report as report
+
+    return report(_t(spark, root, "run_ledger"))
+
+
+def benchmark_init(spark: SparkSession, root: str, out: str | None = None, force: bool = False) -> DataFrame:
+    from furrow.plans.reports import benchmark_init as init
+    from furrow.session import new_scratch_path
+
+    return init(spark, _t(spark, root, "field_train"), out or new_scratch_path(spark, "benchmark"), force)
