@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from furrow import presets
+from furrow.functions.hashing import bucket_sql
 from furrow.operators.joins import BROADCAST_MAX_ROWS, lookup_join, measure
 
 KeySet = tuple[str, ...]
@@ -241,3 +242,27 @@ def frequency_table(
         F.log1p(F.col("count")).alias("count_log"),
         (F.col("count") / total).alias("freq"),
     )
+
+
+FREQUENCY_ENCODING_SQL = f"""
+-- Level and level-pair counts over the training part, NULL a level.
+WITH tr AS (SELECT * FROM field_train WHERE {bucket_sql('id')} >= 2000),
+long AS (
+  SELECT 'Soil_Type' AS key_set, Soil_Type AS level_1, NULL::VARCHAR AS level_2 FROM tr
+  UNION ALL SELECT 'Crop_Type', Crop_Type, NULL FROM tr
+  UNION ALL SELECT 'Crop_Growth_Stage', Crop_Growth_Stage, NULL FROM tr
+  UNION ALL SELECT 'Season', Season, NULL FROM tr
+  UNION ALL SELECT 'Irrigation_Type', Irrigation_Type, NULL FROM tr
+  UNION ALL SELECT 'Water_Source', Water_Source, NULL FROM tr
+  UNION ALL SELECT 'Mulching_Used', Mulching_Used, NULL FROM tr
+  UNION ALL SELECT 'Region', Region, NULL FROM tr
+  UNION ALL SELECT 'Crop_Type__Crop_Growth_Stage', Crop_Type, Crop_Growth_Stage FROM tr
+  UNION ALL SELECT 'Crop_Type__Season', Crop_Type, Season FROM tr
+  UNION ALL SELECT 'Soil_Type__Region', Soil_Type, Region FROM tr
+  UNION ALL SELECT 'Irrigation_Type__Water_Source', Irrigation_Type, Water_Source FROM tr
+  UNION ALL SELECT 'Mulching_Used__Crop_Type', Mulching_Used, Crop_Type FROM tr
+)
+SELECT key_set, level_1, level_2, count(*)::BIGINT AS count, ln(1 + count(*)) AS count_log,
+       count(*)::DOUBLE / (SELECT count(*) FROM tr) AS freq
+FROM long GROUP BY key_set, level_1, level_2
+"""

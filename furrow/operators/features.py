@@ -179,3 +179,40 @@ def domain_v1_columns() -> list[Column]:
         _ratio(M, T + 1).alias("moisture_per_temp"),
         _ratio(R + P, S + 1).alias("water_per_sun"),
     ]
+
+
+THRESHOLD_FLAGS_SQL = """
+-- Four strict threshold indicators per labelled row.
+SELECT id, (Soil_Moisture < 25)::TINYINT AS soil_lt_25, (Temperature_C > 30)::TINYINT AS temp_gt_30,
+       (Rainfall_mm < 300)::TINYINT AS rain_lt_300, (Wind_Speed_kmh > 10)::TINYINT AS wind_gt_10
+FROM field_train
+"""
+
+ORDINAL_ENCODE_SQL = """
+-- Ordered codes of growth stage and label, and the label decoded back.
+SELECT id,
+       CASE Crop_Growth_Stage WHEN 'Sowing' THEN 0 WHEN 'Vegetative' THEN 1 WHEN 'Flowering' THEN 2
+                              WHEN 'Harvest' THEN 3 END::BIGINT AS stage_code,
+       CASE Irrigation_Need WHEN 'Low' THEN 0 WHEN 'Medium' THEN 1 WHEN 'High' THEN 2 END::BIGINT AS label_index,
+       CASE Irrigation_Need WHEN 'Low' THEN 'Low' WHEN 'Medium' THEN 'Medium' WHEN 'High' THEN 'High' END AS label_back
+FROM field_train
+"""
+
+LINEAR_CLASS_SCORES_SQL = """
+-- Fixed-coefficient linear score per class.
+WITH t AS (
+  SELECT id, (Soil_Moisture < 25)::DOUBLE AS f1, (Temperature_C > 30)::DOUBLE AS f2,
+         (Rainfall_mm < 300)::DOUBLE AS f3, (Wind_Speed_kmh > 10)::DOUBLE AS f4,
+         (Crop_Growth_Stage = 'Flowering')::DOUBLE AS s1, (Crop_Growth_Stage = 'Harvest')::DOUBLE AS s2,
+         (Crop_Growth_Stage = 'Sowing')::DOUBLE AS s3, (Crop_Growth_Stage = 'Vegetative')::DOUBLE AS s4,
+         (Mulching_Used = 'No')::DOUBLE AS m1, (Mulching_Used = 'Yes')::DOUBLE AS m2
+  FROM field_train)
+SELECT id,
+  16.3173 - 11.0237 * f1 - 5.8559 * f2 - 10.85 * f3 - 5.8284 * f4 - 5.4155 * s1 + 5.5073 * s2 + 5.2299 * s3
+    - 5.4617 * s4 - 3.0014 * m1 + 2.8613 * m2 AS logit_Low,
+  4.6524 + 0.329 * f1 - 0.0204 * f2 + 0.1542 * f3 + 0.0841 * f4 + 0.3586 * s1 - 0.1348 * s2 - 0.3547 * s3
+    + 0.3334 * s4 + 0.1883 * m1 + 0.0142 * m2 AS logit_Med,
+  -20.9697 + 10.6947 * f1 + 5.8763 * f2 + 10.6958 * f3 + 5.7444 * f4 + 5.0569 * s1 - 5.3725 * s2 - 4.8752 * s3
+    + 5.1283 * s4 + 2.8131 * m1 - 2.8755 * m2 AS logit_High
+FROM t
+"""

@@ -157,3 +157,81 @@ def update_status(ledger: DataFrame, requests: DataFrame) -> tuple[DataFrame, Da
     )
     rejected = classified.where(F.col("reason").isNotNull())
     return updated, rejected
+
+
+NORMALIZED_LEDGER_SQL = """
+WITH n AS (
+  SELECT project, line_no, run_id, "commit", lower(benchmark) AS benchmark, approach, metric_name,
+         lower(metric_direction) AS metric_direction,
+         CASE WHEN isnan(metric_value) THEN NULL ELSE metric_value END AS metric_value,
+         runtime_seconds, upper(status) AS status, description, snapshot
+  FROM run_ledger
+), d AS (
+  SELECT project, arg_min(metric_direction, line_no) AS direction FROM n GROUP BY project
+), k AS (
+  SELECT n.*, d.direction,
+         CASE WHEN d.direction = 'minimize' THEN metric_value ELSE -metric_value END AS sort_key
+  FROM n JOIN d USING (project)
+)"""
+
+LEDGER_SCAN_SQL = NORMALIZED_LEDGER_SQL + """
+SELECT project, line_no, (row_number() OVER (PARTITION BY project ORDER BY line_no) - 1)::BIGINT AS run_index,
+       run_id, "commit", benchmark, approach, metric_name, metric_direction, metric_value, runtime_seconds, status,
+       description, snapshot
+FROM n
+"""
+
+STATUS_SUMMARY_SQL = NORMALIZED_LEDGER_SQL + """
+SELECT project, status, count(*)::BIGINT AS runs,
+       (SELECT CASE WHEN count_if(m.status IN ('KEEP', 'DISCARD')) > 0
+                    THEN count_if(m.status = 'KEEP')::DOUBLE / count_if(m.status IN ('KEEP', 'DISCARD')) END
+        FROM n m WHERE m.project = n.project) AS keep_rate
+FROM n GROUP BY project, status
+"""
+
+RUNNING_BEST_SQL = NORMALIZED_LEDGER_SQL + """
+SELECT project, benchmark, line_no, run_id, metric_value,
+       CASE WHEN direction = 'minimize'
+            THEN min(metric_value) OVER w ELSE max(metric_value) OVER w END AS running_best
+FROM k WHERE status <> 'CRASH'
+WINDOW w AS (PARTITION BY project, benchmark ORDER BY line_no ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+"""
+
+BEST_RUN_SQL = NORMALIZED_LEDGER_SQL + """,
+p AS (SELECT project, bool_or(status IN ('KEEP', 'RAN')) AS pref FROM n GROUP BY project),
+e AS (
+  SELECT k.*, (CASE WHEN p.pref THEN status IN ('KEEP', 'RAN') ELSE status <> 'CRASH' END)
+              AND metric_value IS NOT NULL AS eligible
+  FROM k JOIN p USING (project)
+), r AS (
+  SELECT e.*, row_number() OVER (PARTITION BY project, benchmark ORDER BY eligible DESC, sort_key, line_no) AS rn,
+         count_if(eligible) OVER (PARTITION BY project, benchmark) AS eligible_runs,
+         count(*) OVER (PARTITION BY project, benchmark) AS total_runs
+  FROM e
+)
+SELECT project, benchmark, line_no, run_id, approach, status, metric_value, eligible_runs::BIGINT AS eligible_runs,
+       total_runs::BIGINT AS total_runs
+FROM r WHERE rn = 1 AND eligible_runs > 0
+"""
+
+TOP_RUNS_SQL = NORMALIZED_LEDGER_SQL + """
+SELECT * FROM (
+  SELECT project, (row_number() OVER (PARTITION BY project ORDER BY sort_key, line_no))::INTEGER AS rank,
+         line_no, run_id, benchmark, approach, metric_value, description
+  FROM k WHERE status IN ('KEEP', 'RAN') AND metric_value IS NOT NULL)
+WHERE rank <= 5
+"""
+
+RECENT_RUNS_SQL = NORMALIZED_LEDGER_SQL + """
+SELECT * FROM (
+  SELECT project, 'avoid' AS list, (row_number() OVER (PARTITION BY project ORDER BY line_no DESC))::INTEGER AS rank,
+         line_no, run_id, status, metric_value
+  FROM n WHERE status IN ('DISCARD', 'CRASH'))
+WHERE rank <= 8
+UNION ALL
+SELECT * FROM (
+  SELECT project, 'recent' AS list, (row_number() OVER (PARTITION BY project ORDER BY line_no DESC))::INTEGER AS rank,
+         line_no, run_id, status, metric_value
+  FROM n)
+WHERE rank <= 10
+"""

@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from furrow import presets
+from furrow.functions.hashing import bucket_sql
 from furrow.functions.probability import normalize
 from furrow.operators import encoders, features
 
@@ -313,3 +314,32 @@ def boosted_baseline(train: DataFrame, rows: DataFrame, feature_set: str, settin
 
     return per_id.select(F.lit(feature_set).alias("feature_set"), id_col,
                          argmax_label([f"pos_{lab}" for lab in labels], labels).alias(target))
+
+
+CONSTANT_BASELINE_SQL = f"""
+-- Every holdout id with the majority label of the training part (ties to the earlier label).
+WITH tr AS (SELECT * FROM field_train WHERE {bucket_sql('id')} >= 2000),
+c AS (
+  SELECT Irrigation_Need AS label, count(*) AS n,
+         CASE Irrigation_Need WHEN 'Low' THEN 0 WHEN 'Medium' THEN 1 ELSE 2 END AS o
+  FROM tr WHERE Irrigation_Need IN ('Low', 'Medium', 'High') GROUP BY 1
+), m AS (SELECT label FROM c ORDER BY n DESC, o LIMIT 1)
+SELECT DISTINCT f.id, m.label AS Irrigation_Need FROM field_train f, m WHERE {bucket_sql('f.id')} < 2000
+"""
+
+CLASS_WEIGHTS_SQL = f"""
+-- Balanced class weights of the multiclass (High x 10) and both adjacent-pair schemes.
+WITH c AS (
+  SELECT Irrigation_Need AS label, count(*) AS n FROM field_train
+  WHERE {bucket_sql('id')} >= 2000 AND Irrigation_Need IN ('Low', 'Medium', 'High') GROUP BY 1
+), t AS (SELECT sum(n) AS total FROM c)
+SELECT 'multiclass' AS scheme, label, n::BIGINT AS rows,
+       total / (3.0 * n) * CASE WHEN label = 'High' THEN 10 ELSE 1 END AS weight
+FROM c, t
+UNION ALL
+SELECT 'low_medium', label, n::BIGINT, (SELECT sum(n) FROM c WHERE label IN ('Low', 'Medium')) / (2.0 * n)
+FROM c WHERE label IN ('Low', 'Medium')
+UNION ALL
+SELECT 'medium_high', label, n::BIGINT, (SELECT sum(n) FROM c WHERE label IN ('Medium', 'High')) / (2.0 * n)
+FROM c WHERE label IN ('Medium', 'High')
+"""

@@ -254,3 +254,49 @@ def dataset_contract(
     else:
         ids = spark.createDataFrame([(bundle, "sample_ids_match_test", 1)], "bundle string, rule string, violations long")
     return rules.unionByName(ids).withColumn("passed", F.col("violations") == 0)
+
+
+CLASS_DISTRIBUTION_SQL = """
+-- Rows and share of each label value, NULL its own group.
+SELECT Irrigation_Need AS label, count(*)::BIGINT AS rows,
+       count(*)::DOUBLE / (SELECT count(*) FROM field_train) AS share
+FROM field_train GROUP BY Irrigation_Need
+"""
+
+NUMERIC_SUMMARY_SQL = """
+-- Mean, sample deviation, minimum and maximum of every measure.
+SELECT feature, avg(x) AS mean, stddev_samp(x) AS stddev, min(x) AS min, max(x) AS max
+FROM (UNPIVOT field_train ON Soil_pH, Soil_Moisture, Organic_Carbon, Electrical_Conductivity, Temperature_C,
+      Humidity, Rainfall_mm, Sunlight_Hours, Wind_Speed_kmh, Field_Area_hectare, Previous_Irrigation_mm
+      INTO NAME feature VALUE x)
+GROUP BY feature
+"""
+
+CATEGORY_OVERLAP_SQL = """
+-- Non-NULL text levels present in only one of the labelled and test tables.
+WITH tr AS (
+  SELECT DISTINCT "column", level FROM (UNPIVOT field_train ON Soil_Type, Crop_Type, Crop_Growth_Stage, Season,
+      Irrigation_Type, Water_Source, Mulching_Used, Region INTO NAME "column" VALUE level)
+), te AS (
+  SELECT DISTINCT "column", level FROM (UNPIVOT field_test ON Soil_Type, Crop_Type, Crop_Growth_Stage, Season,
+      Irrigation_Type, Water_Source, Mulching_Used, Region INTO NAME "column" VALUE level)
+)
+SELECT "column", level, 'train_only' AS side FROM (SELECT * FROM tr EXCEPT SELECT * FROM te)
+UNION ALL
+SELECT "column", level, 'test_only' AS side FROM (SELECT * FROM te EXCEPT SELECT * FROM tr)
+"""
+
+DUPLICATE_ROWS_SQL = """
+-- Rows with an identical twin, every copy counted, per table.
+SELECT 'field_train' AS "table", (SELECT count(*) FROM field_train)::BIGINT AS rows,
+       coalesce((SELECT sum(n) FROM (SELECT *, count(*) AS n FROM field_train GROUP BY ALL HAVING count(*) > 1)), 0)::BIGINT
+UNION ALL
+SELECT 'field_test', (SELECT count(*) FROM field_test)::BIGINT,
+       coalesce((SELECT sum(n) FROM (SELECT *, count(*) AS n FROM field_test GROUP BY ALL HAVING count(*) > 1)), 0)::BIGINT
+UNION ALL
+SELECT 'pit_laps', (SELECT count(*) FROM pit_laps)::BIGINT,
+       coalesce((SELECT sum(n) FROM (SELECT *, count(*) AS n FROM pit_laps GROUP BY ALL HAVING count(*) > 1)), 0)::BIGINT
+UNION ALL
+SELECT 'pit_laps_test', (SELECT count(*) FROM pit_laps_test)::BIGINT,
+       coalesce((SELECT sum(n) FROM (SELECT *, count(*) AS n FROM pit_laps_test GROUP BY ALL HAVING count(*) > 1)), 0)::BIGINT
+"""

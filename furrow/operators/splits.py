@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from furrow import presets
-from furrow.functions.hashing import holdout_threshold, id_bucket
+from furrow.functions.hashing import bucket_sql, holdout_threshold, id_bucket
 from furrow.operators.parts import labelled_unique_rows
 
 DEFAULT_PREFIX_BITS = 16
@@ -237,3 +237,21 @@ def prediction_template(df: DataFrame, id_col: str = presets.ID, target: str = p
     from furrow.operators.parts import holdout_ids
 
     return holdout_ids(df, id_col, fraction).select(F.col(id_col), F.lit(labels[0]).alias(target))
+
+
+HASH_SPLIT_SQL = f"""
+-- Every distinct id with its hash bucket and part.
+SELECT id, {bucket_sql('id')}::BIGINT AS bucket,
+       CASE WHEN {bucket_sql('id')} < 2000 THEN 'valid' ELSE 'train' END AS part
+FROM (SELECT DISTINCT id FROM field_train)
+"""
+
+BENCHMARK_PART_SQL = f"""
+-- Every labelled row whose id falls in the hash holdout.
+SELECT * FROM field_train WHERE {bucket_sql('id')} < 2000
+"""
+
+PREDICTION_TEMPLATE_SQL = f"""
+-- Every holdout id once, with the first label.
+SELECT DISTINCT id, 'Low' AS Irrigation_Need FROM field_train WHERE {bucket_sql('id')} < 2000
+"""
