@@ -216,3 +216,8 @@ SELECT id,
     + 5.1283 * s4 + 2.8131 * m1 - 2.8755 * m2 AS logit_High
 FROM t
 """
+
+
+def digit_features(df: DataFrame, id_col: str = presets.ID) -> DataFrame:
+    """id and the decimal digits of every measure at positions 10^-4 .. 10^3."""
+    return df.select(id_col, *digit_columns())

@@ -518,3 +518,16 @@ def benchmark_init(spark: SparkSession, root: str, out: str | None = None, force
     from furrow.session import new_scratch_path
 
     return init(spark, _t(spark, root, "field_train"), out or new_scratch_path(spark, "benchmark"), force)
+
+
+def digit_features(spark: SparkSession, root: str) -> DataFrame:
+    return features.digit_features(_t(spark, root, "field_train"))
+
+
+def feature_frame(spark: SparkSession, root: str) -> DataFrame:
+    """The model's feature table for every holdout row, encodings fitted on the training part."""
+    from furrow.operators import models
+
+    field = _t(spark, root, "field_train")
+    fitted = models.fit_features(parts.labelled_train_rows(field), models.FeaturePreset(digits=True))
+    return fitted.transform(parts.holdout_rows(field), target=None).select(presets.ID, *fitted.names)
