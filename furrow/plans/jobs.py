@@ -322,10 +322,10 @@ def bundle_ingest(spark: SparkSession, root: str, out: str | None = None) -> Dat
 
 # --- models -------------------------------------------------------------------
 
-def _settings():
+def _settings(learning_rate: float = 0.03):
     from furrow.operators.models import BoostSettings
 
-    return BoostSettings()
+    return BoostSettings(learning_rate=learning_rate)
 
 
 def class_weights(spark: SparkSession, root: str) -> DataFrame:
@@ -347,8 +347,8 @@ def boosted_baseline(spark: SparkSession, root: str) -> DataFrame:
     field = _t(spark, root, "field_train")
     train = parts.labelled_train_rows(field)
     hold = field.join(parts.holdout_ids(field), presets.ID, "left_semi")
-    raw = baseline(train, hold, "raw", _settings())
-    return raw.unionByName(baseline(train, hold, "domain_v1", _settings()))
+    raw = baseline(train, hold, "raw", _settings(0.05))
+    return raw.unionByName(baseline(train, hold, "domain_v1", _settings(0.05)))
 
 
 def multiclass_probabilities(spark: SparkSession, root: str) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -21,6 +22,9 @@ def shared_scratch_root(spark: SparkSession) -> str:
         jdir = spark.sparkContext._jsc.sc().getCheckpointDir()
         if jdir.isDefined():
             root = jdir.get()
+    if not root and spark.sparkContext.master.startswith("local"):
+        # A single-machine session has one filesystem, so a fresh temporary folder is shared by all tasks.
+        root = ensure_checkpoint_dir(spark, tempfile.mkdtemp(prefix="furrow-scratch-"))
     if not root:
         raise RuntimeError(
             f"{CHECKPOINT_CONF} is not set; point it at a shared folder before running jobs that keep state"

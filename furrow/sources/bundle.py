@@ -6,7 +6,7 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType
 
 from furrow import presets
 from furrow.sources.sinks import read_current, write_table
@@ -15,17 +15,16 @@ from furrow.sources.tables import table_path
 
 def field_schema(with_target: bool = True) -> StructType:
     cols = presets.FIELD_COLUMNS if with_target else presets.FIELD_COLUMNS[:-1]
-    fields = []
-    for c in cols:
-        t = "bigint" if c == presets.ID else ("double" if c in presets.MEASURES else "string")
-        fields.append(f"`{c}` {t}")
-    return StructType.fromDDL(", ".join(fields))
+    return StructType([
+        StructField(c, LongType() if c == presets.ID else DoubleType() if c in presets.MEASURES else StringType())
+        for c in cols
+    ])
 
 
 FIELD_BUNDLE_SCHEMAS = {
     "field_train": field_schema(True),
     "field_test": field_schema(False),
-    "submission_sample": StructType.fromDDL(f"`{presets.ID}` bigint, `{presets.TARGET}` string"),
+    "submission_sample": StructType([StructField(presets.ID, LongType()), StructField(presets.TARGET, StringType())]),
 }
 
 
@@ -71,3 +70,27 @@ def bundle_ingest(spark: SparkSession, root: str, out_root: str,
     for o in out[1:]:
         result = result.unionByName(o)
     return result
+
+
+def read_csv_declared(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """Read a headed CSV file or folder with a declared schema.
+
+    The header must name the declared columns in order, and a value that
+    does not parse as its column's type fails the read instead of turning
+    into NULL; a missing path is a ``FileNotFoundError``.
+    """
+    from pyspark.errors import AnalysisException
+
+    try:
+        df = (spark.read.schema(schema).option("header", True).option("enforceSchema", False)
+              .option("mode", "FAILFAST").csv(path))
+    except AnalysisException as exc:
+        raise FileNotFoundError(f"no CSV data at {path}") from exc
+    return df
+
+
+def read_csv_bundle(spark: SparkSession, root: str,
+                    schemas: Mapping[str, StructType] = FIELD_BUNDLE_SCHEMAS) -> dict[str, DataFrame]:
+    """Each table of a bundle stored as ``<root>/<name>.csv``, read with its declared schema."""
+    return {name: read_csv_declared(spark, f"{root.rstrip('/')}/{name}.csv", schema)
+            for name, schema in schemas.items()}

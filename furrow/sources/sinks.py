@@ -111,5 +111,7 @@ def sorted_csv(df: DataFrame, path: str, sort_col: str, force: bool = False) ->
 
     The sort range-partitions the rows, so part files in name order hold the
     rows in ``sort_col`` order and no single task writes the whole output.
+    Leading and trailing blanks of text values are kept, as they are data.
     """
-    return write_table(df, path, fmt="csv", force=force, sort_by=[sort_col], header="true")
+    return write_table(df, path, fmt="csv", force=force, sort_by=[sort_col], header="true",
+                       ignoreLeadingWhiteSpace="false", ignoreTrailingWhiteSpace="false")

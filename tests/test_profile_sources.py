@@ -1,5 +1,7 @@
 import json
 
+import pytest
+
 from furrow.operators import profile
 from furrow.sources.summaries import ledger_lines, parse_summaries, run_summary_ingest, summary_rows
 
@@ -50,3 +52,25 @@ def test_summary_parsing(spark):
     a = line["20260101-000000-abc"]
     assert (a["metric_value"], a["description"], a["snapshot"]) == ("0.500000", "two words", "history/a")
     assert line["b"]["metric_value"] == "nan"
+
+
+def test_csv_declared_reader(spark, tmp_path):
+    from pyspark.sql.types import StructType
+
+    from furrow.sources.bundle import read_csv_bundle, read_csv_declared
+
+    schema = StructType.fromDDL("id bigint, x double, c string")
+    (tmp_path / "t.csv").write_text("id,x,c\n1,0.5,a\n2,,b\n3,1e-3,\n")
+    rows = sorted(tuple(r) for r in read_csv_declared(spark, str(tmp_path / "t.csv"), schema).collect())
+    assert rows == [(1, 0.5, "a"), (2, None, "b"), (3, 0.001, None)]
+
+    (tmp_path / "bad.csv").write_text("id,x,c\n1,not-a-number,a\n")
+    with pytest.raises(Exception):
+        read_csv_declared(spark, str(tmp_path / "bad.csv"), schema).collect()
+
+    (tmp_path / "renamed.csv").write_text("id,y,c\n1,0.5,a\n")
+    with pytest.raises(Exception):
+        read_csv_declared(spark, str(tmp_path / "renamed.csv"), schema).collect()
+
+    with pytest.raises(FileNotFoundError):
+        read_csv_bundle(spark, str(tmp_path / "absent"), {"field_train": schema})["field_train"]
