@@ -70,8 +70,9 @@ def shifted_label(p: Sequence, shift, labels: Sequence[str] = presets.LABELS):
                         labels)
 
 
-def _shift_search_grids(spark: SparkSession, pairs: Sequence[tuple[float, float]] | None,
-                        shifts_per_pair: Sequence[Sequence[float]]) -> DataFrame:
+def _shift_search_grids(spark: SparkSession, pairs: Sequence[tuple[Fraction, Fraction]] | None,
+                        shifts_per_pair: Sequence[Sequence[Fraction]]) -> DataFrame:
+    """Candidate rows (cand, w_lm, w_mh, shift) as doubles, and the exact (pair, shift) of each candidate."""
     rows = []
     cand = 0
     index = []
@@ -94,12 +95,12 @@ def tune_class_shift(
     spark = scored.sparkSession
     rows = scored.select(F.col(truth), *[F.col(c) for c in p]).persist(StorageLevel.MEMORY_AND_DISK)
     pred = shifted_label(list(p), F.col("shift"), labels)
-    coarse = [float(s) for s in presets.SHIFT_COARSE]
+    coarse = list(presets.SHIFT_COARSE)
     grid, _ = _shift_search_grids(spark, None, [coarse])
     counts = _grid_counts(rows, grid, pred, truth)
     ci, cscore = _best(range(len(coarse)), counts, labels)
     c = coarse[ci]
-    fine = [c + float(j) for j in presets.SHIFT_FINE_STEPS]
+    fine = [c + j for j in presets.SHIFT_FINE_STEPS]
     grid, _ = _shift_search_grids(spark, None, [fine])
     fcounts = _grid_counts(rows, grid, pred, truth)
     fi, fscore = _best(range(len(fine)), fcounts, labels)
@@ -109,7 +110,7 @@ def tune_class_shift(
     else:
         chosen, stage, score = c, "coarse", cscore
     return spark.createDataFrame(
-        [(c, chosen, stage, float(score))],
+        [(float(c), float(chosen), stage, float(score))],
         "coarse_shift double, high_shift double, stage string, balanced_accuracy double")
 
 
@@ -118,12 +119,12 @@ def _blend_columns(w_lm, w_mh, p: Sequence[str], lm: Sequence[str], mh: Sequence
     return [w_base * F.col(p[k]) + w_lm * F.col(lm[k]) + w_mh * F.col(mh[k]) for k in range(3)]
 
 
-def _pair_shift_search(rows: DataFrame, pairs: Sequence[tuple[float, float]], truth, p, lm, mh, labels):
+def _pair_shift_search(rows: DataFrame, pairs: Sequence[tuple[Fraction, Fraction]], truth, p, lm, mh, labels):
     """For each weight pair, the coarse-then-fine shift search; returns [(score, shift)] per pair."""
     spark = rows.sparkSession
     blended = _blend_columns(F.col("w_lm"), F.col("w_mh"), p, lm, mh)
     pred = argmax_label(normalize([blended[0], blended[1], blended[2] + F.col("shift")]), labels)
-    coarse = [float(s) for s in presets.SHIFT_COARSE]
+    coarse = list(presets.SHIFT_COARSE)
     grid, index = _shift_search_grids(spark, pairs, [coarse] * len(pairs))
     counts = _grid_counts(rows, grid, pred, truth)
     per_pair = {}
@@ -131,7 +132,7 @@ def _pair_shift_search(rows: DataFrame, pairs: Sequence[tuple[float, float]], tr
         sc = _score(counts, cand, labels)
         if k not in per_pair or sc > per_pair[k][0]:
             per_pair[k] = (sc, s)
-    fine_lists = [[per_pair[k][1] + float(j) for j in presets.SHIFT_FINE_STEPS] for k in range(len(pairs))]
+    fine_lists = [[per_pair[k][1] + j for j in presets.SHIFT_FINE_STEPS] for k in range(len(pairs))]
     grid, index = _shift_search_grids(spark, pairs, fine_lists)
     fcounts = _grid_counts(rows, grid, pred, truth)
     best_fine = {}
@@ -153,7 +154,7 @@ def tune_blend_weights(
     """Search the two specialist weights, each pair with a full shift search; one row of the best blend."""
     spark = scored.sparkSession
     rows = scored.select(F.col(truth), *[F.col(c) for c in (*p, *lm, *mh)]).persist(StorageLevel.MEMORY_AND_DISK)
-    coarse_pairs = [(float(a), float(b)) for a, b in presets.BLEND_COARSE]
+    coarse_pairs = list(presets.BLEND_COARSE)
     coarse = _pair_shift_search(rows, coarse_pairs, truth, p, lm, mh, labels)
     ci = max(range(len(coarse_pairs)), key=lambda k: (coarse[k][0], -k))
     a0, b0 = presets.BLEND_COARSE[ci]
@@ -162,7 +163,7 @@ def tune_blend_weights(
         for da in presets.BLEND_FINE_STEPS for db in presets.BLEND_FINE_STEPS
         if a0 + da >= 0 and b0 + db >= 0 and a0 + da + b0 + db <= presets.BLEND_FINE_MAX
     ]
-    fine_pairs = [(float(a), float(b)) for a, b in fine_exact]
+    fine_pairs = fine_exact
     fine = _pair_shift_search(rows, fine_pairs, truth, p, lm, mh, labels) if fine_pairs else []
     rows.unpersist()
     best = (coarse[ci][0], coarse_pairs[ci], coarse[ci][1])
@@ -171,7 +172,7 @@ def tune_blend_weights(
             best = (sc, fine_pairs[k], s)
     score, (a, b), shift = best
     return spark.createDataFrame(
-        [(1.0 - a - b, a, b, shift, float(score))],
+        [(float(1 - a - b), float(a), float(b), float(shift), float(score))],
         "w_base double, w_low_medium double, w_medium_high double, high_shift double, balanced_accuracy double")
 
 
