@@ -23,8 +23,8 @@ def _c(x) -> Column:
 
 
 def normalize(values: Sequence, floor: float = presets.PROBABILITY_FLOOR) -> list[Column]:
-    """Raise each entry to at least ``floor``, then divide by their sum."""
-    floored = [F.greatest(_c(v), F.lit(floor)) for v in values]
+    """Raise each entry to at least ``floor``, then divide by their sum; a NULL entry makes all entries NULL."""
+    floored = [F.when(_c(v).isNotNull(), F.greatest(_c(v), F.lit(floor))) for v in values]
     total = floored[0]
     for f in floored[1:]:
         total = total + f

@@ -1,24 +1,27 @@
 """Decision rules over class probabilities and the searches that tune them.
 
-Every search maximises balanced accuracy.  A grid of candidates is a small
-table of fixed size (the grid does not grow with the data); it is broadcast
-and joined to the scored rows, and each candidate's hits are counted per
-true class with a partial aggregate.  Only the per-candidate counts reach
-the driver, where candidates are compared as exact fractions, ties going to
-the earlier candidate and coarse stages beating fine ones.
-
-The ordinal search needs no candidate join at all: each row is reduced to
-the grid cell its two probabilities fall into, cells are counted, and the
-candidates are scored over the cell counts.
+Every search maximises balanced accuracy over a fixed grid of candidates
+(the grid does not grow with the data), without pairing each row with each
+candidate.  For a High-class shift s, the rule's label of one row changes at
+no more than four points along the grid, found from closed forms and checked
+against the rule itself; a row therefore contributes a few +1/-1 events per
+weight pair, and summing events per (candidate group, class, grid index)
+gives every candidate's hits by a running sum.  The ordinal search reduces
+each row to the grid cell its two probabilities fall into and scores the
+candidates from cumulative sums over the cell counts.  Only those bounded
+tables reach the driver, where candidates are compared as exact fractions,
+ties going to the earlier candidate and coarse stages beating fine ones.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from fractions import Fraction
 
+import numpy as np
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from furrow import presets
@@ -41,20 +44,6 @@ def _score(counts: dict[int, dict[str, tuple[int, int]]], cand: int, labels: Seq
     return sum(recalls, Fraction(0)) / len(recalls) if recalls else Fraction(0)
 
 
-def _grid_counts(scored: DataFrame, grid: DataFrame, pred, truth: str) -> dict[int, dict[str, tuple[int, int]]]:
-    """Per candidate and true class: (rows, hits), from one pass of ``scored`` against the broadcast grid."""
-    joined = scored.crossJoin(F.broadcast(grid)).withColumn("_pred", pred)
-    rows = (
-        joined.groupBy("cand", F.col(truth).alias("_t"))
-        .agg(F.count(F.lit(1)).alias("n"), F.count_if(F.col("_pred") == F.col(truth)).alias("h"))
-        .collect()
-    )
-    out: dict[int, dict[str, tuple[int, int]]] = {}
-    for r in rows:
-        out.setdefault(r["cand"], {})[r["_t"]] = (r["n"], r["h"])
-    return out
-
-
 def _best(candidates: Sequence[int], counts, labels) -> tuple[int, Fraction]:
     best, best_score = None, None
     for c in candidates:
@@ -70,19 +59,200 @@ def shifted_label(p: Sequence, shift, labels: Sequence[str] = presets.LABELS):
                         labels)
 
 
-def _shift_search_grids(spark: SparkSession, pairs: Sequence[tuple[Fraction, Fraction]] | None,
-                        shifts_per_pair: Sequence[Sequence[Fraction]]) -> DataFrame:
-    """Candidate rows (cand, w_lm, w_mh, shift) as doubles, and the exact (pair, shift) of each candidate."""
-    rows = []
-    cand = 0
-    index = []
-    for k, shifts in enumerate(shifts_per_pair):
-        a, b = pairs[k] if pairs is not None else (0.0, 0.0)
-        for s in shifts:
-            rows.append((cand, float(a), float(b), float(s)))
-            index.append((k, s))
-            cand += 1
-    return spark.createDataFrame(rows, "cand int, w_lm double, w_mh double, shift double"), index
+def _switch(holds_at, estimate: Column, n: int) -> Column:
+    """First grid index (0..n) where a predicate that turns from false to true holds.
+
+    ``estimate`` comes from the closed-form threshold and is off by at most one
+    index (rounding only matters within ~1e-15 of a grid point, and grid points
+    are at least 1/500 apart); evaluating the predicate itself on both sides of
+    it makes the index exact for the rule as computed in floating point.
+    """
+    k = estimate
+    return (
+        F.when((k > 0) & F.coalesce(holds_at(k - 1), F.lit(False)), k - 1)
+        .when((k < n) & ~F.coalesce(holds_at(k), F.lit(False)), k + 1)
+        .otherwise(k)
+    )
+
+
+def _index_estimate(threshold: Column, start: Column, step: Column, n: int, first_at_or_above: bool) -> Column:
+    """Grid index of ``threshold`` on the arithmetic grid start + i * step, clamped to 0..n."""
+    pos = F.least(F.greatest((threshold - start) / step, F.lit(-1.0)), F.lit(float(n + 1)))
+    idx = F.ceil(pos) if first_at_or_above else F.floor(pos) + 1
+    return F.least(F.greatest(idx.cast("int"), F.lit(0)), F.lit(n))
+
+
+def _hit_events(df: DataFrame, base: Sequence[Column], truth: Column, n: int, labels: Sequence[str]) -> DataFrame:
+    """Difference-array events (g, _t, k, d) of each row's hits over the n shifts of its group's grid.
+
+    ``df`` carries g and the grid as integers m0, dm and den: shift k is
+    (m0 + k dm) / den, which double division rounds to exactly the double
+    nearest the grid's fraction.  With q = norm(a, b, c + s), q_High
+    rises and q_Low, q_Medium fall as s grows, so each comparison of the rule
+    switches once along the grid: Low is predicted on [kA, kB) and Medium,
+    where Low is not, on [kC, kD); High elsewhere.  A row's hits are at most
+    three intervals of the grid, written as +1/-1 events.  Rows with a value
+    that is not a finite number of moderate size apply the rule at every grid
+    point instead.
+    """
+    tol, floor = presets.TIE_TOLERANCE, presets.PROBABILITY_FLOOR
+    m0, dm, den = F.col("m0"), F.col("dm"), F.col("den")
+    start, step = m0 / den, dm / den
+
+    def at(k):
+        return (m0 + k.cast("double") * dm) / den
+
+    values = df.select("g", "m0", "dm", "den", truth.alias("_t"),
+                       *[x.alias(f"_v{i}") for i, x in enumerate(base)])
+    v = [F.col(f"_v{i}") for i in range(3)]
+    af, bf, c = F.col("_f0"), F.col("_f1"), v[2]
+
+    # Only x = max(c + s, floor) moves with s, and each comparison switches where x crosses a closed form:
+    #   q_j - q_i <= tol with j, i in {Low, Medium}:  x >= (q_j's entry - q_i's entry) / tol - a - b
+    #   q_High - q_i <= tol:                          x <= (q_i's entry + tol (a + b)) / (1 - tol)
+    def rising(diff):
+        x_star = diff / F.lit(tol) - af - bf
+        est = _index_estimate(x_star - c, start, step, n, True)
+        return F.when((diff <= 0) | (x_star <= F.lit(floor)), F.lit(0)).otherwise(est)
+
+    def falling(own):
+        x_star = (own + F.lit(tol) * (af + bf)) / F.lit(1 - tol)
+        return F.when(x_star < F.lit(floor), F.lit(0)).otherwise(
+            _index_estimate(x_star - c, start, step, n, False))
+
+    regular = F.lit(True)
+    for x in v:
+        regular = regular & x.isNotNull() & ~F.isnan(x) & (F.abs(x) < F.lit(1e150))
+    floored = values.select(
+        "*", regular.alias("_regular"),
+        F.greatest(v[0], F.lit(floor)).alias("_f0"), F.greatest(v[1], F.lit(floor)).alias("_f1"))
+    staged = floored.select(
+        "*", rising(bf - af).alias("_ea"), falling(af).alias("_eb"), rising(af - bf).alias("_ec"),
+        falling(bf).alias("_ed"))
+
+    def gap(k, i, j):
+        # q_i - q_j of norm(a, b, c + s) for a row of finite values, in the rule's own operation order.
+        f = [af, bf, F.greatest(c + at(k), F.lit(floor))]
+        total = f[0] + f[1] + f[2]
+        return f[i] / total - f[j] / total
+
+    switched = staged.select(
+        "g", "m0", "dm", "den", "_t", *v, "_regular",
+        _switch(lambda k: gap(k, 1, 0) <= tol, F.col("_ea"), n).alias("ka"),     # q_M - q_L <= tol
+        _switch(lambda k: ~(gap(k, 2, 0) <= tol), F.col("_eb"), n).alias("kb"),  # q_H - q_L <= tol
+        _switch(lambda k: gap(k, 0, 1) <= tol, F.col("_ec"), n).alias("kc"),     # q_L - q_M <= tol
+        _switch(lambda k: ~(gap(k, 2, 1) <= tol), F.col("_ed"), n).alias("kd"),  # q_H - q_M <= tol
+    )
+
+    # Rows are first counted per (group, class, switch indices): map-side partial aggregation leaves few
+    # distinct patterns, and only those are turned into events.
+    patterns = (
+        switched.where(F.col("_regular"))
+        .groupBy("g", "_t", "ka", "kb", "kc", "kd").agg(F.count(F.lit(1)).alias("_w"))
+    )
+    w = F.col("_w")
+
+    def ev(k, d):
+        return F.struct(k.cast("int").alias("k"), (F.lit(d) * w).alias("d"))
+
+    def interval(lo, hi, sign):
+        return F.when(lo < hi, F.array(ev(lo, sign), ev(hi, -sign))).otherwise(F.array())
+
+    ka, kb, kc, kd = (F.col(x) for x in ("ka", "kb", "kc", "kd"))
+    lo_ac, hi_bd = F.greatest(ka, kc), F.least(kb, kd)
+    low, med, high = labels
+    t = F.col("_t")
+    fast = (
+        F.when(t == low, interval(ka, kb, 1))
+        .when(t == med, F.concat(interval(kc, kd, 1), interval(lo_ac, hi_bd, -1)))
+        .when(t == high, F.concat(F.array(ev(F.lit(0), 1), ev(F.lit(n), -1)), interval(ka, kb, -1),
+                                  interval(kc, kd, -1), interval(lo_ac, hi_bd, 1)))
+    )
+    regular_events = patterns.select("g", "_t", F.inline(F.coalesce(fast, F.array())))
+
+    def per_point(k):
+        hit = argmax_label(normalize([v[0], v[1], v[2] + at(k)]), labels) == t
+        one = F.lit(1).cast("long")
+        return F.when(F.coalesce(hit, F.lit(False)), F.array(
+            F.struct(k.alias("k"), one.alias("d")), F.struct((k + 1).alias("k"), (-one).alias("d")))
+        ).otherwise(F.array())
+
+    slow = F.flatten(F.transform(F.sequence(F.lit(0), F.lit(n - 1)), per_point))
+    other_events = switched.where(~F.col("_regular")).select("g", "_t", F.inline(slow))
+    return regular_events.unionByName(other_events)
+
+
+def _integer_grid(shifts: Sequence[Fraction]) -> tuple[int, int, int]:
+    """(m0, dm, den) with shifts[k] == (m0 + k dm) / den; the grid must be arithmetic."""
+    den = 1
+    for x in shifts:
+        den = den * Fraction(x).denominator // math.gcd(den, Fraction(x).denominator)
+    m = [int(Fraction(x) * den) for x in shifts]
+    dm = m[1] - m[0] if len(m) > 1 else 1
+    if any(b - a != dm for a, b in zip(m, m[1:])):
+        raise ValueError("shift grids must be evenly spaced")
+    return m[0], dm, den
+
+
+def _shift_counts(rows: DataFrame, truth: str, groups: Sequence[tuple], base_of, labels: Sequence[str]):
+    """Per (group, shift index): {class: (rows, hits)} for every group's shift grid.
+
+    ``groups`` holds (w_lm, w_mh, shifts) with equally long arithmetic shift
+    grids; ``base_of(w_lm, w_mh)`` gives the three pre-shift columns.  Each
+    row yields a few hit events per group, which are summed per (group, class,
+    index); only that table, bounded by the grid sizes, reaches the driver.
+    """
+    n = len(groups[0][2])
+    spec = F.array(*[
+        F.struct(F.lit(g).alias("g"), F.lit(float(wl)).alias("w_lm"), F.lit(float(wm)).alias("w_mh"),
+                 *[F.lit(float(x)).alias(name) for x, name in zip(_integer_grid(sh), ("m0", "dm", "den"))])
+        for g, (wl, wm, sh) in enumerate(groups)
+    ])
+    per_group = rows.select(*rows.columns, F.inline(spec))
+    events = _hit_events(per_group, base_of(F.col("w_lm"), F.col("w_mh")), F.col(truth), n, labels)
+    sums = events.groupBy("g", "_t", "k").agg(F.sum("d").alias("d")).collect()
+    support = {r["_t"]: r["n"] for r in rows.groupBy(F.col(truth).alias("_t")).agg(
+        F.count(F.lit(1)).alias("n")).collect()}
+    delta: dict[tuple[int, str], list[int]] = {}
+    for r in sums:
+        delta.setdefault((r["g"], r["_t"]), [0] * (n + 1))[r["k"]] += int(r["d"])
+    out: dict[tuple[int, int], dict[str, tuple[int, int]]] = {}
+    for g in range(len(groups)):
+        for lab in labels:
+            if lab not in support:
+                continue
+            run = 0
+            d = delta.get((g, lab), [0] * (n + 1))
+            for k in range(n):
+                run += d[k]
+                out.setdefault((g, k), {})[lab] = (int(support[lab]), run)
+    return out
+
+
+def _best_shift(counts, g: int, shifts: Sequence[Fraction], labels) -> tuple[Fraction, Fraction]:
+    """(score, shift) of the best shift of group ``g``, ties to the earlier shift."""
+    best = None
+    for k, sh in enumerate(shifts):
+        sc = _score({0: counts.get((g, k), {})}, 0, labels)
+        if best is None or sc > best[0]:
+            best = (sc, sh)
+    return best
+
+
+def _shift_searches(rows: DataFrame, truth: str, pairs: Sequence[tuple[Fraction, Fraction]], base_of,
+                    labels: Sequence[str]) -> list[tuple[Fraction, Fraction, str, Fraction]]:
+    """Coarse-then-fine High-shift search for each weight pair: [(score, shift, stage, coarse shift)]."""
+    coarse = list(presets.SHIFT_COARSE)
+    counts = _shift_counts(rows, truth, [(a, b, coarse) for a, b in pairs], base_of, labels)
+    best_coarse = [_best_shift(counts, g, coarse, labels) for g in range(len(pairs))]
+    fine = [[c + j for j in presets.SHIFT_FINE_STEPS] for _, c in best_coarse]
+    fcounts = _shift_counts(rows, truth, [(a, b, f) for (a, b), f in zip(pairs, fine)], base_of, labels)
+    out = []
+    for g in range(len(pairs)):
+        cscore, c = best_coarse[g]
+        fscore, f = _best_shift(fcounts, g, fine[g], labels)
+        out.append((fscore, f, "fine", c) if fscore > cscore else (cscore, c, "coarse", c))
+    return out
 
 
 def tune_class_shift(
@@ -94,21 +264,9 @@ def tune_class_shift(
     """Coarse-then-fine search of the High offset: one row of coarse_shift, high_shift, stage, balanced_accuracy."""
     spark = scored.sparkSession
     rows = scored.select(F.col(truth), *[F.col(c) for c in p]).persist(StorageLevel.MEMORY_AND_DISK)
-    pred = shifted_label(list(p), F.col("shift"), labels)
-    coarse = list(presets.SHIFT_COARSE)
-    grid, _ = _shift_search_grids(spark, None, [coarse])
-    counts = _grid_counts(rows, grid, pred, truth)
-    ci, cscore = _best(range(len(coarse)), counts, labels)
-    c = coarse[ci]
-    fine = [c + j for j in presets.SHIFT_FINE_STEPS]
-    grid, _ = _shift_search_grids(spark, None, [fine])
-    fcounts = _grid_counts(rows, grid, pred, truth)
-    fi, fscore = _best(range(len(fine)), fcounts, labels)
+    [(score, chosen, stage, c)] = _shift_searches(
+        rows, truth, [(Fraction(0), Fraction(0))], lambda wl, wm: [F.col(x) for x in p], labels)
     rows.unpersist()
-    if fscore > cscore:
-        chosen, stage, score = fine[fi], "fine", fscore
-    else:
-        chosen, stage, score = c, "coarse", cscore
     return spark.createDataFrame(
         [(float(c), float(chosen), stage, float(score))],
         "coarse_shift double, high_shift double, stage string, balanced_accuracy double")
@@ -119,30 +277,6 @@ def _blend_columns(w_lm, w_mh, p: Sequence[str], lm: Sequence[str], mh: Sequence
     return [w_base * F.col(p[k]) + w_lm * F.col(lm[k]) + w_mh * F.col(mh[k]) for k in range(3)]
 
 
-def _pair_shift_search(rows: DataFrame, pairs: Sequence[tuple[Fraction, Fraction]], truth, p, lm, mh, labels):
-    """For each weight pair, the coarse-then-fine shift search; returns [(score, shift)] per pair."""
-    spark = rows.sparkSession
-    blended = _blend_columns(F.col("w_lm"), F.col("w_mh"), p, lm, mh)
-    pred = argmax_label(normalize([blended[0], blended[1], blended[2] + F.col("shift")]), labels)
-    coarse = list(presets.SHIFT_COARSE)
-    grid, index = _shift_search_grids(spark, pairs, [coarse] * len(pairs))
-    counts = _grid_counts(rows, grid, pred, truth)
-    per_pair = {}
-    for cand, (k, s) in enumerate(index):
-        sc = _score(counts, cand, labels)
-        if k not in per_pair or sc > per_pair[k][0]:
-            per_pair[k] = (sc, s)
-    fine_lists = [[per_pair[k][1] + j for j in presets.SHIFT_FINE_STEPS] for k in range(len(pairs))]
-    grid, index = _shift_search_grids(spark, pairs, fine_lists)
-    fcounts = _grid_counts(rows, grid, pred, truth)
-    best_fine = {}
-    for cand, (k, s) in enumerate(index):
-        sc = _score(fcounts, cand, labels)
-        if k not in best_fine or sc > best_fine[k][0]:
-            best_fine[k] = (sc, s)
-    return [best_fine[k] if best_fine[k][0] > per_pair[k][0] else per_pair[k] for k in range(len(pairs))]
-
-
 def tune_blend_weights(
     scored: DataFrame,
     truth: str = "y",
@@ -154,22 +288,25 @@ def tune_blend_weights(
     """Search the two specialist weights, each pair with a full shift search; one row of the best blend."""
     spark = scored.sparkSession
     rows = scored.select(F.col(truth), *[F.col(c) for c in (*p, *lm, *mh)]).persist(StorageLevel.MEMORY_AND_DISK)
+
+    def base_of(w_lm, w_mh):
+        return _blend_columns(w_lm, w_mh, p, lm, mh)
+
     coarse_pairs = list(presets.BLEND_COARSE)
-    coarse = _pair_shift_search(rows, coarse_pairs, truth, p, lm, mh, labels)
+    coarse = _shift_searches(rows, truth, coarse_pairs, base_of, labels)
     ci = max(range(len(coarse_pairs)), key=lambda k: (coarse[k][0], -k))
-    a0, b0 = presets.BLEND_COARSE[ci]
-    fine_exact = [
+    a0, b0 = coarse_pairs[ci]
+    fine_pairs = [
         (a0 + da, b0 + db)
         for da in presets.BLEND_FINE_STEPS for db in presets.BLEND_FINE_STEPS
         if a0 + da >= 0 and b0 + db >= 0 and a0 + da + b0 + db <= presets.BLEND_FINE_MAX
     ]
-    fine_pairs = fine_exact
-    fine = _pair_shift_search(rows, fine_pairs, truth, p, lm, mh, labels) if fine_pairs else []
+    fine = _shift_searches(rows, truth, fine_pairs, base_of, labels) if fine_pairs else []
     rows.unpersist()
     best = (coarse[ci][0], coarse_pairs[ci], coarse[ci][1])
-    for k, (sc, s) in enumerate(fine):
+    for k, (sc, sh, _, _) in enumerate(fine):
         if sc > best[0]:
-            best = (sc, fine_pairs[k], s)
+            best = (sc, fine_pairs[k], sh)
     score, (a, b), shift = best
     return spark.createDataFrame(
         [(float(1 - a - b), float(a), float(b), float(shift), float(score))],
@@ -182,30 +319,38 @@ def _cell(value, grid: Sequence[float]):
     return F.size(F.filter(arr, lambda t: t <= value))
 
 
-def _ordinal_stage(rows: DataFrame, truth: str, t1: Sequence[float], t2: Sequence[float], labels):
-    """Counts per candidate (i, j) -> class -> (rows, hits), scored over grid cells."""
-    spark = rows.sparkSession
+def _ordinal_stage(rows: DataFrame, truth: str, t1: Sequence[Fraction], t2: Sequence[Fraction], labels):
+    """Counts per candidate (i, j) -> class -> (rows, hits) for thresholds t1[i], t2[j].
+
+    Each row is reduced to its grid cell (ci, cj), the number of thresholds at
+    or below each of its probabilities, and rows are counted per (class, cell).
+    Candidate (i, j) predicts Low in cells with ci <= i, Medium where ci > i and
+    cj <= j, and High where ci > i and cj > j, so its hits are sums over
+    rectangles of that bounded table, taken from cumulative sums.
+    """
     cells = (
         rows.select(F.col(truth).alias("_t"), _cell(F.col("_n"), t1).alias("ci"), _cell(F.col("_h"), t2).alias("cj"))
         .groupBy("_t", "ci", "cj").agg(F.count(F.lit(1)).alias("n"))
-    )
-    cand = spark.createDataFrame(
-        [(i * len(t2) + j, i, j) for i in range(len(t1)) for j in range(len(t2))], "cand int, i int, j int")
-    # n >= t1[i] exactly when i < ci.
-    pred = (
-        F.when((F.col("i") < F.col("ci")) & (F.col("j") < F.col("cj")), F.lit(labels[2]))
-        .when(F.col("i") < F.col("ci"), F.lit(labels[1]))
-        .otherwise(F.lit(labels[0]))
-    )
-    got = (
-        cells.crossJoin(F.broadcast(cand))
-        .groupBy("cand", "_t")
-        .agg(F.sum("n").alias("n"), F.sum(F.when(pred == F.col("_t"), F.col("n")).otherwise(0)).alias("h"))
         .collect()
     )
+    shape = (len(t1) + 1, len(t2) + 1)
+    grid = {lab: np.zeros(shape, dtype=np.int64) for lab in labels}
+    for r in cells:
+        if r["_t"] in grid:
+            grid[r["_t"]][r["ci"], r["cj"]] += r["n"]
+    low, med, high = labels
+    # rows[i] = cells with ci <= i; above[i, j] = cells with ci > i and cj <= j.
+    low_hits = np.cumsum(grid[low].sum(axis=1))
+    med_cols = np.cumsum(grid[med], axis=1)
+    med_hits = med_cols.sum(axis=0)[None, :] - np.cumsum(med_cols, axis=0)
+    high_cols = grid[high].sum(axis=1, keepdims=True) - np.cumsum(grid[high], axis=1)
+    high_hits = high_cols.sum(axis=0)[None, :] - np.cumsum(high_cols, axis=0)
+    support = {lab: int(grid[lab].sum()) for lab in labels}
     out: dict[int, dict[str, tuple[int, int]]] = {}
-    for r in got:
-        out.setdefault(r["cand"], {})[r["_t"]] = (int(r["n"]), int(r["h"]))
+    for i in range(len(t1)):
+        for j in range(len(t2)):
+            hits = {low: int(low_hits[i]), med: int(med_hits[i, j]), high: int(high_hits[i, j])}
+            out[i * len(t2) + j] = {lab: (support[lab], hits[lab]) for lab in labels if support[lab] > 0}
     return out
 
 
@@ -220,13 +365,13 @@ def tune_ordinal_thresholds(
     spark = scored.sparkSession
     rows = scored.select(F.col(truth), F.col(not_low).alias("_n"), F.col(high).alias("_h")).persist(
         StorageLevel.MEMORY_AND_DISK)
-    t1 = [float(x) for x in presets.ORDINAL_COARSE_NOT_LOW]
-    t2 = [float(x) for x in presets.ORDINAL_COARSE_HIGH]
+    t1 = list(presets.ORDINAL_COARSE_NOT_LOW)
+    t2 = list(presets.ORDINAL_COARSE_HIGH)
     counts = _ordinal_stage(rows, truth, t1, t2, labels)
     ci, cscore = _best(range(len(t1) * len(t2)), counts, labels)
     c1, c2 = t1[ci // len(t2)], t2[ci % len(t2)]
-    f1 = [c1 + float(d) for d in presets.ORDINAL_FINE_STEPS]
-    f2 = [c2 + float(d) for d in presets.ORDINAL_FINE_STEPS]
+    f1 = [c1 + d for d in presets.ORDINAL_FINE_STEPS]
+    f2 = [c2 + d for d in presets.ORDINAL_FINE_STEPS]
     fcounts = _ordinal_stage(rows, truth, f1, f2, labels)
     fi, fscore = _best(range(len(f1) * len(f2)), fcounts, labels)
     rows.unpersist()
@@ -234,7 +379,7 @@ def tune_ordinal_thresholds(
         a, b, stage, score = f1[fi // len(f2)], f2[fi % len(f2)], "fine", fscore
     else:
         a, b, stage, score = c1, c2, "coarse", cscore
-    return spark.createDataFrame([(a, b, stage, float(score))],
+    return spark.createDataFrame([(float(a), float(b), stage, float(score))],
                                  "t_not_low double, t_high double, stage string, balanced_accuracy double")
 
 

@@ -1,4 +1,6 @@
 import itertools
+import math
+import random
 from fractions import Fraction
 
 import pytest
@@ -119,3 +121,73 @@ def test_tune_blend_weights_on_grid(spark):
     # The coarse stage alone can never beat the chosen blend.
     plain = decisions.tune_class_shift(scored.withColumn("y", F.col("y"))).first()
     assert got["balanced_accuracy"] >= plain["balanced_accuracy"] - 1e-12
+
+
+def _rule(a, b, c, s):
+    """The decision rule in plain floats: argmax of norm(a, b, c + s) with the tie tolerance, or None."""
+    if a is None or b is None or c is None:
+        return None
+    f = [x if math.isnan(x) else max(x, 1e-9) for x in (a, b, c + s)]
+    total = f[0] + f[1] + f[2]
+    q = [x / total for x in f]
+    if any(math.isnan(x) for x in q):
+        return None
+    top = max(q)
+    for lab, x in zip(presets.LABELS, q):
+        if top - x <= 1e-12:
+            return lab
+    return None
+
+
+def _odd_rows():
+    # Made-up probabilities: random rows plus exact ties, ties inside and just outside the 1e-12 tolerance,
+    # entries under the 1e-9 floor, negative entries, NULL, NaN, infinity and labels outside the classes.
+    rng = random.Random(7)
+    rows = []
+    for _ in range(150):
+        rows.append((rng.choice(presets.LABELS), rng.random(), rng.random(), rng.random() * 0.6))
+    for x in (0.2, 0.3333333333333333, 0.45):
+        rows += [("Low", x, x, x), ("Medium", x, x, x - 0.1), ("High", x, x + 3e-13, x - 0.02),
+                 ("Medium", x, x + 5e-12, x), ("High", x + 2e-13, x, x - 0.5), ("Low", x, x + 1e-12, 0.0)]
+    rows += [("High", 0.0, 0.0, 0.0), ("Low", 1e-12, 0.0, -0.3), ("Medium", -0.2, 0.4, 0.1),
+             ("High", 0.3, 0.3, -1.0), ("Low", None, 0.2, 0.1), ("High", 0.2, float("nan"), 0.1),
+             ("Medium", float("inf"), 0.2, 0.1), ("Other", 0.2, 0.3, 0.1), (None, 0.2, 0.3, 0.1)]
+    # Rows whose High entry meets another entry exactly at a grid shift.
+    for k in (-25, -3, 0, 7, 24):
+        s = float(Fraction(k, 50))
+        rows += [("High", 0.4, 0.1, 0.4 - s), ("Low", 0.1, 0.4, 0.4 - s)]
+    return rows
+
+
+def test_shift_counts_match_the_rule_everywhere(spark):
+    rows = _odd_rows()
+    df = spark.createDataFrame(rows, "y string, a double, b double, c double")
+    coarse = list(presets.SHIFT_COARSE)
+    fine = [Fraction(1, 10) + j for j in presets.SHIFT_FINE_STEPS]
+    weights = [(Fraction(0), Fraction(0)), (Fraction(1, 10), Fraction(1, 25)), (Fraction(9, 50), Fraction(0))]
+
+    def base_of(wl, wm):
+        # A stand-in blend whose views are the rows' own entries reordered.
+        return [(1 - wl - wm) * F.col("a") + wl * F.col("b") + wm * F.col("c"),
+                (1 - wl - wm) * F.col("b") + wl * F.col("c") + wm * F.col("a"),
+                (1 - wl - wm) * F.col("c") + wl * F.col("a") + wm * F.col("b")]
+
+    def mix(w, a, b, c):
+        if a is None or b is None or c is None:
+            return None, None, None
+        wl, wm = float(w[0]), float(w[1])
+        wb = 1 - wl - wm
+        return wb * a + wl * b + wm * c, wb * b + wl * c + wm * a, wb * c + wl * a + wm * b
+
+    for shifts in (coarse, fine):
+        groups = [(wl, wm, shifts) for wl, wm in weights]
+        got = decisions._shift_counts(df, "y", groups, base_of, presets.LABELS)
+        for g, w in enumerate(weights):
+            for k, s in enumerate(shifts):
+                expect = {}
+                for lab in presets.LABELS:
+                    members = [r for r in rows if r[0] == lab]
+                    if members:
+                        hits = sum(_rule(*mix(w, *r[1:]), float(s)) == lab for r in members)
+                        expect[lab] = (len(members), hits)
+                assert got[(g, k)] == expect, (g, k, float(s))
