@@ -25,6 +25,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from furrow import presets
+from furrow.session import compiled_stage_limit
 from furrow.functions.probability import (
     argmax_label,
     class_shift,
@@ -210,7 +211,8 @@ def _shift_counts(rows: DataFrame, truth: str, groups: Sequence[tuple], base_of,
     ])
     per_group = rows.select(*rows.columns, F.inline(spec))
     events = _hit_events(per_group, base_of(F.col("w_lm"), F.col("w_mh")), F.col(truth), n, labels)
-    sums = events.groupBy("g", "_t", "k").agg(F.sum("d").alias("d")).collect()
+    with compiled_stage_limit(rows.sparkSession):
+        sums = events.groupBy("g", "_t", "k").agg(F.sum("d").alias("d")).collect()
     support = {r["_t"]: r["n"] for r in rows.groupBy(F.col(truth).alias("_t")).agg(
         F.count(F.lit(1)).alias("n")).collect()}
     delta: dict[tuple[int, str], list[int]] = {}

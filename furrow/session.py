@@ -4,11 +4,17 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
+# Largest generated method, in bytes of bytecode, that the JVM's JIT compiles; whole-stage code above it runs
+# interpreted, so stages whose code is larger are better left to Spark's per-operator code.
+JIT_METHOD_LIMIT = 8000
+HUGE_METHOD_CONF = "spark.sql.codegen.hugeMethodLimit"
+
 
 def shared_scratch_root(spark: SparkSession) -> str:
     """The shared folder the cluster names for checkpoints and job outputs.
@@ -48,6 +54,26 @@ def ensure_checkpoint_dir(spark: SparkSession, fallback: str) -> str:
     return fallback
 
 
+@contextmanager
+def compiled_stage_limit(spark: SparkSession, limit: int = JIT_METHOD_LIMIT):
+    """Within the block, stages whose generated code exceeds ``limit`` skip whole-stage code generation.
+
+    A lower limit the session already has is kept; the previous value is restored afterwards.
+    """
+    before = spark.conf.get(HUGE_METHOD_CONF, None)
+    lowered = before is None or int(before) > limit
+    if lowered:
+        spark.conf.set(HUGE_METHOD_CONF, str(limit))
+    try:
+        yield
+    finally:
+        if lowered:
+            if before is None:
+                spark.conf.unset(HUGE_METHOD_CONF)
+            else:
+                spark.conf.set(HUGE_METHOD_CONF, before)
+
+
 def local_session(app: str = "furrow", cores: int = 8, partitions: int = 8) -> SparkSession:
     """A single-machine session with the settings the operators are tuned for."""
     return (
@@ -60,6 +86,7 @@ def local_session(app: str = "furrow", cores: int = 8, partitions: int = 8) -> S
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.session.timeZone", "UTC")
+        .config(HUGE_METHOD_CONF, str(JIT_METHOD_LIMIT))
         .config("spark.driver.memory", "8g")
         .getOrCreate()
     )
