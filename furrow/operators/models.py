@@ -11,9 +11,10 @@ cache; only trees and a few counts reach the driver.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
-from pyspark import StorageLevel
+from pyspark import StorageLevel, inheritable_thread_target
 from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.feature import StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
@@ -38,6 +39,7 @@ class BoostSettings:
     max_bins: int = 32
     seed: int = presets.SPLIT_SEED
     validation_tol: float = 0.001
+    parallelism: int = 3
 
 
 def class_counts(rows: DataFrame, target: str, labels: Sequence[str]) -> dict[str, int]:
@@ -216,11 +218,15 @@ def fit_one_vs_rest(
     data = assemble(fitted.transform(rows.select(*train.columns, "_val"), target=target, keep=["_val"])
                     .withColumn("_w", wmap[F.col(target)]), fitted.names)
     data = spread(data.select("features", target, "_w", "_val")).persist(StorageLevel.MEMORY_AND_DISK)
-    boosters = []
-    for pos in positives:
+    data.count()
+
+    def fit(pos):
         labelled = data.withColumn("_y", F.col(target).isin(*pos).cast("double"))
-        est = _booster(settings, "_y", "_w", "_val" if eval_rows is not None else None)
-        boosters.append(est.fit(labelled))
+        return _booster(settings, "_y", "_w", "_val" if eval_rows is not None else None).fit(labelled)
+
+    # Each tree level is one small job, so the boosters are fitted concurrently from the cached rows.
+    with ThreadPoolExecutor(max_workers=max(1, min(len(positives), settings.parallelism))) as pool:
+        boosters = list(pool.map(inheritable_thread_target(fit), positives))
     data.unpersist()
     return ClassModel(fitted, list(names), boosters)
 
