@@ -73,6 +73,14 @@ def write_table(df: DataFrame, path: str, fmt: str = "parquet", force: bool = Fa
     return target
 
 
+def _batch_ids(spark: SparkSession, table_path: str) -> list[str]:
+    """Complete batches appended to the table at ``table_path``."""
+    fs, p = _fs(spark, f"{table_path.rstrip('/')}/_batches")
+    if not fs.exists(p):
+        return []
+    return sorted(st.getPath().getName()[6:] for st in fs.listStatus(p) if st.getPath().getName().startswith("batch="))
+
+
 def append_once(new_rows: DataFrame, table_path: str, keys: Sequence[str]) -> DataFrame:
     """Append rows whose ``keys`` the table does not hold yet; returns the rows appended.
 
@@ -83,12 +91,9 @@ def append_once(new_rows: DataFrame, table_path: str, keys: Sequence[str]) -> Da
     """
     spark = new_rows.sparkSession
     fresh = new_rows.dropDuplicates(list(keys))
-    if versions(spark, table_path) or path_exists(spark, f"{table_path.rstrip('/')}/_batches"):
-        try:
-            stored = spark.read.parquet(f"{table_path.rstrip('/')}/_batches").select(*keys)
-            fresh = fresh.join(stored, list(keys), "left_anti")
-        except Exception:
-            pass
+    if _batch_ids(spark, table_path):
+        stored = spark.read.parquet(f"{table_path.rstrip('/')}/_batches").select(*keys)
+        fresh = fresh.join(stored, list(keys), "left_anti")
     batch_id = uuid.uuid4().hex[:12]
     staging = f"{table_path.rstrip('/')}/_staging-{batch_id}"
     fresh.write.mode("errorifexists").parquet(staging)
