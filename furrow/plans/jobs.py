@@ -188,10 +188,11 @@ def prediction_glob_scan(spark: SparkSession, root: str, pattern: str = "artifac
 
 
 def matching_files(lines: DataFrame, pattern: str = "artifacts/**/*.csv") -> DataFrame:
-    """Lines of the files whose path matches a glob (``**`` spans folders)."""
+    """Lines of the files whose path matches a glob (``**`` spans folders, ``*`` and ``?`` stay in one)."""
     import re
 
-    rx = "^" + re.escape(pattern).replace(r"\*\*/", "(?:.*/)?").replace(r"\*\*", ".*").replace(r"\*", "[^/]*") + "$"
+    rx = "^" + (re.escape(pattern).replace(r"\*\*/", "(?:.*/)?").replace(r"\*\*", ".*")
+                .replace(r"\*", "[^/]*").replace(r"\?", "[^/]")) + "$"
     return lines.where(F.col("file").rlike(rx))
 
 

@@ -88,3 +88,21 @@ def test_prediction_contract_rules(spark):
     parsed = {(r["file"], r["line_no"]): r for r in predictions.parse_lines(lines).collect()}
     assert parsed[("swapped.csv", 1)]["id"] == 1 and parsed[("swapped.csv", 1)]["label"] == "Low"
     assert parsed[("junk_id.csv", 4)]["id"] is None
+
+
+def test_glob_matching_agrees_with_python_glob(spark):
+    import glob
+    import re
+
+    from furrow.plans.jobs import matching_files
+
+    paths = ["artifacts/a.csv", "artifacts/run1/p.csv", "artifacts/run1/deep/p.csv", "artifacts/run12/p.csv",
+             "artifacts/.hidden.csv", "artifacts/a+b (1).csv", "artifactsX/a.csv", "other/artifacts/a.csv",
+             "artifacts/a.csv.bak", "top.csv", "artifacts/run1/p.txt"]
+    lines = spark.createDataFrame([(p, 0, ["id"]) for p in paths], "file string, line_no bigint, cells array<string>")
+    for pattern in ["artifacts/**/*.csv", "artifacts/*.csv", "**/*.csv", "artifacts/run?/*.csv", "*.csv",
+                    "artifacts/**", "artifacts/a+b (1).csv"]:
+        rx = glob.translate(pattern, recursive=True, include_hidden=True)
+        want = sorted(p for p in paths if re.fullmatch(rx, p))
+        got = sorted(r.file for r in matching_files(lines, pattern).collect())
+        assert got == want, pattern
