@@ -21,7 +21,7 @@ from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from furrow.llm.components import connected_components
@@ -29,8 +29,10 @@ from furrow.llm.tables import read_table, spare_name, stored
 from furrow.llm.words import shingle_sets, slices
 
 SIMILARITY_PERCENT = 75
-BIN_BITS = 7
-BAND_ROWS = 4
+#: 64 bands of 8 rows: a pair at the similarity of 0.75 misses all of them once in a thousand, while texts that share
+#: only a passage rarely meet.
+BIN_BITS = 9
+BAND_ROWS = 8
 CENTRES = 32
 
 #: For each bin the order in which it looks for a filled bin, the bin itself first.
@@ -44,7 +46,13 @@ def signature(shingles: np.ndarray) -> np.ndarray:
     """Densified one-permutation MinHash of a sorted, non-empty set of 64-bit hashes."""
     first = np.searchsorted(shingles, _EDGES)
     filled = np.diff(first, append=len(shingles)) > 0
-    source = _ORDER[np.arange(len(_ORDER)), np.argmax(filled[_ORDER], axis=1)]
+    source = np.arange(len(filled))
+    empty, tried = np.flatnonzero(~filled), 1
+    while len(empty):  # look at a few more places of the order each time
+        hits = filled[_ORDER[empty, tried : 8 * tried]]
+        found = hits.any(axis=1)
+        source[empty[found]] = _ORDER[empty[found], tried + np.argmax(hits[found], axis=1)]
+        empty, tried = empty[~found], 8 * tried
     return shingles[first[source]]
 
 
@@ -97,9 +105,14 @@ def _confirmed(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     return wanted.select("a", "text_a", "b", "text_b").mapInArrow(_similar, "a long, b long")
 
 
+def _could_link(n: str, m: str) -> Column:
+    """Sets whose sizes differ by more than the similarity allows can't be similar."""
+    return 100 * F.least(n, m) >= SIMILARITY_PERCENT * F.greatest(n, m)
+
+
 def _spread(members: DataFrame, components: DataFrame) -> DataFrame:
-    """Members (``bucket``, ``id``, ``component``) of the buckets that reach into several components."""
-    named = members.select("bucket", "id").join(components.withColumnRenamed("node", "id"), "id", "left")
+    """Members (``bucket``, ``id``, ``n``, ``component``) of the buckets that reach into several components."""
+    named = members.select("bucket", "id", "n").join(components.withColumnRenamed("node", "id"), "id", "left")
     named = named.withColumn("component", F.coalesce("component", "id"))
     several = named.groupBy("bucket").agg(F.min("component").alias("lo"), F.max("component").alias("hi"))
     return named.join(several.where("lo != hi").select("bucket"), "bucket")
@@ -108,31 +121,29 @@ def _spread(members: DataFrame, components: DataFrame) -> DataFrame:
 def near_duplicate_links(described: DataFrame, texts: DataFrame) -> DataFrame:
     """(``node``, ``component``) of the classes that are linked with others."""
     classes = described.where("class is not null and doc_id is not null").groupBy("class")
-    members = classes.agg(F.min("doc_id").alias("id"), F.any_value("bands").alias("bands")).select(
-        "id", F.explode("bands").alias("bucket")
-    )
-    shared = members.groupBy("bucket").agg(F.min("id").alias("a"), F.count(F.lit(1)).alias("n")).where("n > 1")
-    members = stored(members.join(shared.drop("n"), "bucket"), "bucket-members")
-    stars = members.where("id != a").select("a", F.col("id").alias("b")).distinct()
-    links = stored(_confirmed(stars, texts), "links")
+    classes = classes.agg(F.min(F.struct("doc_id", F.col("n_shingles").alias("n"), "bands")).alias("c"))
+    members = classes.select(F.col("c.doc_id").alias("id"), F.col("c.n").alias("n"), F.explode("c.bands").alias("bucket"))
+    centre = F.min(F.struct("id", "n")).alias("centre")
+    shared = members.groupBy("bucket").agg(centre, F.count(F.lit(1)).alias("many")).where("many > 1").drop("many")
+    members = stored(members.join(shared, "bucket"), "bucket-members").where("id != centre.id")
+    stars = members.where(_could_link("n", "centre.n")).select(F.col("centre.id").alias("a"), F.col("id").alias("b"))
+    links = stored(_confirmed(stars.distinct(), texts), "links")
     components = connected_components(links)
     # The centre of each star has met every member, so it is done.
-    left = stored(_spread(members, components).join(members.select("bucket", "a").distinct(), "bucket"), "open-buckets")
-    left = left.where("id != a").drop("a")
-    tested = stars
+    left, centres_a_round = stored(_spread(members, components), "open-buckets"), CENTRES
     while not left.isEmpty():
         order = Window.partitionBy("bucket").orderBy("id")
-        centres = left.withColumn("place", F.row_number().over(order)).where(F.col("place") <= CENTRES)
-        centres = centres.select("bucket", F.col("id").alias("a"), F.col("component").alias("component_a"))
-        pairs = left.join(centres, "bucket").where("id > a and component != component_a")
-        pairs = pairs.select("a", F.col("id").alias("b")).distinct().join(tested, ["a", "b"], "left_anti")
-        pairs = stored(pairs, "pairs")
-        links = links.union(stored(_confirmed(pairs, texts), "links"))
-        tested = tested.union(pairs)
-        components = connected_components(links)
-        done = centres.groupBy("bucket").agg(F.max("a").alias("done"))
-        left = left.join(done, "bucket").where("id > done").drop("done", "component")
-        left = stored(_spread(left, components), "open-buckets")
+        centres = left.withColumn("place", F.row_number().over(order)).where(F.col("place") <= centres_a_round)
+        centres = centres.toDF(*[c if c == "bucket" else f"{c}_a" for c in centres.columns])
+        pairs = left.join(centres, "bucket").where((F.col("id") > F.col("id_a")) & _could_link("n", "n_a"))
+        pairs = pairs.where("component != component_a").select(F.col("id_a").alias("a"), F.col("id").alias("b"))
+        found = stored(_confirmed(pairs.distinct(), texts), "links")
+        if not found.isEmpty():
+            links = links.union(found)
+            components = connected_components(links)
+        done = centres.groupBy("bucket").agg(F.max("id_a").alias("done"))
+        left = left.join(done, "bucket").where("id > done")
+        left, centres_a_round = stored(_spread(left, components), "open-buckets"), 4 * centres_a_round
     return components
 
 
