@@ -4,8 +4,8 @@ A document is the set of its distinct five-word shingles.  One hash function dea
 least hash of each bin is the signature, and an empty bin borrows from a bin that a fixed random order assigns to
 it (optimal densification).  Signatures are cut into bands; documents equal in a band share a bucket.
 
-Documents with equal sets form one class first.  In each bucket the members are then compared with its smallest
-id only, a star of links instead of all pairs.  Buckets whose members still lie in several components are taken
+Documents with equal sets form one class first.  In each bucket the members are then compared with one
+centre only, a star of links instead of all pairs.  Buckets whose members still lie in several components are taken
 up again with the next members as centres, against other components only, until none is left: no pair that could
 join two components goes untested.  Every link is confirmed on the full shingle sets of both texts.
 
@@ -111,38 +111,45 @@ def _could_link(n: str, m: str) -> Column:
 
 
 def _spread(members: DataFrame, components: DataFrame) -> DataFrame:
-    """Members (``bucket``, ``id``, ``n``, ``component``) of the buckets that reach into several components."""
-    named = members.select("bucket", "id", "n").join(components.withColumnRenamed("node", "id"), "id", "left")
+    """Members (``bucket``, ``id``, ``n``, ``rank``, ``component``) of the buckets that reach into several components."""
+    named = members.select("bucket", "id", "n", "rank").join(components.withColumnRenamed("node", "id"), "id", "left")
     named = named.withColumn("component", F.coalesce("component", "id"))
     several = named.groupBy("bucket").agg(F.min("component").alias("lo"), F.max("component").alias("hi"))
     return named.join(several.where("lo != hi").select("bucket"), "bucket")
 
 
 def near_duplicate_links(described: DataFrame, texts: DataFrame) -> DataFrame:
-    """(``node``, ``component``) of the classes that are linked with others."""
+    """(``node``, ``component``) of the classes that are linked with others.
+
+    Centres are the members that share buckets with the most others: in a group of edited copies the text they
+    stem from, which is similar to all of them while they may not be to each other.
+    """
     classes = described.where("class is not null and doc_id is not null").groupBy("class")
     classes = classes.agg(F.min(F.struct("doc_id", F.col("n_shingles").alias("n"), "bands")).alias("c"))
     members = classes.select(F.col("c.doc_id").alias("id"), F.col("c.n").alias("n"), F.explode("c.bands").alias("bucket"))
-    centre = F.min(F.struct("id", "n")).alias("centre")
-    shared = members.groupBy("bucket").agg(centre, F.count(F.lit(1)).alias("many")).where("many > 1").drop("many")
-    members = stored(members.join(shared, "bucket"), "bucket-members").where("id != centre.id")
+    shared = members.groupBy("bucket").agg(F.count(F.lit(1)).alias("many")).where("many > 1")
+    members = stored(members.join(shared, "bucket"), "shared-buckets")
+    company = members.groupBy("id").agg((-F.sum("many")).alias("company"))
+    members = members.join(company, "id").select("bucket", "id", "n", F.struct("company", "id").alias("rank"))
+    centre = members.groupBy("bucket").agg(F.min(F.struct("rank", "id", "n")).alias("centre"))
+    members = stored(members.join(centre, "bucket"), "bucket-members").where("id != centre.id")
     stars = members.where(_could_link("n", "centre.n")).select(F.col("centre.id").alias("a"), F.col("id").alias("b"))
     links = stored(_confirmed(stars.distinct(), texts), "links")
     components = connected_components(links)
     # The centre of each star has met every member, so it is done.
     left, centres_a_round = stored(_spread(members, components), "open-buckets"), CENTRES
     while not left.isEmpty():
-        order = Window.partitionBy("bucket").orderBy("id")
+        order = Window.partitionBy("bucket").orderBy("rank")
         centres = left.withColumn("place", F.row_number().over(order)).where(F.col("place") <= centres_a_round)
         centres = centres.toDF(*[c if c == "bucket" else f"{c}_a" for c in centres.columns])
-        pairs = left.join(centres, "bucket").where((F.col("id") > F.col("id_a")) & _could_link("n", "n_a"))
+        pairs = left.join(centres, "bucket").where((F.col("rank") > F.col("rank_a")) & _could_link("n", "n_a"))
         pairs = pairs.where("component != component_a").select(F.col("id_a").alias("a"), F.col("id").alias("b"))
         found = stored(_confirmed(pairs.distinct(), texts), "links")
         if not found.isEmpty():
             links = links.union(found)
             components = connected_components(links)
-        done = centres.groupBy("bucket").agg(F.max("id_a").alias("done"))
-        left = left.join(done, "bucket").where("id > done")
+        done = centres.groupBy("bucket").agg(F.max("rank_a").alias("done"))
+        left = left.join(done, "bucket").where("rank > done")
         left, centres_a_round = stored(_spread(left, components), "open-buckets"), 4 * centres_a_round
     return components
 
