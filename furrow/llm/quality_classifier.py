@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from furrow.llm import signals as s
 from furrow.llm.labelled import fold, training_sample
-from furrow.llm.tables import read_table, spare_name, stored
+from furrow.llm.tables import read_table, settled, spare_name, stored
 
 SAMPLE_ROWS = 10_000
 TREES = 12
@@ -124,7 +124,7 @@ def keep_good_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
     held = spare_name(docs, "row_")
     score = quality_column(docs, labels)
     rows = measured(docs.select(F.struct("*").alias(held), "text"), [held])
-    return rows.where(score >= THRESHOLD).select(f"{held}.*")
+    return rows.select(held, settled(score >= THRESHOLD).alias("kept_")).where("kept_").select(f"{held}.*")
 
 
 def document_quality_scores(spark: SparkSession, folder: str) -> DataFrame:

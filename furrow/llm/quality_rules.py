@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from furrow.llm import signals as s
-from furrow.llm.tables import read_table, spare_name
+from furrow.llm.tables import read_table, settled, spare_name
 
 MIN_WORDS = 20
 SAMPLE_ROWS = 400
@@ -101,7 +101,8 @@ def quality_filter(docs: DataFrame, text: str = "text", sample_rows: int = SAMPL
     held = spare_name(docs, "row_")
     prepared = s.with_repeats(s.with_words(docs.select(F.struct("*").alias(held), text), text, [held]))
     rules = in_order(measure_rules(prepared, [*base_rules(), *style_rules()], sample_rows))
-    return prepared.where(first_rejection(rules).isNull()).select(f"{held}.*")
+    judged = prepared.select(held, settled(first_rejection(rules).isNull()).alias("kept_"))
+    return judged.where("kept_").select(f"{held}.*")
 
 
 def quality_report(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:

@@ -36,6 +36,15 @@ def text_or_empty(text: str | Column) -> Column:
     return F.coalesce(F.col(text) if isinstance(text, str) else text, F.lit(""))
 
 
+def settled(value: Column) -> Column:
+    """``value`` as a column that Spark computes where it stands.
+
+    A filter on an ordinary column is moved below the steps that lead to it, with all of them written out again
+    for every use.  Spark leaves a filter in place if its column isn't deterministic; this one always is ``value``.
+    """
+    return F.when(F.monotonically_increasing_id() >= 0, value)
+
+
 def numbered_within(df: DataFrame, group: list[str], number: str, rows: int) -> DataFrame:
     """Give the rows of each group the numbers 0, 1, 2, ... without bringing a group into one task.
 
