@@ -128,33 +128,28 @@ def best_fit_runs(counts: dict[int, int], capacity: int) -> list[tuple[int, int,
 
     for length in sorted(counts, reverse=True):
         placed, left = 0, counts[length]
-        opened: list[tuple[int, int, int]] = []
         while left:
             room = tree.find(length)
             if room is None:
-                # Each new sequence takes as many pieces of this length as fit, as the tightest bin is always it.
-                fits = capacity // length
-                full, rest = divmod(left, fits)
-                for many, pieces in ((full, fits), (1 if rest else 0, rest)):
-                    if many:
-                        for k in range(pieces):
-                            runs.append((length, placed, placed + many - 1, sequences, k * length))
-                            placed += many
-                        opened.append((capacity - pieces * length, sequences, many))
-                        sequences += many
-                left = 0
-                break
-            first, many = open_bins[room].pop()
-            if not open_bins[room]:
-                tree.set(room, False)
-            used = min(many, left)
-            runs.append((length, placed, placed + used - 1, first, capacity - room))
-            placed, left = placed + used, left - used
-            if used < many:
-                put(room, first + used, many - used)
-            put(room - length, first, used)
-        for room, first, many in opened:
-            put(room, first, many)
+                room, first, many = capacity, sequences, -(-left // (capacity // length))
+                sequences += many
+            else:
+                first, many = open_bins[room].pop()
+                if not open_bins[room]:
+                    tree.set(room, False)
+            # Once a sequence has taken a piece it is the tightest for the next one of this length, while that fits.
+            fits = room // length
+            full = min(many, left // fits)
+            partly = left - full * fits if full < many else 0
+            for some, pieces in ((full, fits), (min(partly, 1), partly)):
+                if some:
+                    for k in range(pieces):
+                        runs.append((length, placed, placed + some - 1, first, capacity - room + k * length))
+                        placed += some
+                    put(room - pieces * length, first, some)
+                    first, many, left = first + some, many - some, left - some * pieces
+            if many:
+                put(room, first, many)
     return runs
 
 
