@@ -5,7 +5,8 @@ that keeps occurring together with one protected value discloses it even where t
 every value that several independent documents share, the words of those documents are counted with and without it
 over the whole corpus.  A word is disclosed if knowing it makes the value nearly certain, that is if the pointwise
 mutual information comes within a set distance of its maximum.  Copies of one document count as one: the evidence is
-the effective number of different documents, judged by their least word hash, which near copies share.
+the effective number of different documents, judged by the least
+hash of their four-word runs, which near copies share.
 
 Found spans are replaced by the name of their kind, disclosed terms by a general placeholder.  Everything runs as
 DataFrame expressions; a pattern is only tried on texts that hold a character it needs.
@@ -19,7 +20,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from furrow.llm.signals import WORD_GAP
+from furrow.llm.signals import WORD_GAP, joined_spans
 from furrow.llm.tables import read_table, spare_name, stored, text_or_empty
 
 KINDS = ("email", "ip", "card", "phone")
@@ -100,8 +101,11 @@ def disclosing_terms(spotted: DataFrame) -> DataFrame:
     values = F.concat(*[F.col(f"{kind}_") for kind in KINDS])
     words = F.split("text_", WORD_GAP)
     holders = spotted.select("text_", values.alias("values_")).where(F.size("values_") > 0)
+    holders = holders.withColumn("hashes_", F.transform(words, lambda w: F.xxhash64(w)))
+    for apart in (1, 2):  # runs of 2 and then 4 words
+        holders = holders.withColumn("hashes_", joined_spans("hashes_", apart))
     holders = holders.select(
-        F.array_min(F.transform(words, lambda w: F.xxhash64(w))).alias("origin"),
+        F.coalesce(F.array_min("hashes_"), F.xxhash64("text_")).alias("origin"),
         "text_",
         F.explode(F.array_distinct(F.transform("values_", lambda s: s["value"]))).alias("value"),
     )

@@ -20,7 +20,7 @@ def words(text: Column) -> Column:
     return F.filter(F.split(text, WORD_GAP), lambda w: w != "")
 
 
-def _joined(hashes: str, apart: int) -> Column:
+def joined_spans(hashes: str, apart: int) -> Column:
     """Hashes of spans twice as long: each one combined with the one ``apart`` places on."""
     count = F.greatest(F.size(hashes) - apart, F.lit(0))
     first, second = F.slice(hashes, F.lit(1), count), F.slice(hashes, F.lit(1 + apart), count)
@@ -71,7 +71,7 @@ def with_repeats(df: DataFrame) -> DataFrame:
     """
     hashed = df.withColumn("hashes_", F.transform("words_", lambda w: F.xxhash64(w)))
     for apart in (1, 2, 4):  # spans of 2, 4 and then WINDOW words
-        hashed = hashed.withColumn("hashes_", _joined("hashes_", apart))
+        hashed = hashed.withColumn("hashes_", joined_spans("hashes_", apart))
     return hashed.withColumn("pairs_", _repeated_pairs(F.col("hashes_"))).drop("hashes_")
 
 
