@@ -147,12 +147,14 @@ def winning_requests(valid: DataFrame, order: Sequence[str] = ("received_at", "r
 
 
 def update_status(ledger: DataFrame, requests: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(updated ledger, rejected requests).  Each valid request names exactly one line; the latest received wins."""
+    """(whole ledger with the new statuses and ``updated``, rejected requests).
+
+    Each valid request names exactly one line; the latest received wins.
+    """
     classified = classify_requests(ledger, requests)
     winners = winning_requests(classified.where(F.col("reason").isNull()))
     updated = ledger.join(winners, ["project", "run_id"], "left").select(
-        "project", "line_no", "run_id",
-        F.coalesce("new_status", "status").alias("status"),
+        *[F.coalesce("new_status", "status").alias(c) if c == "status" else c for c in ledger.columns],
         F.col("new_status").isNotNull().alias("updated"),
     )
     rejected = classified.where(F.col("reason").isNotNull())

@@ -288,7 +288,7 @@ def ledger_update_status(spark: SparkSession, root: str, out: str | None = None)
     updated, rejected = ledger.update_status(_t(spark, root, "run_ledger"), _t(spark, root, "status_updates"))
     write_table(rejected, f"{out}/rejected", force=True)
     write_table(updated, f"{out}/ledger", force=True)
-    return read_current(spark, f"{out}/ledger")
+    return read_current(spark, f"{out}/ledger").select("project", "line_no", "run_id", "status", "updated")
 
 
 def run_summary_ingest(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:

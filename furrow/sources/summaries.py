@@ -60,7 +60,8 @@ def ledger_lines(summary: DataFrame) -> DataFrame:
     return summary.select(
         "project", "run_id", "commit", "benchmark", "approach", "metric_name", "metric_direction",
         F.when(mv.isNull(), F.lit("nan")).otherwise(F.format_string("%.6f", mv)).alias("metric_value"),
-        F.format_string("%.1f", F.col("runtime_seconds")).alias("runtime_seconds"),
+        F.when(F.col("runtime_seconds").isNotNull(), F.format_string("%.1f", F.col("runtime_seconds")))
+        .alias("runtime_seconds"),
         "status",
         F.regexp_replace(F.regexp_replace(F.translate(F.col("description"), "\t", " "), r"^\s+", ""), r"\s+$", "")
         .alias("description"),
