@@ -79,8 +79,8 @@ def running_best(ledger: DataFrame) -> DataFrame:
     return out.select("project", "benchmark", "line_no", "run_id", "metric_value", best.alias("running_best"))
 
 
-def best_runs(ledger: DataFrame, preferred: Sequence[str] = ("KEEP", "RAN")) -> DataFrame:
-    """Best eligible line per (project, benchmark) with eligible and total line counts.
+def with_eligibility(ledger: DataFrame, preferred: Sequence[str] = ("KEEP", "RAN")) -> DataFrame:
+    """Normalised lines with their project's ``direction`` and ``_e``, whether the line may be a best run.
 
     Eligible: status in ``preferred``, or, in a project without any such
     line, any status but CRASH; the metric must be present.
@@ -92,8 +92,14 @@ def best_runs(ledger: DataFrame, preferred: Sequence[str] = ("KEEP", "RAN")) ->
         F.when(F.col("_pref"), F.col("status").isin(*preferred)).otherwise(F.col("status") != "CRASH")
         & F.col("metric_value").isNotNull()
     )
+    return lines.withColumn("_e", eligible)
+
+
+def best_runs(ledger: DataFrame, preferred: Sequence[str] = ("KEEP", "RAN")) -> DataFrame:
+    """Best eligible line per (project, benchmark) with eligible and total line counts."""
+    lines = with_eligibility(ledger, preferred)
     row = F.struct("line_no", "run_id", "approach", "status", "metric_value")
-    agg = lines.withColumn("_e", eligible).groupBy("project", "benchmark").agg(
+    agg = lines.groupBy("project", "benchmark").agg(
         F.min_by(F.when(F.col("_e"), row), F.when(F.col("_e"), F.struct(sort_key(), F.col("line_no")))).alias("_best"),
         F.count_if("_e").alias("eligible_runs"),
         F.count(F.lit(1)).alias("total_runs"),
@@ -103,6 +109,31 @@ def best_runs(ledger: DataFrame, preferred: Sequence[str] = ("KEEP", "RAN")) ->
         "_best.metric_value", "eligible_runs", "total_runs")
 
 
+def smoke_confirmation(ledger: DataFrame) -> DataFrame:
+    """Best smoke and full results of each approach, and a queue of those that still need a full run.
+
+    ``queue_rank`` orders a project's approaches without a full run by their
+    best smoke result, ties by name, runs without an approach last.
+    """
+    lines = with_eligibility(ledger).where(F.col("_e") & F.col("benchmark").isin("smoke", "full"))
+
+    def best(benchmark: str) -> Column:
+        value = F.when(F.col("benchmark") == benchmark, F.col("metric_value"))
+        return F.when(F.first("direction") == "minimize", F.min(value)).otherwise(F.max(value))
+
+    found = lines.groupBy("project", "approach").agg(
+        best("smoke").alias("best_smoke"), best("full").alias("best_full"),
+        F.count_if(F.col("benchmark") == "smoke").alias("smoke_runs"),
+        F.count_if(F.col("benchmark") == "full").alias("full_runs"),
+        F.first("direction").alias("direction"),
+    )
+    waiting = F.col("full_runs") == 0
+    # The window holds one row per approach, not per run.
+    order = Window.partitionBy("project", waiting).orderBy(
+        sort_key(value="best_smoke").asc(), F.col("approach").asc_nulls_last())
+    return found.withColumn("queue_rank", F.when(waiting, F.row_number().over(order))).drop("direction")
+
+
 def top_runs(ledger: DataFrame, k: int = 5, statuses: Sequence[str] = ("KEEP", "RAN")) -> DataFrame:
     """The k best lines with status in ``statuses`` per project, ties to the smaller line_no."""
     lines = with_direction(normalize(ledger)).where(

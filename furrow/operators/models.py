@@ -156,9 +156,11 @@ def spread(df: DataFrame) -> DataFrame:
     return df.repartition(n) if df.rdd.getNumPartitions() < n else df
 
 
-def assemble(df: DataFrame, names: Sequence[str], out: str = "features") -> DataFrame:
-    filled = df.select(*[c for c in df.columns if c not in names],
-                       *[F.coalesce(F.col(n).cast("double"), F.lit(MISSING)).alias(n) for n in names])
+def assemble(df: DataFrame, names: Sequence[str], out: str = "features", indexed: Sequence[str] = ()) -> DataFrame:
+    """Features as one vector; ``indexed`` columns pass unchanged, which keeps their mark as categories."""
+    numeric = [n for n in names if n not in indexed]
+    filled = df.select(*[c for c in df.columns if c not in numeric],
+                       *[F.coalesce(F.col(n).cast("double"), F.lit(MISSING)).alias(n) for n in numeric])
     return VectorAssembler(inputCols=list(names), outputCol=out, handleInvalid="keep").transform(filled)
 
 
@@ -303,7 +305,7 @@ def boosted_baseline(train: DataFrame, rows: DataFrame, feature_set: str, settin
     names = index_cols + list(presets.MEASURES) + extra_names
     weights = balanced_weights(class_counts(tr, target, labels))
     wmap = F.create_map(*[x for lab, w in weights.items() for x in (F.lit(lab), F.lit(float(w)))])
-    data = assemble(indexer.transform(tr), names).withColumn("_w", wmap[F.col(target)])
+    data = assemble(indexer.transform(tr), names, indexed=index_cols).withColumn("_w", wmap[F.col(target)])
     data = spread(data.select("features", target, "_w")).persist(StorageLevel.MEMORY_AND_DISK)
     max_levels = max(len(lv) for lv in indexer.labelsArray) + 1
     bins = max(settings.max_bins, max_levels + 1)
@@ -311,7 +313,7 @@ def boosted_baseline(train: DataFrame, rows: DataFrame, feature_set: str, settin
     boosters = [_booster(tuned, "_y", "_w", None).fit(data.withColumn("_y", (F.col(target) == lab).cast("double")))
                 for lab in labels]
     data.unpersist()
-    scored = assemble(indexer.transform(sc), names)
+    scored = assemble(indexer.transform(sc), names, indexed=index_cols)
     for lab, m in zip(labels, boosters):
         scored = m.setProbabilityCol(f"_p_{lab}").setRawPredictionCol(f"_r_{lab}").setPredictionCol(
             f"_y_{lab}").transform(scored).withColumn(f"pos_{lab}", vector_to_array(F.col(f"_p_{lab}"))[1])

@@ -94,11 +94,15 @@ def scored_lines(lines: DataFrame, status: DataFrame, truth: DataFrame) -> DataF
     return parsed.join(truth, "id", "inner").select("file", "truth", F.col("label").alias("pred"))
 
 
+SPLIT_COLUMNS = {"full": "benchmark_split", "smoke": "smoke_split"}
+
+
 class Holdout:
-    """The holdout ids of a labelled table and their truths."""
+    """The ids that predictions are scored on and their truths: the hash holdout, or ``ids`` where given."""
 
-    def __init__(self, field_train: DataFrame, fraction: float = presets.HOLDOUT_FRACTION):
-        self.ids = holdout_ids(field_train, fraction=fraction)
+    def __init__(self, field_train: DataFrame, fraction: float = presets.HOLDOUT_FRACTION,
+                 ids: DataFrame | None = None):
+        self.ids = holdout_ids(field_train, fraction=fraction) if ids is None else ids
         self.truth = id_truth(field_train).join(self.ids, presets.ID, "left_semi")
 
 
@@ -151,6 +155,12 @@ def score_file(lines: DataFrame, hold: Holdout, file: str, benchmark: str = "ful
                     "recall_medium", "recall_high")
 
 
+def benchmark_leaderboard(lines: DataFrame, field_train: DataFrame, split: DataFrame, benchmark: str) -> DataFrame:
+    """The leaderboard of prediction files on the valid part of a stored split, 'full' or 'smoke'."""
+    ids = split.where(F.col(SPLIT_COLUMNS[benchmark]) == "valid").select(presets.ID)
+    return leaderboard(lines, Holdout(field_train, ids=ids), benchmark)
+
+
 def leaderboard(lines: DataFrame, hold: Holdout, benchmark: str = "full") -> DataFrame:
     """Every file ranked: errors (status 'error: <rule>') first, then by balanced accuracy, then file."""
     status = contract_status(lines, hold.ids)

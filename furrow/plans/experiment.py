@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import json
 import time
+import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -21,7 +22,7 @@ from furrow import presets
 from furrow.functions.probability import argmax_label, normalize, weighted_blend
 from furrow.operators import decisions, metrics, models
 from furrow.operators.parts import holdout_ids, id_truth, labelled_train_rows, labelled_unique_rows, valid_label
-from furrow.operators.splits import stratified_parts
+from furrow.operators.splits import benchmark_split_table, stratified_parts
 
 P = ("p_low", "p_medium", "p_high")
 LM = ("lm_low", "lm_medium", "lm_high")
@@ -165,16 +166,27 @@ def submission(field_train: DataFrame, test: DataFrame, sample: DataFrame, setti
 
 
 def run_id(commit: str = "0000000", when: float | None = None) -> str:
-    return time.strftime("%Y%m%d-%H%M%S", time.gmtime(when or time.time())) + f"-{commit}"
+    """Start time (UTC), commit and a random part, so that runs started in the same second stay apart."""
+    started = time.strftime("%Y%m%d-%H%M%S", time.gmtime(when or time.time()))
+    return f"{started}-{commit}-{uuid.uuid4().hex[:6]}"
 
 
-def evaluate_run(spark: SparkSession, field_train: DataFrame, split_table: DataFrame, out_root: str,
+def stored_split(field_train: DataFrame, path: str) -> DataFrame:
+    """The split table kept at ``path``; the first run in a folder creates it."""
+    from furrow.sources.sinks import read_current, versions, write_table
+
+    if not versions(field_train.sparkSession, path):
+        write_table(benchmark_split_table(field_train), path, sort_by=[presets.ID])
+    return read_current(field_train.sparkSession, path)
+
+
+def evaluate_run(spark: SparkSession, field_train: DataFrame, split_path: str, out_root: str,
                  settings: models.BoostSettings, benchmark: str = "smoke", approach: str = "three_view_blend",
                  commit: str = "0000000", description: str = "three-view blend, inner-split calibration",
                  test: DataFrame | None = None, sample: DataFrame | None = None) -> DataFrame:
     """Fit on the benchmark's train part, predict and check its valid part, score, archive and log one line.
 
-    On any failure a line with status 'crash' and metric NaN is still
+    Runs that share ``split_path`` are scored on the same split.  On any failure a line with status 'crash' and metric NaN is still
     appended, and the error is raised again.
     """
     from furrow.sources.sinks import append_once, write_table
@@ -184,7 +196,7 @@ def evaluate_run(spark: SparkSession, field_train: DataFrame, split_table: DataF
     column = "benchmark_split" if benchmark == "full" else "smoke_split"
     status, value, error = "ran", None, None
     try:
-        parts = split_table.select(presets.ID, F.col(column).alias("_part"))
+        parts = stored_split(field_train, split_path).select(presets.ID, F.col(column).alias("_part"))
         rows = field_train.join(parts, presets.ID, "inner")
         train = rows.where((F.col("_part") == "train") & valid_label(presets.TARGET)).drop("_part").persist(
             StorageLevel.MEMORY_AND_DISK)

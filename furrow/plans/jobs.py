@@ -272,6 +272,12 @@ def ledger_top_runs(spark: SparkSession, root: str) -> DataFrame:
     return ledger.top_runs(_t(spark, root, "run_ledger"))
 
 
+def smoke_confirmation(spark: SparkSession, root: str) -> DataFrame:
+    from furrow.operators import ledger
+
+    return ledger.smoke_confirmation(_t(spark, root, "run_ledger"))
+
+
 def ledger_recent_runs(spark: SparkSession, root: str) -> DataFrame:
     from furrow.operators import ledger
 
@@ -347,7 +353,7 @@ def boosted_baseline(spark: SparkSession, root: str) -> DataFrame:
 
     field = _t(spark, root, "field_train")
     train = parts.labelled_train_rows(field)
-    hold = field.join(parts.holdout_ids(field), presets.ID, "left_semi")
+    hold = parts.holdout_rows(field)
     raw = baseline(train, hold, "raw", _settings(0.05))
     return raw.unionByName(baseline(train, hold, "domain_v1", _settings(0.05)))
 
@@ -357,7 +363,7 @@ def multiclass_probabilities(spark: SparkSession, root: str) -> DataFrame:
 
     field = _t(spark, root, "field_train")
     model = models.fit_multiclass(parts.labelled_train_rows(field), _settings())
-    hold = field.join(parts.holdout_ids(field), presets.ID, "left_semi")
+    hold = parts.holdout_rows(field)
     return models.multiclass_probabilities(model, hold)
 
 
@@ -366,7 +372,7 @@ def pair_specialist(spark: SparkSession, root: str) -> DataFrame:
 
     field = _t(spark, root, "field_train")
     train = parts.labelled_train_rows(field)
-    hold = field.join(parts.holdout_ids(field), presets.ID, "left_semi")
+    hold = parts.holdout_rows(field)
     lm = models.fit_pair_specialist(train, presets.LABELS[0:2], _settings())
     mh = models.fit_pair_specialist(train, presets.LABELS[1:3], _settings())
     return models.specialist_probability(lm, hold, "q_medium").join(
@@ -378,7 +384,7 @@ def ordinal_probabilities(spark: SparkSession, root: str) -> DataFrame:
 
     field = _t(spark, root, "field_train")
     not_low, high = models.fit_ordinal(parts.labelled_train_rows(field), _settings())
-    hold = field.join(parts.holdout_ids(field), presets.ID, "left_semi")
+    hold = parts.holdout_rows(field)
     return models.specialist_probability(not_low, hold, "p_not_low").join(
         models.specialist_probability(high, hold, "p_high"), presets.ID)
 
@@ -415,15 +421,12 @@ def evaluate_run(spark: SparkSession, root: str, out: str | None = None, benchma
                  with_submission: bool = False) -> DataFrame:
     from furrow.plans import experiment
     from furrow.session import new_scratch_path
-    from furrow.sources.sinks import read_current, write_table
 
     out = out or new_scratch_path(spark, "experiment")
     field = _t(spark, root, "field_train")
-    write_table(splits.benchmark_split_table(field), f"{out}/split", sort_by=[presets.ID])
-    split = read_current(spark, f"{out}/split")
     test = _t(spark, root, "field_test") if with_submission else None
     sample = _t(spark, root, "submission_sample") if with_submission else None
-    return experiment.evaluate_run(spark, field, split, out, _settings(), benchmark=benchmark,
+    return experiment.evaluate_run(spark, field, f"{out}/split", out, _settings(), benchmark=benchmark,
                                    test=test, sample=sample)
 
 
@@ -454,6 +457,8 @@ def ledger_stream_ingest(spark: SparkSession, root: str, out: str | None = None)
 
 
 def status_update_stream(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Apply streamed status requests; the merged ledger is written as a new version under ``out``."""
+    from furrow.sources.sinks import read_current, write_table
     from furrow.sources.tables import table_path
     from furrow.streaming import ledger as sl
 
@@ -461,7 +466,8 @@ def status_update_stream(spark: SparkSession, root: str, out: str | None = None)
     ledger_lines = _t(spark, root, "run_ledger")
     requests = sl.read_stream(spark, table_path(root, "status_updates"), sl.REQUEST_SCHEMA)
     sl.apply_requests(requests, ledger_lines, f"{out}/winners", f"{out}/rejected", f"{out}/checkpoint")
-    return sl.status_after_requests(spark, ledger_lines, f"{out}/winners")
+    write_table(sl.status_after_requests(spark, ledger_lines, f"{out}/winners"), f"{out}/ledger", force=True)
+    return read_current(spark, f"{out}/ledger").select("project", "line_no", "run_id", "status", "requested_at")
 
 
 def live_best_runs(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
@@ -521,6 +527,13 @@ def benchmark_init(spark: SparkSession, root: str, out: str | None = None, force
     return init(spark, _t(spark, root, "field_train"), out or new_scratch_path(spark, "benchmark"), force)
 
 
+def split_store_roundtrip(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    from furrow.plans.reports import split_store_roundtrip as roundtrip
+    from furrow.session import new_scratch_path
+
+    return roundtrip(spark, _t(spark, root, "field_train"), out or new_scratch_path(spark, "split_store"))
+
+
 def digit_features(spark: SparkSession, root: str) -> DataFrame:
     return features.digit_features(_t(spark, root, "field_train"))
 

@@ -3,14 +3,13 @@
 Reports return one long table (section, subject, key, metric, value) so that
 sections of different shapes stack into a single DataFrame that can be
 stored, filtered or rendered.  Each section is one of the library's
-aggregations; the input tables are cached once and shared by all sections.
+aggregations and reads only the columns it needs; no table is cached.
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -40,7 +39,7 @@ def _stack(frames: list[DataFrame]) -> DataFrame:
 
 def data_profile_report(spark: SparkSession, tables: Mapping[str, DataFrame]) -> DataFrame:
     """Roles, shapes, duplicates, key checks, NULLs, class balance, level overlap and numeric summaries."""
-    t = {name: df.persist(StorageLevel.MEMORY_AND_DISK) for name, df in tables.items()}
+    t = tables
     ft, fe, fs = t["field_train"], t["field_test"], t["submission_sample"]
     sections = []
     for bundle, (tr, te, sa) in {
@@ -71,12 +70,11 @@ def data_profile_report(spark: SparkSession, tables: Mapping[str, DataFrame]) ->
 
 def ledger_report(ledger: DataFrame) -> DataFrame:
     """Per project: status counts, best run per benchmark, running best, runs to build on and runs to avoid."""
-    lines = ledger.persist(StorageLevel.MEMORY_AND_DISK)
-    status = led.status_summary(lines)
-    best = led.best_runs(lines)
-    running = led.running_best(lines)
-    top = led.top_runs(lines)
-    recent = led.recent_runs(lines)
+    status = led.status_summary(ledger)
+    best = led.best_runs(ledger)
+    running = led.running_best(ledger)
+    top = led.top_runs(ledger)
+    recent = led.recent_runs(ledger)
     return _stack([
         _long(status, "status", "project", "status", ["runs", "keep_rate"]),
         _long(best, "best_run", "project", "benchmark",
@@ -96,24 +94,57 @@ SPEC_SCHEMA = (
 )
 
 
-def benchmark_init(spark: SparkSession, field_train: DataFrame, out: str, force: bool = False,
-                   version: str = "holdout_v1") -> DataFrame:
-    """Create the benchmark once: split table (sorted by id) and spec, refusing to overwrite unless forced.
+def benchmark_spec(spark: SparkSession, version: str = "holdout_v1") -> DataFrame:
+    """One row that says how the benchmark's split was made and what is scored on it."""
+    return spark.createDataFrame(
+        [(version, "balanced_accuracy", presets.SPLIT_SEED, presets.HOLDOUT_FRACTION, presets.SMOKE_TRAIN_ROWS,
+          presets.SMOKE_VALID_ROWS, presets.TARGET, presets.ID, list(presets.LABELS))], SPEC_SCHEMA)
 
-    Each is written as a complete version (see ``furrow.sources.sinks``), so a
-    stopped run leaves no partial split and a later run finishes it.
+
+def store_benchmark(split: DataFrame, spec: DataFrame, out: str, force: bool = False) -> None:
+    """Write split (sorted by id) and spec below ``out``; a complete benchmark is replaced only if forced.
+
+    The spec is written last and marks the benchmark as complete: a run stopped
+    before that leaves a split without a spec, which the next run replaces.
     """
-    from furrow.sources.sinks import read_current, versions, write_table
+    from furrow.sources.sinks import versions, write_table
 
-    split_path, spec_path = f"{out}/split", f"{out}/spec"
-    if not force and (versions(spark, split_path) or versions(spark, spec_path)):
+    if not force and versions(spec.sparkSession, f"{out}/spec"):
         raise FileExistsError(f"benchmark at {out} exists; set force to replace it")
-    spec = spark.createDataFrame(
-        [(version, "balanced_accuracy", presets.SPLIT_SEED, presets.HOLDOUT_FRACTION, presets.SMOKE_TRAIN_ROWS,
-          presets.SMOKE_VALID_ROWS, presets.TARGET, presets.ID, list(presets.LABELS))], SPEC_SCHEMA)
-    write_table(splits.benchmark_split_table(field_train), split_path, force=force, sort_by=[presets.ID])
-    write_table(spec.coalesce(1), spec_path, fmt="json", force=force)
-    stored = read_current(spark, split_path)
+    write_table(split, f"{out}/split", force=True, sort_by=[presets.ID])
+    write_table(spec.coalesce(1), f"{out}/spec", fmt="json", force=True)
+
+
+def split_store_roundtrip(spark: SparkSession, field_train: DataFrame, out: str) -> DataFrame:
+    """Store the benchmark three times, the last time by force, and compare what is read back with what was built."""
+    from furrow.sources.sinks import read_current
+
+    split, spec = splits.benchmark_split_table(field_train).persist(), benchmark_spec(spark)
+    rows = []
+    for attempt, force in (("first", False), ("repeat", False), ("forced", True)):
+        try:
+            store_benchmark(split, spec, out, force)
+            outcome = "written"
+        except FileExistsError:
+            outcome = "refused"
+        back = read_current(spark, f"{out}/split")
+        signed = split.withColumn("_n", F.lit(1)).unionByName(back.withColumn("_n", F.lit(-1)))
+        differing = signed.groupBy(*split.columns).agg(F.abs(F.sum("_n")).alias("_n")).agg(F.sum("_n")).first()[0]
+        same = read_current(spark, f"{out}/spec", fmt="json", schema=SPEC_SCHEMA).collect() == spec.collect()
+        rows.append((attempt, outcome, back.count(), differing or 0, same))
+    split.unpersist()
+    return spark.createDataFrame(
+        rows, "attempt string, outcome string, rows bigint, differing_rows bigint, spec_equal boolean")
+
+
+def benchmark_init(spark: SparkSession, field_train: DataFrame, out: str, force: bool = False,
+                   version: str = "holdout_v1") -> DataFrame:
+    """Create the benchmark once, refusing to overwrite it unless forced; returns its spec and row counts."""
+    from furrow.sources.sinks import read_current
+
+    spec = benchmark_spec(spark, version)
+    store_benchmark(splits.benchmark_split_table(field_train), spec, out, force)
+    stored = read_current(spark, f"{out}/split")
     counts = stored.agg(
         F.count(F.lit(1)).alias("rows"),
         F.count_if(F.col("benchmark_split") == "valid").alias("valid_rows"),

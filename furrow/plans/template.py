@@ -11,6 +11,7 @@ from furrow import presets
 from furrow.functions.hashing import in_holdout
 from furrow.operators import metrics
 from furrow.operators.profile import dataset_contract
+from furrow.plans.experiment import run_id
 from furrow.sources.sinks import append_once, sorted_csv
 
 
@@ -38,7 +39,7 @@ def template_evaluate(spark: SparkSession, train: DataFrame, test: DataFrame, sa
     err = metrics.regression_errors(valid, target, "_pred").first()
     test_rows = test.count()
     sub = test.select(id_col).withColumn(sample.columns[1], F.lit(stats["test_prediction"]).cast("double"))
-    rid = time.strftime("%Y%m%d-%H%M%S", time.gmtime(start)) + f"-{commit}"
+    rid = run_id(commit, start)
     sorted_csv(sub.select(*sample.columns), f"{out_root}/submissions/{rid}", id_col)
     value = err["rmse"] if metric == "rmse" else err["mae"]
     line = spark.createDataFrame(

@@ -17,17 +17,27 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from furrow.operators.joins import lookup_join
 
 
+# A comma outside quotes: an even number of quotes follows it.
+_COMMA = r',(?=(?:[^"]*"[^"]*")*[^"]*$)'
+
+
+def _unquoted(cell: Column) -> Column:
+    inner = F.regexp_replace(F.regexp_extract(cell, r'(?s)^"(.*)"$', 1), '""', '"')
+    return F.when(cell.rlike(r'(?s)^".*"$'), inner).otherwise(cell)
+
+
 def read_prediction_files(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
     """Lines of the CSV files at ``paths`` (globs allowed): file, line_no, cells.
 
-    ``cells`` splits the line on commas; an empty field is a NULL element and a
-    trailing carriage return is dropped.
+    ``cells`` splits the line on commas outside quotes and removes the quotes
+    around a field; an empty field is a NULL element and a trailing carriage
+    return is dropped.
     """
     raw = spark.read.text(paths if isinstance(paths, str) else list(paths)).select(
         F.col("_metadata.file_path").alias("file"),
@@ -40,9 +50,9 @@ def read_prediction_files(spark: SparkSession, paths: str | Sequence[str]) -> Da
     before = Window.partitionBy("file").orderBy("_start").rowsBetween(Window.unboundedPreceding, -1)
     offsets = per_split.select(
         "file", "_start", "_first", F.coalesce(F.sum("_lines").over(before), F.lit(0)).alias("_offset"))
-    cells = F.split(F.regexp_replace(F.col("value"), "\r$", ""), ",", -1)
+    cells = F.split(F.regexp_replace(F.col("value"), "\r$", ""), _COMMA, -1)
     return lookup_join(raw, offsets, ["file", "_start"], "inner").select(
         "file",
         (F.col("_offset") + F.col("_pos") - F.col("_first")).alias("line_no"),
-        F.transform(cells, lambda c: F.nullif(c, F.lit(""))).alias("cells"),
+        F.transform(cells, lambda c: F.nullif(_unquoted(c), F.lit(""))).alias("cells"),
     )

@@ -44,11 +44,13 @@ def current_path(spark: SparkSession, path: str) -> str | None:
     return f"{path.rstrip('/')}/v={v[-1]}" if v else None
 
 
-def read_current(spark: SparkSession, path: str, fmt: str = "parquet", **options) -> DataFrame:
+def read_current(spark: SparkSession, path: str, fmt: str = "parquet", schema: str | None = None,
+                 **options) -> DataFrame:
+    """The newest version; ``schema`` declares the types of text formats."""
     cur = current_path(spark, path)
     if cur is None:
         raise FileNotFoundError(f"no complete version of {path}")
-    return spark.read.format(fmt).options(**options).load(cur)
+    return spark.read.format(fmt).options(**options).load(cur, schema=schema)
 
 
 def write_table(df: DataFrame, path: str, fmt: str = "parquet", force: bool = False,

@@ -20,11 +20,22 @@ def _no_nan(c: Column) -> Column:
     return F.when(~F.isnan(c), c)
 
 
+def _stands_alone(body: Column) -> Column:
+    """Whether nothing follows the first JSON value.
+
+    Text after it breaks the array or the object that is put around the whole body.
+    """
+    listed = F.from_json(F.concat(F.lit("["), body, F.lit("]")), "array<map<string, string>>", JSON_OPTIONS)
+    held = F.from_json(F.concat(F.lit('{"held": '), body, F.lit("}")),
+                       "held map<string, string>, _corrupt string", JSON_OPTIONS)
+    return F.coalesce((F.size(listed) == 1) & held["_corrupt"].isNull(), F.lit(False))
+
+
 def parse_summaries(summaries: DataFrame) -> DataFrame:
     """All bodies with the parsed object ``j`` and ``valid`` (one complete JSON object of the schema)."""
     parsed = summaries.withColumn("j", F.from_json("body", SUMMARY_SCHEMA, JSON_OPTIONS))
     valid = F.col("j").isNotNull() & F.col("j._corrupt").isNull() & F.trim(F.col("body")).startswith("{")
-    return parsed.withColumn("valid", valid)
+    return parsed.withColumn("valid", valid & _stands_alone(F.col("body")))
 
 
 def summary_rows(parsed: DataFrame) -> DataFrame:

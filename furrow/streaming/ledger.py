@@ -89,14 +89,15 @@ def apply_requests(requests: DataFrame, ledger_lines: DataFrame, winners_table:
 
 
 def status_after_requests(spark: SparkSession, ledger_lines: DataFrame, winners_table: str) -> DataFrame:
-    """project, line_no, run_id, status (winning request's, else stored) and requested_at of the winner."""
+    """The ledger lines with the winning request's status (else their own) and its ``requested_at``."""
     try:
         winners = read_current(spark, winners_table).select(
             "project", "run_id", F.col("w.status").alias("_new"), F.col("w.requested_at").alias("requested_at"))
     except FileNotFoundError:
         winners = spark.createDataFrame([], "project string, run_id string, _new string, requested_at timestamp")
-    return ledger_lines.join(winners, ["project", "run_id"], "left").select(
-        "project", "line_no", "run_id", F.coalesce("_new", "status").alias("status"), "requested_at")
+    merged = ledger_lines.join(winners, ["project", "run_id"], "left")
+    status = F.coalesce("_new", "status").alias("status")
+    return merged.select(*[status if c == "status" else c for c in ledger_lines.columns], "requested_at")
 
 
 def _best_parts(lines: DataFrame, group_cols: list[str], extra_aggs: list) -> DataFrame:
@@ -137,7 +138,8 @@ def live_best_result(spark: SparkSession, table: str) -> DataFrame:
 
 def run_start(run_id_col: str = "run_id"):
     """Start time encoded in the first 15 characters of a run id (YYYYMMDD-HHMMSS, UTC)."""
-    return F.try_to_timestamp(F.substring(F.col(run_id_col), 1, 15), F.lit("yyyyMMdd-HHmmss"))
+    return F.try_to_timestamp(F.concat(F.substring(F.col(run_id_col), 1, 15), F.lit("+0000")),
+                              F.lit("yyyyMMdd-HHmmssZ"))
 
 
 def daily_activity(lines: DataFrame, table: str, checkpoint: str, once: bool = True,
@@ -171,5 +173,7 @@ def daily_activity(lines: DataFrame, table: str, checkpoint: str, once: bool = T
 def daily_activity_result(spark: SparkSession, table: str) -> DataFrame:
     parts = _resolve_direction(read_current(spark, table))
     best = F.when(F.col("direction") == "minimize", F.col("lo")).otherwise(F.col("hi"))
-    return parts.select("project", F.to_date(F.col("w.start")).alias("day"), "runs", "crashes",
+    # Daily windows start at midnight UTC, whatever the session's time zone.
+    day = F.date_from_unix_date(F.floor(F.unix_seconds(F.col("w.start")) / 86400).cast("int"))
+    return parts.select("project", day.alias("day"), "runs", "crashes",
                         best.alias("best_metric"), "runtime_hours")
