@@ -7,7 +7,9 @@ it (optimal densification).  Signatures are cut into bands; documents equal in a
 Documents with equal sets form one class first.  In each bucket the members are then compared with one
 centre only, a star of links instead of all pairs.  Buckets whose members still lie in several components are taken
 up again with the next members as centres, against other components only, until none is left: no pair that could
-join two components goes untested.  Every link is confirmed on the full shingle sets of both texts.
+join two components goes untested.  A small parity sketch of each set gives a lower bound of how many shingles two
+sets do not share; pairs that this bound already rules out are not compared.  Every link is confirmed on the full
+shingle sets of both texts.
 
 Defined cases: null and empty texts have no shingles and are linked with nothing; a text of fewer than five words
 is one shingle; repeated rows are exact copies; rows sharing a doc_id with different texts count as linked; a row
@@ -21,6 +23,7 @@ from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -34,6 +37,12 @@ SIMILARITY_PERCENT = 75
 BIN_BITS = 9
 BAND_ROWS = 8
 CENTRES = 32
+#: Bits of the parity sketch are held in this many 64-bit numbers.
+SKETCH_WORDS = 16
+
+DESCRIPTION = {
+    "doc_id": "long", "n_shingles": "long", "class": "binary", "bands": "array<long>", "sketch": "array<long>"
+}
 
 #: For each bin the order in which it looks for a filled bin, the bin itself first.
 _ORDER = np.array(
@@ -66,20 +75,32 @@ def bands(shingles: np.ndarray) -> np.ndarray:
     return keys.view(np.int64)
 
 
+def parity_sketch(shingles: np.ndarray) -> np.ndarray:
+    """For each of 1,024 bins whether it holds an odd number of the hashes, packed into 64-bit numbers.
+
+    A bin in which two sketches differ holds at least one hash that only one of the sets has.
+    """
+    bits = SKETCH_WORDS * 64
+    held = np.bincount((shingles % np.uint64(bits)).astype(np.int64), minlength=bits)
+    return np.packbits((held & 1).astype(np.uint8)).view(np.int64)
+
+
 def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in slices(batches):
-        sizes, classes, keys = [], [], []
+        sizes, classes, keys, sketches = [], [], [], []
         for shingles in shingle_sets(batch.column(1)):
             sizes.append(len(shingles))
             classes.append(blake2b(shingles.tobytes(), digest_size=16).digest() if len(shingles) else None)
             keys.append(bands(shingles) if len(shingles) else None)
+            sketches.append(parity_sketch(shingles) if len(shingles) else None)
         columns = [
             batch.column(0),
             pa.array(sizes, pa.int64()),
             pa.array(classes, pa.binary()),
             pa.array(keys, pa.list_(pa.int64())),
+            pa.array(sketches, pa.list_(pa.int64())),
         ]
-        yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_shingles", "class", "bands"])
+        yield pa.RecordBatch.from_arrays(columns, list(DESCRIPTION))
 
 
 def _similar(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -87,8 +108,11 @@ def _similar(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in slices(batches, 200):
         centres = batch.column(0).to_numpy(zero_copy_only=False)
         keep = np.zeros(batch.num_rows, bool)
-        changed = np.flatnonzero(np.concatenate(([True], centres[1:] != centres[:-1])))
-        own = list(shingle_sets(batch.column(1).take(pa.array(changed))))
+        texts = batch.column(1)  # rows of one centre follow each other, but an id may have several texts
+        other_text = pc.fill_null(pc.not_equal(texts.slice(1), texts.slice(0, len(texts) - 1)), True)
+        new = (centres[1:] != centres[:-1]) | other_text.to_numpy(zero_copy_only=False)
+        changed = np.flatnonzero(np.concatenate(([True], new)))
+        own = list(shingle_sets(texts.take(pa.array(changed))))
         run = np.searchsorted(changed, np.arange(batch.num_rows), side="right") - 1
         for row, other in enumerate(shingle_sets(batch.column(3))):
             both = len(np.intersect1d(own[run[row]], other, assume_unique=True))
@@ -110,9 +134,20 @@ def _could_link(n: str, m: str) -> Column:
     return 100 * F.least(n, m) >= SIMILARITY_PERCENT * F.greatest(n, m)
 
 
+def _may_be_similar(left: str, right: str) -> Column:
+    """False only where the sketches prove that the sets differ in too many shingles.
+
+    With s the sum of both sizes and d the shingles in one set only, the similarity is (s - d) / (s + d).
+    """
+    pairs = [F.col(left)[k].bitwiseXOR(F.col(right)[k]) for k in range(SKETCH_WORDS)]
+    apart = sum((F.bit_count(p) for p in pairs[1:]), F.bit_count(pairs[0]))
+    enough = (100 - SIMILARITY_PERCENT) * (F.col("n") + F.col("n_a")) >= (100 + SIMILARITY_PERCENT) * apart
+    return F.coalesce(enough, F.lit(True))
+
+
 def _spread(members: DataFrame, components: DataFrame) -> DataFrame:
-    """Members (``bucket``, ``id``, ``n``, ``rank``, ``component``) of the buckets that reach into several components."""
-    named = members.select("bucket", "id", "n", "rank").join(components.withColumnRenamed("node", "id"), "id", "left")
+    """The members, with their ``component``, of the buckets that reach into several components."""
+    named = members.drop("component").join(components.withColumnRenamed("node", "id"), "id", "left")
     named = named.withColumn("component", F.coalesce("component", "id"))
     several = named.groupBy("bucket").agg(F.min("component").alias("lo"), F.max("component").alias("hi"))
     return named.join(several.where("lo != hi").select("bucket"), "bucket")
@@ -134,22 +169,32 @@ def near_duplicate_links(described: DataFrame, texts: DataFrame) -> DataFrame:
     centre = members.groupBy("bucket").agg(F.min(F.struct("rank", "id", "n")).alias("centre"))
     members = stored(members.join(centre, "bucket"), "bucket-members").where("id != centre.id")
     stars = members.where(_could_link("n", "centre.n")).select(F.col("centre.id").alias("a"), F.col("id").alias("b"))
-    links = stored(_confirmed(stars.distinct(), texts), "links")
+    stars = stored(stars.distinct(), "star-pairs")
+    # Only texts that share a bucket are compared; every round reads these instead of the whole table.
+    met = stored(stars.select("a").union(members.select("id")).distinct().toDF("doc_id"), "met")
+    texts = stored(texts.join(met, "doc_id", "left_semi"), "met-texts")
+    links = stored(_confirmed(stars, texts), "links")
     components = connected_components(links)
     # The centre of each star has met every member, so it is done.
-    left, centres_a_round = stored(_spread(members, components), "open-buckets"), CENTRES
+    left = _spread(members.select("bucket", "id", "n", "rank"), components)
+    # An id with several texts has no sketch of its own, so its pairs are all compared.
+    sketches = described.join(met, "doc_id", "left_semi").groupBy(F.col("doc_id").alias("id"))
+    sketches = sketches.agg(F.when(F.min("class") == F.max("class"), F.first("sketch")).alias("sketch"))
+    left = left.join(sketches, "id")
+    left, centres_a_round = stored(left, "open-buckets"), CENTRES
     while not left.isEmpty():
         order = Window.partitionBy("bucket").orderBy("rank")
         centres = left.withColumn("place", F.row_number().over(order)).where(F.col("place") <= centres_a_round)
         centres = centres.toDF(*[c if c == "bucket" else f"{c}_a" for c in centres.columns])
         pairs = left.join(centres, "bucket").where((F.col("rank") > F.col("rank_a")) & _could_link("n", "n_a"))
-        pairs = pairs.where("component != component_a").select(F.col("id_a").alias("a"), F.col("id").alias("b"))
-        found = stored(_confirmed(pairs.distinct(), texts), "links")
+        pairs = pairs.where(F.col("component") != F.col("component_a")).where(_may_be_similar("sketch", "sketch_a"))
+        pairs = stored(pairs.select(F.col("id_a").alias("a"), F.col("id").alias("b")).distinct(), "pairs")
+        found = stored(_confirmed(pairs, texts), "links")
         if not found.isEmpty():
             links = links.union(found)
             components = connected_components(links)
         done = centres.groupBy("bucket").agg(F.max("rank_a").alias("done"))
-        left = left.join(done, "bucket").where("rank > done")
+        left = left.join(done, "bucket").where("rank > done").drop("done")
         left, centres_a_round = stored(_spread(left, components), "open-buckets"), 4 * centres_a_round
     return components
 
@@ -157,9 +202,7 @@ def near_duplicate_links(described: DataFrame, texts: DataFrame) -> DataFrame:
 def near_duplicates(docs: DataFrame) -> DataFrame:
     """For each document its shingle count, component (smallest linked doc_id) and whether it is the one kept."""
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    described = stored(
-        texts.mapInArrow(_describe, "doc_id long, n_shingles long, class binary, bands array<long>"), "signatures"
-    )
+    described = stored(texts.mapInArrow(_describe, ", ".join(f"{n} {t}" for n, t in DESCRIPTION.items())), "signatures")
     components = near_duplicate_links(described, texts)
     smallest = described.where("class is not null").groupBy("class").agg(F.min("doc_id").alias("node"))
     found = (
