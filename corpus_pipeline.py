@@ -1,7 +1,7 @@
 """From raw documents to packed training sequences, one operator a stage.
 
 Every stage but the last returns rows of the documents table; the last returns the pieces of the documents with
-their places in the sequences.  Each result is written as Parquet and read again before the next stage.
+their token ids and places in the sequences.  Each result is written as Parquet and read again before the next stage.
 """
 
 from __future__ import annotations
@@ -37,8 +37,8 @@ def apply_sanitisation(spark: SparkSession, docs: DataFrame, folder: str) -> Dat
 
 
 def apply_packing(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Tokenise the documents and pack them into sequences of 1,024 tokens."""
-    return pack_documents(docs)
+    """Tokenise the documents and pack them, token ids included, into sequences of 1,024 tokens."""
+    return pack_documents(docs, with_ids=True)
 
 
 STAGES = [

@@ -8,6 +8,7 @@ import zlib
 import numpy as np
 import pytest
 
+import corpus_pipeline
 from furrow.llm import language_model, near_duplicates, nearest_vectors, packing, segmentation, sharding
 from furrow.llm.components import connected_components
 
@@ -106,6 +107,18 @@ def test_pieces_hold_the_tokens_of_each_document(spark):
         assert all(p["ids_crc32"] == zlib.crc32(np.array(p["ids"], "<u4").tobytes()) for p in pieces)
 
 
+def test_pipeline_returns_sequences_with_their_tokens(spark):
+    texts = ["one two three " * 900, "a few words", ""]
+    rows = corpus_pipeline.apply_packing(spark, documents(spark, texts), "").collect()
+    sequences = {}
+    for r in sorted(rows, key=lambda r: (r["sequence_id"], r["offset"])):
+        held = sequences.setdefault(r["sequence_id"], [])
+        assert len(held) == r["offset"] and len(r["ids"]) == r["length"]
+        held += r["ids"]
+    assert all(len(held) <= packing.CAPACITY for held in sequences.values())
+    assert sum(held.count(packing.END_TOKEN) for held in sequences.values()) == len(texts)
+
+
 def test_nearest_vectors_find_most_and_skip_bad_rows(spark):
     rng = np.random.default_rng(4)
     vectors = rng.normal(size=(3000, 16))
