@@ -32,9 +32,9 @@ from furrow.llm.tables import read_table, spare_name, stored
 from furrow.llm.words import shingle_sets, slices
 
 SIMILARITY_PERCENT = 75
-#: 64 bands of 8 rows: a pair at the similarity of 0.75 misses all of them once in a thousand, while texts that share
-#: only a passage rarely meet.
-BIN_BITS = 9
+#: 128 bands of 8 rows: a pair at the similarity of 0.75 misses all of them about once in 730,000, while texts that
+#: share only a passage rarely meet.
+BIN_BITS = 10
 BAND_ROWS = 8
 CENTRES = 32
 #: Bits of the parity sketch are held in this many 64-bit numbers.

@@ -24,6 +24,13 @@ def test_sketches_never_rule_out_a_similar_pair(spark):
     assert kept.count(False) >= 8  # the sketch is of use
 
 
+def test_pairs_at_the_threshold_share_a_bucket():
+    rng = np.random.default_rng(8)
+    for _ in range(6_000):
+        hashes = rng.integers(0, 2**64, 80, np.uint64)  # 60 of 80 in both sets
+        assert (nd.bands(np.sort(hashes[:70])) == nd.bands(np.sort(hashes[10:]))).any()
+
+
 def test_rows_that_share_an_id_keep_their_links(spark):
     # Made-up texts: id 2 has two texts, and each of them is a near copy of another document.
     one = [f"a{n}" for n in range(60)]
