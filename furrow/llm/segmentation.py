@@ -20,7 +20,9 @@ import re
 from collections.abc import Iterator
 from functools import lru_cache
 
+import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -138,28 +140,45 @@ def pieces_of(model: bytes) -> Pieces:
     return Pieces(model)
 
 
-def encode_documents(docs: DataFrame, tokenizer_dir: str | None = None, n: int = N_BEST) -> DataFrame:
-    """Best segmentation of every text (``ids``) and the scores of its ``n`` best ones."""
+def _shared_model(df: DataFrame, tokenizer_dir: str | None) -> Broadcast:
     with open(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], MODEL_FILE), "rb") as file:
-        model = docs.sparkSession.sparkContext.broadcast(file.read())
+        return df.sparkSession.sparkContext.broadcast(file.read())
+
+
+def encode_documents(docs: DataFrame, tokenizer_dir: str | None = None, n: int = N_BEST) -> DataFrame:
+    """Best segmentation of every text (``ids``); ids and scores of its ``n`` best ones (``n_best_ids``, ``scores``)."""
+    model = _shared_model(docs, tokenizer_dir)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pieces = pieces_of(model.value)
         for batch in slices(batches, 200):
-            ids, scores = [], []
-            for text in batch.column(1).to_pylist():
-                units = pieces.split(text or "", n)
-                ids.append([i for s in units for i in s[0][1]])
-                total = sum(s[0][0] for s in units)
-                scores.append([total - loss for loss, _ in least_losses(units, n)])
-            columns = [batch.column(0), pa.array(map(len, ids), pa.int64()), pa.array(ids, pa.list_(pa.int32()))]
-            columns.append(pa.array(scores, pa.list_(pa.float64())))
-            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_pieces", "ids", "scores"])
-
-    schema = "doc_id long, n_pieces long, ids array<int>, scores array<double>"
+            found = [pieces.encode(text or "", n) for text in batch.column(1).to_pylist()]
+            every = [[np.array(ids, np.int32) for _, ids in best] for best in found]
+            columns = [
+                batch.column(0),
+                pa.array([len(best[0]) for best in every], pa.int64()),
+                pa.array([best[0] for best in every], pa.list_(pa.int32())),
+                pa.array([[score for score, _ in best] for best in found], pa.list_(pa.float64())),
+                pa.array(every, pa.list_(pa.list_(pa.int32()))),
+            ]
+            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_pieces", "ids", "scores", "n_best_ids"])
+
+    schema = "doc_id long, n_pieces long, ids array<int>, scores array<double>, n_best_ids array<array<int>>"
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(encode, schema)
 
 
+def decode_documents(encoded: DataFrame, tokenizer_dir: str | None = None, ids: str = "ids", text: str = "text") -> DataFrame:
+    """Add the column ``text``, spelled by the pieces in the column ``ids``."""
+    model = _shared_model(encoded, tokenizer_dir)
+
+    @F.arrow_udf("string")
+    def spell(lists: pa.Array) -> pa.Array:
+        pieces = pieces_of(model.value)
+        return pa.array([pieces.decode(row.values.to_pylist() if row.is_valid else []) for row in lists], pa.string())
+
+    return encoded.withColumn(text, spell(F.col(ids)))
+
+
 def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """The documents table as SentencePiece ids."""
-    return encode_documents(read_table(spark, folder, "documents"))
+    """The documents table as SentencePiece ids, and the texts decoded from them."""
+    return decode_documents(encode_documents(read_table(spark, folder, "documents")))

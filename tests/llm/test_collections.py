@@ -7,6 +7,7 @@ import zlib
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from furrow.llm import language_model, near_duplicates, nearest_vectors, packing, segmentation, sharding
@@ -166,3 +167,15 @@ def test_segmentations_are_the_best_and_decode():
     for text in ("", " a  b\n\nc ", "é😀\x00x", "plain words"):
         for _, ids in pieces.encode(text, 4):
             assert not text or pieces.decode(ids) == text
+
+
+def test_every_listed_segmentation_has_ids_and_decodes(spark):
+    texts = ["plain words here", " a  b\n\nc ", "é😀", None]
+    encoded = segmentation.encode_documents(documents(spark, texts))
+    for row in segmentation.decode_documents(encoded).collect():
+        text = texts[row["doc_id"]] or ""
+        assert row["text"] == text and row["n_best_ids"][0] == row["ids"]
+        assert len(row["n_best_ids"]) == len(row["scores"]) == len({tuple(ids) for ids in row["n_best_ids"]})
+        assert len(row["scores"]) == segmentation.N_BEST or row["doc_id"] >= 2
+    others = encoded.select("doc_id", F.explode("n_best_ids").alias("other"))
+    assert all(r["text"] == (texts[r["doc_id"]] or "") for r in segmentation.decode_documents(others, ids="other").collect())
