@@ -4,9 +4,8 @@ E-mail addresses, IP addresses, card and phone numbers are found by pattern.  In
 that keeps occurring together with one protected value discloses it even where the value itself is missing.  For
 every value that several independent documents share, the words of those documents are counted with and without it
 over the whole corpus.  A word is disclosed if knowing it makes the value nearly certain, that is if the pointwise
-mutual information comes within a set distance of its maximum.  Copies of one document count as one: the evidence is
-the effective number of different documents, judged by the least
-hash of their four-word runs, which near copies share.
+mutual information comes within a set distance of its maximum.  Copies of one document count as one, however many there are:
+documents are copies if least hashes of their four-word runs agree.  Only words inside a span already found are left out.
 
 Found spans are replaced by the name of their kind, disclosed terms by a general placeholder.  Everything runs as
 DataFrame expressions; a pattern is only tried on texts that hold a character it needs.
@@ -20,6 +19,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from furrow.llm.components import connected_components
 from furrow.llm.signals import WORD_GAP, joined_spans
 from furrow.llm.tables import read_table, spare_name, stored, text_or_empty
 
@@ -34,8 +34,11 @@ PATTERNS = {
 }
 NEEDED = {"email": "@", "ip": r"[0-9]\.[0-9]", "card": r"[0-9](?:[\x20-]?[0-9]){12}", "phone": r"\+[0-9]"}
 
-#: Least effective number of different documents in which a term and a value meet.
-MIN_DOCUMENTS = 3.0
+#: Least number of independent documents in which a term and a value meet.
+MIN_DOCUMENTS = 3
+#: Texts that share four fifths of their runs miss all bands less than once in a million, those that share a tenth meet
+#: once in fifty.
+BANDS, BAND_ROWS = 20, 3
 #: Least probability of the value given the term.
 DISCLOSURE = 0.8
 
@@ -96,41 +99,75 @@ def _word(raw: Column) -> Column:
     return F.lower(F.regexp_replace(raw, r"^[^\p{L}\p{N}]+|[^\p{L}\p{N}]+$", ""))
 
 
+def _with_runs(docs: DataFrame) -> DataFrame:
+    """Add ``runs``, hashes of all runs of four words; a shorter text is one run as a whole.
+
+    The steps are columns of their own, used more than once, so that Spark computes each of them once a row.
+    """
+    docs = docs.withColumn("runs", F.transform(F.split("text_", WORD_GAP), lambda w: F.xxhash64(w)))
+    for apart in (1, 2):  # runs of 2 and then 4 words
+        docs = docs.withColumn("runs", joined_spans("runs", apart))
+    return docs.withColumn("runs", F.when(F.size("runs") > 0, F.col("runs")).otherwise(F.array(F.xxhash64("text_"))))
+
+
+def _terms_outside(text: str, spans: str) -> Column:
+    """The distinct terms of a text but for words that lie inside a span."""
+    first = F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("parts"))
+
+    def step(acc: Column, s: Column) -> Column:
+        start, end = F.greatest(acc["at"], s["start"]), F.greatest(acc["at"], s["end"])
+        before = F.substring(F.col(text), acc["at"] + 1, start - acc["at"])
+        hidden = F.regexp_replace(F.substring(F.col(text), start + 1, end - start), r"[^\x20\x09-\x0D]", "_")
+        return F.struct(end.alias("at"), F.concat(acc["parts"], F.array(before, hidden)).alias("parts"))
+
+    def joined(acc: Column) -> Column:
+        return F.concat(F.array_join(acc["parts"], ""), F.substring(F.col(text), acc["at"] + 1, F.length(text)))
+
+    order = F.array_sort(F.transform(spans, lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"))))
+    covered = F.aggregate(order, first, step, joined)
+    terms = F.zip_with(F.split(text, WORD_GAP), F.split(covered, WORD_GAP), lambda w, c: F.when(_word(c) != "", _word(w)))
+    return F.array_distinct(F.filter(terms, lambda t: t.isNotNull()))
+
+
+def _sources(runs: DataFrame) -> DataFrame:
+    """(``doc``, ``source``): documents linked by equal bands of least hashes are copies of one source."""
+    hashes = F.transform(F.sequence(F.lit(1), F.lit(BANDS * BAND_ROWS)), lambda k: F.array_min(F.transform("runs", lambda r: F.xxhash64(r, k))))
+    bands = F.transform(F.sequence(F.lit(0), F.lit(BANDS - 1)), lambda b: F.xxhash64(b, F.slice("least", b * BAND_ROWS + 1, F.lit(BAND_ROWS))))
+    banded = stored(runs.select("doc", hashes.alias("least")).select("doc", F.explode(bands).alias("band")), "bands")
+    first = banded.groupBy("band").agg(F.min("doc").alias("a"), F.count(F.lit(1)).alias("n")).where("n > 1")
+    links = banded.join(first, "band").where("doc != a").select("a", F.col("doc").alias("b"))
+    return connected_components(links).toDF("doc", "source")
+
+
 def disclosing_terms(spotted: DataFrame) -> DataFrame:
     """The terms that disclose a protected value; ``spotted`` comes from ``with_pattern_spans``."""
     values = F.concat(*[F.col(f"{kind}_") for kind in KINDS])
-    words = F.split("text_", WORD_GAP)
-    holders = spotted.select("text_", values.alias("values_")).where(F.size("values_") > 0)
-    holders = holders.withColumn("hashes_", F.transform(words, lambda w: F.xxhash64(w)))
-    for apart in (1, 2):  # runs of 2 and then 4 words
-        holders = holders.withColumn("hashes_", joined_spans("hashes_", apart))
-    holders = holders.select(
-        F.coalesce(F.array_min("hashes_"), F.xxhash64("text_")).alias("origin"),
-        "text_",
-        F.explode(F.array_distinct(F.transform("values_", lambda s: s["value"]))).alias("value"),
-    )
-    holders = stored(holders, "holders")
-    shared = _independent(holders, ["value"]).select("value")
-    met = holders.join(shared, "value").select("value", "origin", F.explode(F.array_distinct(F.transform(F.split("text_", WORD_GAP), _word))).alias("term"))
-    plain = met.where((F.length("term") >= 3) & ~F.col("term").rlike("[0-9@]"))
-    together = stored(_independent(plain, ["value", "term"]), "terms-with-values")
-    if together.isEmpty():
-        return together.select("term")
-    # How many documents hold each candidate, over the whole corpus.
-    candidates = together.select("term").distinct()
-    everywhere = spotted.select(F.explode(F.array_distinct(F.transform(words, _word))).alias("term"))
-    everywhere = everywhere.groupBy("term").agg(F.count(F.lit(1)).alias("everywhere")).join(candidates, "term")
-    certain = together.join(everywhere, "term").where(F.col("rows_") >= DISCLOSURE * F.col("everywhere"))
+    holders = spotted.select("text_", values.alias("spans")).where(F.size("spans") > 0)
+    holders = stored(holders.withColumn("doc", F.monotonically_increasing_id()), "holders")
+    named = holders.select("doc", F.explode(F.array_distinct(F.transform("spans", lambda s: s["value"]))).alias("value"))
+    often = named.groupBy("value").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= MIN_DOCUMENTS).select("value")
+    named = stored(named.join(often, "value"), "shared-values")
+    if named.isEmpty():
+        return named.select(F.col("value").alias("term"))
+    holders = _with_runs(holders.join(named.select("doc").distinct(), "doc", "left_semi"))
+    sources = _sources(holders.select("doc", "runs"))
+    known = holders.select("doc", F.array_min("runs").alias("origin"), _terms_outside("text_", "spans").alias("terms"))
+    known = known.join(sources, "doc", "left").withColumn("source", F.coalesce("source", "doc"))
+    met = stored(named.join(known, "doc"), "values-in-documents")
+    shared = met.groupBy("value").agg(F.count_distinct("source").alias("n")).where(F.col("n") >= MIN_DOCUMENTS)
+    met = met.join(shared.select("value"), "value").select("value", "source", "origin", F.explode("terms").alias("term"))
+    together = met.groupBy("value", "term").agg(F.count_distinct("source").alias("sources"), F.count_distinct("origin").alias("origins"))
+    together = stored(together.where(F.col("sources") >= MIN_DOCUMENTS), "terms-with-values")
+    # How many origins hold each candidate, over the whole corpus.
+    candidates = stored(together.select("term").distinct(), "candidates")
+    words = F.array_distinct(F.transform(F.split("text_", WORD_GAP), _word))
+    everywhere = _with_runs(spotted.select("text_")).select(F.array_min("runs").alias("origin"), words.alias("terms"))
+    everywhere = everywhere.select("origin", F.explode("terms").alias("term")).join(candidates, "term")
+    everywhere = everywhere.distinct().groupBy("term").agg(F.count(F.lit(1)).alias("everywhere"))
+    certain = together.join(everywhere, "term").where(F.col("origins") >= DISCLOSURE * F.col("everywhere"))
     return stored(certain.select("term").distinct(), "disclosing-terms")
 
 
-def _independent(rows: DataFrame, keys: list[str]) -> DataFrame:
-    """Keys found in at least ``MIN_DOCUMENTS`` effectively different documents, with their ``rows_``."""
-    by_origin = rows.groupBy(*keys, "origin").agg(F.count(F.lit(1)).cast("double").alias("n"))
-    spread = by_origin.groupBy(*keys).agg(F.sum("n").alias("rows_"), F.sum(F.col("n") * F.col("n")).alias("squares"))
-    return spread.where(F.col("rows_") * F.col("rows_") >= MIN_DOCUMENTS * F.col("squares")).drop("squares")
-
-
 def with_spans(docs: DataFrame, keep: list[str], text: str = "text") -> DataFrame:
     """The columns of ``with_pattern_spans`` and ``term_``, the spans of disclosing terms."""
     spotted = with_pattern_spans(docs, keep, text)

@@ -157,3 +157,14 @@ def test_terms_that_give_a_value_away_are_replaced(spark):
     assert texts[6] == "<term> was here"
     assert "<email>" in texts[0] and texts[7] == "a note says it writes from home about 0"
     assert docs.where(F.lit(False)).transform(private_data.sanitised).count() == 0
+
+
+def test_copies_neither_hide_nor_make_a_disclosure(spark):
+    """Invented letters: one is copied often with small edits, others of the same address are independent."""
+    copy = [f"u{i} " + PROSE[:600] + " quendor x9 a@mail.test" for i in range(150)]
+    rng = np.random.default_rng(3)
+    alone = [" ".join(f"v{k}" for k in rng.integers(0, 10**6, 40)) + " x9 (a@mail.test)" for _ in range(12)]
+    docs = documents(spark, [*copy, *alone, "x9 and quendor", "a@mail.test"])
+    texts = {r["doc_id"]: r["text"] for r in private_data.sanitised(docs).collect()}
+    assert texts[162] == "<term> and quendor"
+    assert texts[161].endswith(" <term> (<email>)")
