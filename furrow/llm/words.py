@@ -30,9 +30,10 @@ def slices(batches: Iterator[pa.RecordBatch], rows: int = BATCH_DOCS) -> Iterato
             yield batch.slice(start, rows)
 
 
-def split_words(texts: pa.Array) -> Words:
-    """Lower-case A-Z and split at blanks, tabs and line breaks; a null text has no words."""
-    lists = pc.ascii_split_whitespace(pc.ascii_lower(pc.fill_null(texts, "")))
+def split_words(texts: pa.Array, fold_case: bool = True) -> Words:
+    """Lower-case A-Z, unless told not to, and split at blanks, tabs and line breaks; a null text has no words."""
+    filled = pc.fill_null(texts, "")
+    lists = pc.ascii_split_whitespace(pc.ascii_lower(filled) if fold_case else filled)
     starts = lists.offsets.to_numpy().astype(np.int64)
     starts = starts - starts[0]
     flat = lists.flatten().dictionary_encode()
