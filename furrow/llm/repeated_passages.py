@@ -115,18 +115,25 @@ def _parse(window: int):
     return parse
 
 
+def _ranges(column: pa.Array) -> tuple[np.ndarray, pa.StructArray]:
+    """The elements of a column of lists, and for each of them its row."""
+    return np.repeat(np.arange(len(column)), pc.fill_null(pc.list_value_length(column), 0)), column.flatten()
+
+
 def _windows(window: int):
-    """Map phrases with their texts to (``anchor``, ``window``) and the place of each single window."""
+    """Map texts and some of their phrases to (``anchor``, ``window``) and the place of each single window."""
 
     def expand(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
             words = split_words(batch.column("text"), fold_case=False)
-            first, last = (batch.column(c).to_numpy(zero_copy_only=False).astype(np.int64) for c in ("first", "last"))
+            owner, found = _ranges(batch.column("phrases"))
+            first, last = (found.field(c).to_numpy(zero_copy_only=False).astype(np.int64) for c in ("first", "last"))
             many = last - first + 1
-            row = np.repeat(np.arange(len(first)), many)
-            place = np.arange(many.sum()) - np.repeat(np.cumsum(many) - many, many) + first[row]
-            begin = words.starts[row] + place
-            columns = [batch.column(c).take(pa.array(row)) for c in ("doc", "digest", "anchor", "places")]
+            phrase = np.repeat(np.arange(len(first)), many)
+            place = np.arange(many.sum()) - np.repeat(np.cumsum(many) - many, many) + first[phrase]
+            begin = words.starts[owner[phrase]] + place
+            columns = [batch.column(c).take(pa.array(owner[phrase])) for c in ("doc", "digest")]
+            columns += [found.field(c).take(pa.array(phrase)) for c in ("anchor", "places")]
             columns += [pa.array(Runs(words).hashes(begin, begin + window)), pa.array(place.astype(np.int32))]
             yield pa.RecordBatch.from_arrays(columns, ["doc", "digest", "anchor", "places", "window", "first"])
 
@@ -140,12 +147,10 @@ def _cut(window: int):
         for batch in slices(batches):
             words = split_words(batch.column("text"), fold_case=False)
             count, sizes = len(words.codes), np.diff(words.starts)
-            ranges = batch.column("single")
-            owner = np.repeat(np.arange(batch.num_rows), pc.fill_null(pc.list_value_length(ranges), 0))
-            single = ranges.flatten()
-            first, last = (single.field(k).to_numpy(zero_copy_only=False).astype(np.int64) for k in (0, 1))
+            owner, single = _ranges(batch.column("single"))
+            first, last, sign = (single.field(k).to_numpy(zero_copy_only=False).astype(np.int64) for k in range(3))
             begin = words.starts[owner]
-            steps = np.bincount(begin + first, minlength=count + 1) - np.bincount(begin + last + 1, minlength=count + 1)
+            steps = np.bincount(begin + first, sign, count + 1) - np.bincount(begin + last + 1, sign, count + 1)
             ends = np.repeat(words.starts[1:], sizes)
             repeated = (np.arange(count) + window <= ends) & (np.cumsum(steps)[:count] == 0)
             open_windows = np.cumsum(repeated)
@@ -169,38 +174,43 @@ def _of_repeated(rows: DataFrame, key: str) -> DataFrame:
     return rows.join(frequent, key, "left_semi").union(rows.join(frequent, key, "left_anti").join(rare, key, "left_semi"))
 
 
-def _single_windows(texts: DataFrame, window: int) -> DataFrame:
-    """(``doc``, ``digest``, ``first``, ``last``): the runs of windows whose words occur nowhere else."""
+def _single_windows(rows: DataFrame, window: int) -> DataFrame:
+    """Runs of windows by ``doc``, ``digest``, ``first``, ``last`` and ``sign``.
+
+    A window whose words occur nowhere else lies in one run more with the sign 1 than with -1, any other in as many.
+    """
     columns = "doc long, digest long, anchor long, phrase long, first int, last int"
-    found = texts.mapInArrow(_parse(window), columns)
+    found = rows.select("doc", "digest", "text").mapInArrow(_parse(window), columns)
     place = ["doc", "digest", "first", "last"]
     # Columns taken by ``first`` in one aggregation come from one row, so they name one place of the phrase.
     blocks = found.groupBy("anchor", "phrase").agg(F.count(F.lit(1)).alias("places"), *[F.first(c).alias(c) for c in place])
     blocks = stored(blocks, "reference-blocks")
     shared = stored(_of_repeated(blocks, "anchor").drop("phrase"), "boundary-blocks")
-    several = shared.join(texts, ["doc", "digest"]).select(*place, "anchor", "places", "text")
+    phrase = F.struct("anchor", "places", "first", "last")
+    boundaries = shared.groupBy("doc", "digest").agg(F.collect_list(phrase).alias("phrases"))
+    # All columns of ``rows`` go along, so that Spark shuffles the texts once for this join and the one that cuts them.
+    several = rows.join(boundaries, ["doc", "digest"])
     columns = "doc long, digest long, anchor long, places long, window long, first int"
     compared = several.mapInArrow(_windows(window), columns).groupBy("anchor", "window")
     compared = compared.agg(F.sum("places").alias("places"), *[F.first(c).alias(c) for c in ("doc", "digest", "first")])
-    single = compared.where("places = 1").select("doc", "digest", "first", F.col("first").alias("last"))
-    known = shared.where("places = 1").select(*place)
-    return blocks.where("places = 1").select(*place).join(known, place, "left_anti").union(single)
+    alone = compared.where("places = 1").select("doc", "digest", "first", F.col("first").alias("last"), F.lit(1))
+    # A phrase at a boundary is taken back, as its windows were compared one by one.
+    whole = blocks.where("places = 1").select(*place, F.lit(1).alias("sign"))
+    return whole.union(shared.where("places = 1").select(*place, F.lit(-1))).union(alone)
 
 
-def without_repeated_passages(docs: DataFrame, keep: Sequence[str] = ("doc_id",), text: str = "text",
-                              window: int = WINDOW) -> DataFrame:
-    """The columns ``keep`` of each row with its word count, removed words and the text that is left.
+def without_repeated_passages(docs: DataFrame, keep: Sequence[str] = ("doc_id",), window: int = WINDOW) -> DataFrame:
+    """The columns ``keep`` of each row with the word count, removed words and what is left of its ``text``.
 
     A word is removed if it lies in a run of ``window`` words that also starts at another place in any text.  The words
     kept are joined by one space.
     """
-    digest = F.xxhash64(*[F.col(c) for c in keep], F.col(text))
-    key: Column = F.xxhash64(F.lit(7), F.col(text), *[F.col(c) for c in keep])
-    rows = docs.select(key.alias("doc"), digest.alias("digest"), F.col(text).alias("text"),
-                       F.struct(*[F.col(c) for c in keep]).alias("row"))
+    digest = F.xxhash64(*keep, "text")
+    key: Column = F.xxhash64(F.lit(7), "text", *keep)
+    rows = docs.select(key.alias("doc"), digest.alias("digest"), "text", F.struct(*keep).alias("row"))
     # Rows alike in all of this are given the same single windows: none, as each repeats the other.
-    single = _single_windows(rows.select("doc", "digest", "text"), window).groupBy("doc", "digest")
-    single = single.agg(F.collect_list(F.struct("first", "last")).alias("single"))
+    single = _single_windows(rows, window).groupBy("doc", "digest")
+    single = single.agg(F.collect_list(F.struct("first", "last", "sign")).alias("single"))
     joined = rows.join(single, ["doc", "digest"], "left").select("row", "text", "single")
     kept = joined.schema["row"].dataType.simpleString()
     done = joined.mapInArrow(_cut(window), f"row {kept}, n_words long, n_removed long, kept_text string")
@@ -209,9 +219,10 @@ def without_repeated_passages(docs: DataFrame, keep: Sequence[str] = ("doc_id",)
 
 def drop_repeated_passages(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     """The documents with all their columns, their texts without the passages that occur more than once."""
-    whole = spare_name(docs, "whole_")
-    cut = without_repeated_passages(docs.withColumn(whole, F.struct(*docs.columns)), [whole], window=window)
-    return cut.select(*[F.col("kept_text").alias(c) if c == "text" else F.col(whole)[c].alias(c) for c in docs.columns])
+    others = spare_name(docs, "others_")
+    rows = docs.select("text", F.struct(F.lit(0).alias(others), *[c for c in docs.columns if c != "text"]).alias(others))
+    cut = without_repeated_passages(rows, [others], window=window)
+    return cut.select(*[F.col("kept_text" if c == "text" else f"{others}.`{c}`").alias(c) for c in docs.columns])
 
 
 def document_repeats(spark: SparkSession, folder: str) -> DataFrame:
