@@ -10,10 +10,14 @@ with a size-checked broadcast.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StructField, StructType
 
 from furrow import presets
 from furrow.functions.hashing import bucket_sql
@@ -167,6 +171,52 @@ def apply_target_encodings(
     return out
 
 
+def look_up_encodings(rows: DataFrame, tables: DataFrame, key_sets: Sequence[KeySet],
+                      labels: Sequence[str] = presets.LABELS) -> DataFrame:
+    """What ``apply_target_encodings`` returns, for fitted ``tables`` small enough to be shipped to every task.
+
+    Each batch of rows looks up all key sets at once, where a chain of joins is planned anew for every key set.
+    """
+    fitted = {}
+    table = tables.toArrow()
+    for cols in key_sets:
+        part = table.filter(pc.equal(table["key_set"], key_set_name(cols)))
+        for n in range(len(cols)):
+            part = part.filter(pc.is_valid(part[f"level_{n + 1}"]))
+        levels = [pc.unique(part[f"level_{n + 1}"]) for n in range(len(cols))]
+        codes = _level_codes([part[f"level_{n + 1}"] for n in range(len(cols))], levels)
+        order = np.argsort(codes)
+        fitted[cols] = levels, codes[order], [part[f"te_{lab}"].to_numpy()[order] for lab in labels]
+    shared = rows.sparkSession.sparkContext.broadcast(fitted)
+
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            arrays, names = list(batch.columns), list(batch.schema.names)
+            for cols, (levels, known, values) in shared.value.items():
+                codes = _level_codes([batch.column(c).cast(pa.string()) for c in cols], levels)
+                places = np.minimum(np.searchsorted(known, codes), max(len(known) - 1, 0))
+                unseen = known[places] != codes if len(known) else np.ones(len(codes), dtype=bool)
+                for lab, v in zip(labels, values):
+                    found = v[places] if len(v) else np.zeros(len(codes))
+                    arrays.append(pa.array(found, mask=unseen))
+                    names.append(f"{key_set_name(cols)}_te_{lab}")
+            yield pa.RecordBatch.from_arrays(arrays, names)
+
+    added = [StructField(f"{key_set_name(c)}_te_{lab}", DoubleType()) for c in key_sets for lab in labels]
+    return rows.mapInArrow(encode, StructType([*rows.schema.fields, *added]))
+
+
+def _level_codes(columns: Sequence[pa.Array], levels: Sequence[pa.Array]) -> np.ndarray:
+    """One number per row for its combination of levels, -1 where a level is NULL or not in ``levels``."""
+    codes = np.zeros(len(columns[0]), dtype=np.int64)
+    missing = np.zeros(len(codes), dtype=bool)
+    for column, known in zip(columns, levels):
+        place = np.asarray(pc.fill_null(pc.index_in(column, value_set=known), -1))
+        missing |= place < 0
+        codes = codes * max(len(known), 1) + place
+    return np.where(missing, -1, codes)
+
+
 def group_context_stats(
     fit_rows: DataFrame,
     key_sets: Sequence[KeySet] = presets.CONTEXT_KEYS,

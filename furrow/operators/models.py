@@ -1,45 +1,26 @@
 """Class-weighted boosted-tree models on the field preset features.
 
-Features are built as one projection plus broadcast joins of the fitted
-encodings, assembled into a vector only at the MLlib boundary.  MLlib's
-gradient-boosted trees are binary, so a K-class model is K one-vs-rest
-boosters whose positive-class probabilities are normalised to sum to 1.
-Training rows are persisted once and every booster reads them from the
-cache; only trees and a few counts reach the driver.
+Encodings and class weights are fitted on all training rows.  Features are one projection plus joins of the fitted
+encodings; they are computed for the seeded sample of rows that a booster learns from and for the rows to score.
+Text columns reach the trees as target encodings: ordered ones for the rows to learn from, so that no row sees its own
+label, and those of the whole training part for the rows to score.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
-from concurrent.futures import ThreadPoolExecutor
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
-from pyspark import StorageLevel, inheritable_thread_target
-from pyspark.ml.classification import GBTClassifier
-from pyspark.ml.feature import StringIndexer, VectorAssembler
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from furrow import presets
 from furrow.functions.hashing import bucket_sql
-from furrow.functions.probability import normalize
+from furrow.functions.probability import argmax_label, normalize
 from furrow.operators import encoders, features
-
-MISSING = -1.0e6
-
-
-@dataclass
-class BoostSettings:
-    """Booster settings.  Rounds are an upper bound; with an evaluation set, training may stop earlier."""
-
-    depth: int = 8
-    learning_rate: float = 0.03
-    rounds: int = 10
-    max_bins: int = 32
-    seed: int = presets.SPLIT_SEED
-    validation_tol: float = 0.001
-    parallelism: int = 3
+from furrow.operators.boosting import BoostSettings, Trees, bounded, fit_trees, score_rows
+from furrow.operators.ordered_encoding import add_ordered_encodings
+from furrow.session import stored
 
 
 def class_counts(rows: DataFrame, target: str, labels: Sequence[str]) -> dict[str, int]:
@@ -95,12 +76,21 @@ class FeaturePreset:
     flags: bool = True
     logits: bool = True
     interactions: bool = True
-    digits: bool = False
+    digits: bool = True
+    ratios: bool = False
     single_encodings: Sequence[str] = presets.CATEGORICALS
-    pair_encodings: Sequence[tuple[str, str]] = presets.ENCODING_PAIRS[:4]
+    pair_encodings: Sequence[tuple[str, str]] = presets.ENCODING_PAIRS
     labels: Sequence[str] = presets.LABELS
 
 
+# The baseline's feature sets: stored columns only, and with the stage code and three ratios.
+BASELINE_PRESETS = {
+    "raw": FeaturePreset(flags=False, logits=False, interactions=False, digits=False, pair_encodings=()),
+    "domain_v1": FeaturePreset(flags=False, logits=False, interactions=False, digits=False, ratios=True,
+                               pair_encodings=()),
+}
+
+
 def engineered(df: DataFrame, preset: FeaturePreset, id_col: str = presets.ID,
                target: str | None = presets.TARGET, keep: Sequence[str] = ()) -> DataFrame:
     cols = [F.col(id_col)] + ([F.col(target)] if target and target in df.columns else [])
@@ -114,6 +104,8 @@ def engineered(df: DataFrame, preset: FeaturePreset, id_col: str = presets.ID,
         cols += features.interaction_columns()
     if preset.digits:
         cols += [c.cast("double") for c in features.digit_columns()]
+    if preset.ratios:
+        cols += features.domain_v1_columns()
     return df.select(*cols)
 
 
@@ -123,205 +115,159 @@ class FittedFeatures:
 
     preset: FeaturePreset
     tables: DataFrame | None
+    small: bool = True
     names: list[str] = field(default_factory=list)
 
-    def key_sets(self):
-        return [(c,) for c in self.preset.single_encodings] + [tuple(p) for p in self.preset.pair_encodings]
+    def pairs(self):
+        return [tuple(p) for p in self.preset.pair_encodings]
+
+    def singles(self):
+        return [(c,) for c in self.preset.single_encodings]
 
     def transform(self, df: DataFrame, id_col: str = presets.ID, target: str | None = presets.TARGET,
-                  keep: Sequence[str] = ()) -> DataFrame:
-        out = engineered(df, self.preset, id_col, target, keep)
-        if self.tables is not None:
-            out = encoders.apply_target_encodings(out, self.tables, self.key_sets(), self.preset.labels)
-        return out
+                  keep: Sequence[str] = (), encoded: bool = False) -> DataFrame:
+        """All features of ``df``; with ``encoded``, its single-column encodings are there already and kept.
 
+        The encodings are joined first, while the rows are still narrow.
+        """
+        key_sets = self.pairs() if encoded else self.singles() + self.pairs()
+        out = spread(df)
+        if key_sets:
+            apply = encoders.look_up_encodings if self.small else encoders.apply_target_encodings
+            out = apply(out, self.tables, key_sets, self.preset.labels)
+        return engineered(out, self.preset, id_col, target,
+                          [*keep, *self.encoding_names(self.singles() + self.pairs())])
 
-def fit_features(train: DataFrame, preset: FeaturePreset, target: str = presets.TARGET) -> FittedFeatures:
-    key_sets = encoders.single_key_sets(preset.single_encodings) + encoders.pair_key_sets(preset.pair_encodings)
-    tables = None
-    if key_sets:
-        tables = encoders.fit_target_encodings(train, key_sets, target, preset.labels).persist(
-            StorageLevel.MEMORY_AND_DISK)
-    fitted = FittedFeatures(preset, tables)
-    engineered_cols = engineered(train.limit(0), preset, target=target).columns
-    enc_cols = [f"{encoders.key_set_name(c)}_te_{lab}" for c in fitted.key_sets() for lab in preset.labels]
-    skip = {presets.ID, target, *presets.CATEGORICALS}
-    fitted.names = [c for c in engineered_cols if c not in skip] + enc_cols
-    return fitted
+    def encoding_names(self, key_sets) -> list[str]:
+        return [f"{encoders.key_set_name(c)}_te_{lab}" for c in key_sets for lab in self.preset.labels]
 
 
 def spread(df: DataFrame) -> DataFrame:
-    """Make sure training rows use every core: small inputs often arrive in one partition."""
+    """``df`` on every core: small tables often arrive in one partition, and wide features are slow to compute."""
     n = df.sparkSession.sparkContext.defaultParallelism
     return df.repartition(n) if df.rdd.getNumPartitions() < n else df
 
 
-def assemble(df: DataFrame, names: Sequence[str], out: str = "features", indexed: Sequence[str] = ()) -> DataFrame:
-    """Features as one vector; ``indexed`` columns pass unchanged, which keeps their mark as categories."""
-    numeric = [n for n in names if n not in indexed]
-    filled = df.select(*[c for c in df.columns if c not in numeric],
-                       *[F.coalesce(F.col(n).cast("double"), F.lit(MISSING)).alias(n) for n in numeric])
-    return VectorAssembler(inputCols=list(names), outputCol=out, handleInvalid="keep").transform(filled)
+def fit_features(train: DataFrame, preset: FeaturePreset, target: str = presets.TARGET) -> FittedFeatures:
+    """Fit the encodings; their table is stored, as every later use reads it again."""
+    key_sets = encoders.single_key_sets(preset.single_encodings) + encoders.pair_key_sets(preset.pair_encodings)
+    fitted = FittedFeatures(preset, None)
+    if key_sets:
+        fitted.tables = stored(encoders.fit_target_encodings(train, key_sets, target, preset.labels), "encodings")
+        fitted.small = fitted.tables.count() <= encoders.BROADCAST_MAX_ROWS
+    skip = {presets.ID, target, *presets.CATEGORICALS}
+    fitted.names = [c for c in engineered(train.limit(0), preset, target=target).columns if c not in skip]
+    fitted.names += fitted.encoding_names(fitted.singles() + fitted.pairs())
+    return fitted
 
 
 # --- boosters ---------------------------------------------------------------
 
 
-def _booster(settings: BoostSettings, label: str, weight: str | None, validation: str | None) -> GBTClassifier:
-    kw = dict(
-        featuresCol="features", labelCol=label, maxDepth=settings.depth, stepSize=settings.learning_rate,
-        maxIter=settings.rounds, maxBins=settings.max_bins, seed=settings.seed, cacheNodeIds=False,
-        checkpointInterval=10, lossType="logistic",
-    )
-    if weight:
-        kw["weightCol"] = weight
-    if validation:
-        kw["validationIndicatorCol"] = validation
-        kw["validationTol"] = settings.validation_tol
-    return GBTClassifier(**kw)
-
-
 @dataclass
 class ClassModel:
-    """One-vs-rest boosters over a fitted feature set; scores positive-class probabilities per class."""
+    """A booster over a fitted feature set; scores the probability of each class."""
 
     fitted: FittedFeatures
     classes: Sequence[str]
-    boosters: list
+    trees: Trees
 
-    def positive_probabilities(self, df: DataFrame, id_col: str = presets.ID) -> DataFrame:
-        feats = assemble(self.fitted.transform(df, id_col, target=None), self.fitted.names)
-        out = feats
-        for cls, model in zip(self.classes, self.boosters):
-            out = model.setProbabilityCol(f"_prob_{cls}").setRawPredictionCol(f"_raw_{cls}").setPredictionCol(
-                f"_pred_{cls}").transform(out)
-            out = out.withColumn(f"pos_{cls}", vector_to_array(F.col(f"_prob_{cls}"))[1]).drop(
-                f"_prob_{cls}", f"_raw_{cls}", f"_pred_{cls}")
-        return out.select(id_col, *[f"pos_{c}" for c in self.classes])
+    def probabilities(self, df: DataFrame, id_col: str = presets.ID) -> DataFrame:
+        """id and ``pos_<class>`` for every row of ``df``."""
+        rows = self.fitted.transform(df, id_col, target=None)
+        return score_rows(rows, id_col, self.fitted.names, self.trees, [f"pos_{c}" for c in self.classes])
 
 
-def fit_one_vs_rest(
+def fit_classes(
     train: DataFrame,
-    positives: Sequence[Sequence[str]],
-    names: Sequence[str],
+    groups: Sequence[Sequence[str]],
     weights: dict[str, float],
     settings: BoostSettings,
-    preset: FeaturePreset,
+    preset: FeaturePreset | None = None,
     eval_rows: DataFrame | None = None,
     target: str = presets.TARGET,
 ) -> ClassModel:
-    """One booster per entry of ``positives`` (labels counted positive), on weighted, encoded rows."""
-    fitted = fit_features(train, preset, target)
-    wmap = F.create_map(*[x for lab, w in weights.items() for x in (F.lit(lab), F.lit(float(w)))])
-    parts = [train.withColumn("_val", F.lit(False))]
+    """One booster whose classes are the ``groups`` of labels, on weighted rows with encodings fitted on ``train``."""
+    fitted = fit_features(train, preset or FeaturePreset(), target)
+    labels = fitted.preset.labels
+    counts = class_counts(train, target, labels)
+    total = sum(counts.values())
+    number = F.create_map(*[x for n, g in enumerate(groups) for lab in g for x in (F.lit(lab), F.lit(n))])
+    weight = F.create_map(*[x for lab, w in weights.items() for x in (F.lit(lab), F.lit(float(w)))])
+
+    def prepared(rows: DataFrame, encoded: bool) -> DataFrame:
+        out = fitted.transform(rows, target=target, encoded=encoded)
+        return out.withColumns({"class_": number[F.col(target)], "weight_": weight[F.col(target)]})
+
+    ordered = train
+    if fitted.preset.single_encodings:
+        ordered = add_ordered_encodings(train, fitted.preset.single_encodings, target=target, labels=labels,
+                                        priors={lab: n / total for lab, n in counts.items()})
+    sample = prepared(bounded(ordered, settings.max_rows, settings.seed, total), bool(fitted.preset.single_encodings))
     if eval_rows is not None:
-        parts.append(eval_rows.withColumn("_val", F.lit(True)))
-    rows = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
-    data = assemble(fitted.transform(rows.select(*train.columns, "_val"), target=target, keep=["_val"])
-                    .withColumn("_w", wmap[F.col(target)]), fitted.names)
-    data = spread(data.select("features", target, "_w", "_val")).persist(StorageLevel.MEMORY_AND_DISK)
-    data.count()
-
-    def fit(pos):
-        labelled = data.withColumn("_y", F.col(target).isin(*pos).cast("double"))
-        return _booster(settings, "_y", "_w", "_val" if eval_rows is not None else None).fit(labelled)
-
-    # Each tree level is one small job, so the boosters are fitted concurrently from the cached rows.
-    with ThreadPoolExecutor(max_workers=max(1, min(len(positives), settings.parallelism))) as pool:
-        boosters = list(pool.map(inheritable_thread_target(fit), positives))
-    data.unpersist()
-    return ClassModel(fitted, list(names), boosters)
+        eval_rows = prepared(bounded(eval_rows, settings.max_rows // 4, settings.seed, eval_rows.count()), False)
+    trees = fit_trees(sample, fitted.names, len(groups), settings, eval_rows)
+    return ClassModel(fitted, ["_".join(g) for g in groups], trees)
 
 
 def fit_multiclass(train: DataFrame, settings: BoostSettings, preset: FeaturePreset | None = None,
                    eval_rows: DataFrame | None = None, high_multiplier: float = 10.0,
                    target: str = presets.TARGET, labels: Sequence[str] = presets.LABELS) -> ClassModel:
-    preset = preset or FeaturePreset()
     weights = balanced_weights(class_counts(train, target, labels), {labels[-1]: high_multiplier})
-    return fit_one_vs_rest(train, [[lab] for lab in labels], list(labels), weights, settings, preset,
-                           eval_rows, target)
+    return fit_classes(train, [[lab] for lab in labels], weights, settings, preset, eval_rows, target)
 
 
 def multiclass_probabilities(model: ClassModel, rows: DataFrame, id_col: str = presets.ID,
                              labels: Sequence[str] = presets.LABELS) -> DataFrame:
-    """id, p_low, p_medium, p_high: normalised one-vs-rest probabilities, averaged over an id's rows."""
-    pos = model.positive_probabilities(rows, id_col)
-    per_id = pos.groupBy(id_col).agg(*[F.avg(f"pos_{lab}").alias(f"pos_{lab}") for lab in labels])
+    """id, p_low, p_medium, p_high, averaged over an id's rows."""
+    per_id = model.probabilities(rows, id_col).groupBy(id_col).agg(
+        *[F.avg(f"pos_{lab}").alias(f"pos_{lab}") for lab in labels])
     p = normalize([f"pos_{lab}" for lab in labels])
     return per_id.select(id_col, *[c.alias(n) for c, n in zip(p, ("p_low", "p_medium", "p_high"))])
 
 
+def _at_most(settings: BoostSettings, rounds: int = 600) -> BoostSettings:
+    return replace(settings, rounds=min(settings.rounds, rounds))
+
+
 def fit_pair_specialist(train: DataFrame, pair: Sequence[str], settings: BoostSettings,
                         preset: FeaturePreset | None = None, eval_rows: DataFrame | None = None,
                         target: str = presets.TARGET) -> ClassModel:
     """Binary booster on the rows of two adjacent classes (the later one positive), encodings refit on them."""
-    preset = preset or FeaturePreset()
     rows = train.where(F.col(target).isin(*pair))
     ev = eval_rows.where(F.col(target).isin(*pair)) if eval_rows is not None else None
     weights = balanced_weights(class_counts(rows, target, pair))
-    return fit_one_vs_rest(rows, [[pair[1]]], [pair[1]], weights, settings, preset, ev, target)
+    return fit_classes(rows, [[lab] for lab in pair], weights, _at_most(settings), preset, ev, target)
 
 
 def specialist_probability(model: ClassModel, rows: DataFrame, out: str, id_col: str = presets.ID) -> DataFrame:
-    pos = model.positive_probabilities(rows, id_col)
-    return pos.groupBy(id_col).agg(F.avg(f"pos_{model.classes[0]}").alias(out))
-
-
-def fit_ordinal(train: DataFrame, settings: BoostSettings, preset: FeaturePreset | None = None,
-                eval_rows: DataFrame | None = None, target: str = presets.TARGET,
-                labels: Sequence[str] = presets.LABELS) -> tuple[ClassModel, ClassModel]:
-    """Two cumulative boosters on all rows: P(not Low) and P(High), each with balanced binary weights."""
-    preset = preset or FeaturePreset()
-    out = []
-    for pos in (labels[1:], labels[2:]):
-        counts = class_counts(train, target, labels)
-        n_pos = sum(counts[lab] for lab in pos)
-        n_neg = sum(counts.values()) - n_pos
-        bw = balanced_weights({"pos": n_pos, "neg": n_neg})
-        weights = {lab: bw["pos"] if lab in pos else bw["neg"] for lab in labels}
-        out.append(fit_one_vs_rest(train, [list(pos)], ["_".join(pos)], weights, settings, preset, eval_rows, target))
-    return out[0], out[1]
+    """id and the probability of the model's last class, averaged over an id's rows."""
+    return model.probabilities(rows, id_col).groupBy(id_col).agg(F.avg(f"pos_{model.classes[-1]}").alias(out))
+
+
+def fit_cumulative(train: DataFrame, positive: Sequence[str], settings: BoostSettings,
+                   preset: FeaturePreset | None = None, eval_rows: DataFrame | None = None,
+                   target: str = presets.TARGET, labels: Sequence[str] = presets.LABELS) -> ClassModel:
+    """Binary booster on all rows, the labels ``positive`` against the others, with balanced binary weights."""
+    counts = class_counts(train, target, labels)
+    negative = [lab for lab in labels if lab not in positive]
+    sides = balanced_weights({"pos": sum(counts[lab] for lab in positive), "neg": sum(counts[lab] for lab in negative)})
+    weights = {lab: sides["pos" if lab in positive else "neg"] for lab in labels}
+    return fit_classes(train, [negative, list(positive)], weights, _at_most(settings), preset, eval_rows, target)
 
 
 def boosted_baseline(train: DataFrame, rows: DataFrame, feature_set: str, settings: BoostSettings,
-                     id_col: str = presets.ID, target: str = presets.TARGET,
+                     eval_rows: DataFrame | None = None, id_col: str = presets.ID, target: str = presets.TARGET,
                      labels: Sequence[str] = presets.LABELS) -> DataFrame:
-    """Class-balanced boosters on raw (text columns indexed as categories) or ``domain_v1`` features.
+    """Class-balanced booster on the ``raw`` or the lightly engineered ``domain_v1`` features.
 
     Returns feature_set, id and the argmax label, one row per id of ``rows``.
     """
-    extra = features.domain_v1_columns() if feature_set == "domain_v1" else []
-    extra_names = list(features.DOMAIN_V1_NAMES) if feature_set == "domain_v1" else []
-
-    def prepare(df: DataFrame) -> DataFrame:
-        keep = [id_col] + ([target] if target in df.columns else [])
-        return df.select(*keep, *[F.col(c) for c in presets.CATEGORICALS],
-                         *[F.col(c).cast("double").alias(c) for c in presets.MEASURES], *extra)
-
-    tr, sc = prepare(train), prepare(rows)
-    index_cols = [f"{c}__idx" for c in presets.CATEGORICALS]
-    indexer = StringIndexer(inputCols=list(presets.CATEGORICALS), outputCols=index_cols,
-                            handleInvalid="keep", stringOrderType="alphabetAsc").fit(tr)
-    names = index_cols + list(presets.MEASURES) + extra_names
-    weights = balanced_weights(class_counts(tr, target, labels))
-    wmap = F.create_map(*[x for lab, w in weights.items() for x in (F.lit(lab), F.lit(float(w)))])
-    data = assemble(indexer.transform(tr), names, indexed=index_cols).withColumn("_w", wmap[F.col(target)])
-    data = spread(data.select("features", target, "_w")).persist(StorageLevel.MEMORY_AND_DISK)
-    max_levels = max(len(lv) for lv in indexer.labelsArray) + 1
-    bins = max(settings.max_bins, max_levels + 1)
-    tuned = BoostSettings(settings.depth, settings.learning_rate, settings.rounds, bins, settings.seed)
-    boosters = [_booster(tuned, "_y", "_w", None).fit(data.withColumn("_y", (F.col(target) == lab).cast("double")))
-                for lab in labels]
-    data.unpersist()
-    scored = assemble(indexer.transform(sc), names, indexed=index_cols)
-    for lab, m in zip(labels, boosters):
-        scored = m.setProbabilityCol(f"_p_{lab}").setRawPredictionCol(f"_r_{lab}").setPredictionCol(
-            f"_y_{lab}").transform(scored).withColumn(f"pos_{lab}", vector_to_array(F.col(f"_p_{lab}"))[1])
-    per_id = scored.groupBy(id_col).agg(*[F.avg(f"pos_{lab}").alias(f"pos_{lab}") for lab in labels])
-    from furrow.functions.probability import argmax_label
-
-    return per_id.select(F.lit(feature_set).alias("feature_set"), id_col,
-                         argmax_label([f"pos_{lab}" for lab in labels], labels).alias(target))
+    model = fit_classes(train, [[lab] for lab in labels], balanced_weights(class_counts(train, target, labels)),
+                        _at_most(settings), BASELINE_PRESETS[feature_set], eval_rows, target)
+    p = multiclass_probabilities(model, rows, id_col, labels)
+    return p.select(F.lit(feature_set).alias("feature_set"), id_col,
+                    argmax_label(["p_low", "p_medium", "p_high"], labels).alias(target))
 
 
 CONSTANT_BASELINE_SQL = f"""

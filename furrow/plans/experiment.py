@@ -11,18 +11,22 @@ from __future__ import annotations
 import json
 import time
 import uuid
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Sequence
+from concurrent.futures import ThreadPoolExecutor
+from dataclasses import dataclass, replace
+from functools import partial
 
-from pyspark import StorageLevel
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from furrow import presets
 from furrow.functions.probability import argmax_label, normalize, weighted_blend
 from furrow.operators import decisions, metrics, models
+from furrow.operators.boosting import BoostSettings
 from furrow.operators.parts import holdout_ids, id_truth, labelled_train_rows, labelled_unique_rows, valid_label
 from furrow.operators.splits import benchmark_split_table, stratified_parts
+from furrow.session import stored
 
 P = ("p_low", "p_medium", "p_high")
 LM = ("lm_low", "lm_medium", "lm_high")
@@ -36,6 +40,7 @@ class Calibration:
     w_medium_high: float
     high_shift: float
     inner_balanced_accuracy: float
+    rounds: tuple[int, int, int]  # kept by the three-class model and the two specialists
 
 
 @dataclass
@@ -45,13 +50,23 @@ class BlendModel:
     medium_high: models.ClassModel
 
 
-def fit_blend_models(train: DataFrame, settings: models.BoostSettings, eval_rows: DataFrame | None = None,
-                     labels: Sequence[str] = presets.LABELS) -> BlendModel:
-    return BlendModel(
-        models.fit_multiclass(train, settings, eval_rows=eval_rows, labels=labels),
-        models.fit_pair_specialist(train, labels[0:2], settings, eval_rows=eval_rows),
-        models.fit_pair_specialist(train, labels[1:3], settings, eval_rows=eval_rows),
+def fit_blend_models(train: DataFrame, settings: BoostSettings, eval_rows: DataFrame | None = None,
+                     calibrated: Calibration | None = None, labels: Sequence[str] = presets.LABELS) -> BlendModel:
+    """The three models, fitted side by side: stopped by ``eval_rows``, or after the rounds that were ``calibrated``."""
+    rounds = calibrated.rounds if calibrated else (settings.rounds,) * 3
+    fits = (
+        lambda s: models.fit_multiclass(train, s, eval_rows=eval_rows, labels=labels),
+        lambda s: models.fit_pair_specialist(train, labels[0:2], s, eval_rows=eval_rows),
+        lambda s: models.fit_pair_specialist(train, labels[1:3], s, eval_rows=eval_rows),
     )
+    return BlendModel(*at_once([partial(fit, replace(settings, rounds=n)) for fit, n in zip(fits, rounds)]))
+
+
+def at_once(jobs: Sequence[Callable]) -> list:
+    """Results of jobs that Spark runs at the same time, as each of them ends in one long task."""
+    with_session = inheritable_thread_target(SparkSession.active())
+    with ThreadPoolExecutor(max_workers=len(jobs)) as pool:
+        return [f.result() for f in [pool.submit(with_session(job)) for job in jobs]]
 
 
 def blend_inputs(model: BlendModel, rows: DataFrame, id_col: str = presets.ID) -> DataFrame:
@@ -73,24 +88,24 @@ def blended_labels(inputs: DataFrame, cal: Calibration, id_col: str = presets.ID
 def inner_split(rows: DataFrame, fraction: float = presets.INNER_FRACTION, seed: int = presets.INNER_SEED,
                 id_col: str = presets.ID, target: str = presets.TARGET) -> tuple[DataFrame, DataFrame]:
     """(inner train rows, inner validation rows): a stratified split of the uniquely labelled ids."""
-    ids = labelled_unique_rows(rows).select(F.col(id_col), F.col(target).alias("label"))
-    parts = stratified_parts(ids, fraction, seed).select(id_col, "part").persist(StorageLevel.MEMORY_AND_DISK)
-    tagged = rows.join(parts, id_col, "inner")
+    ids = stored(labelled_unique_rows(rows).select(F.col(id_col), F.col(target).alias("label")), "labelled_ids")
+    parts = stratified_parts(ids, fraction, seed).select(id_col, "part")
+    tagged = stored(rows.join(parts, id_col, "inner"), "inner_split")
+    ids.unpersist()
     return tagged.where(F.col("part") == "train").drop("part"), tagged.where(F.col("part") == "valid").drop("part")
 
 
-def calibrate(train: DataFrame, settings: models.BoostSettings, id_col: str = presets.ID,
+def calibrate(train: DataFrame, settings: BoostSettings, id_col: str = presets.ID,
               target: str = presets.TARGET) -> Calibration:
-    """Blend weights and High offset tuned on an inner 15% split of ``train``."""
+    """Blend weights, High offset and rounds learned on an inner 15% split of ``train``."""
     inner_train, inner_valid = inner_split(train, id_col=id_col, target=target)
-    inner_train = inner_train.persist(StorageLevel.MEMORY_AND_DISK)
-    inner_valid = inner_valid.persist(StorageLevel.MEMORY_AND_DISK)
     model = fit_blend_models(inner_train, settings, eval_rows=inner_valid)
     truth = id_truth(inner_valid, id_col, target)
     scored = blend_inputs(model, inner_valid, id_col).join(truth, id_col).withColumnRenamed("truth", "y")
-    best = decisions.tune_blend_weights(scored.persist(StorageLevel.MEMORY_AND_DISK)).first()
+    best = decisions.tune_blend_weights(stored(scored, "blend_inputs")).first()
     return Calibration(best["w_base"], best["w_low_medium"], best["w_medium_high"], best["high_shift"],
-                       best["balanced_accuracy"])
+                       best["balanced_accuracy"],
+                       tuple(m.trees.kept for m in (model.multiclass, model.low_medium, model.medium_high)))
 
 
 def calibration_frame(spark: SparkSession, cal: Calibration) -> DataFrame:
@@ -100,12 +115,12 @@ def calibration_frame(spark: SparkSession, cal: Calibration) -> DataFrame:
         "inner_balanced_accuracy double")
 
 
-def holdout_predictions(field_train: DataFrame, settings: models.BoostSettings,
+def holdout_predictions(field_train: DataFrame, settings: BoostSettings,
                         fraction: float = presets.HOLDOUT_FRACTION) -> tuple[DataFrame, Calibration]:
     """Predictions (id, label) for every holdout id from models fitted on the training part."""
-    train = labelled_train_rows(field_train, fraction=fraction).persist(StorageLevel.MEMORY_AND_DISK)
+    train = labelled_train_rows(field_train, fraction=fraction)
     cal = calibrate(train, settings)
-    model = fit_blend_models(train, settings)
+    model = fit_blend_models(train, settings, calibrated=cal)
     hold_ids = holdout_ids(field_train, fraction=fraction)
     hold_rows = field_train.join(hold_ids, presets.ID, "left_semi")
     return blended_labels(blend_inputs(model, hold_rows), cal), cal
@@ -135,29 +150,72 @@ def score(pred: DataFrame, truth: DataFrame, benchmark: str, id_col: str = prese
     return metrics.recall_summary(scored, ["benchmark"])
 
 
-def holdout_evaluation(field_train: DataFrame, settings: models.BoostSettings) -> DataFrame:
+def holdout_evaluation(field_train: DataFrame, settings: BoostSettings) -> DataFrame:
     pred, _ = holdout_predictions(field_train, settings)
-    pred = pred.persist(StorageLevel.MEMORY_AND_DISK)
+    pred = stored(pred, "holdout_predictions")
     hold = holdout_ids(field_train)
     check_predictions(pred, hold)
     truth = id_truth(field_train).join(hold, presets.ID, "left_semi")
     return score(pred, truth, "full")
 
 
-def refit_predict(field_train: DataFrame, test: DataFrame, settings: models.BoostSettings) -> DataFrame:
+@dataclass
+class OrdinalModel:
+    not_low: models.ClassModel
+    high: models.ClassModel
+
+    def rounds(self) -> tuple[int, int]:
+        return self.not_low.trees.kept, self.high.trees.kept
+
+
+def fit_ordinal_models(train: DataFrame, settings: BoostSettings, eval_rows: DataFrame | None = None,
+                       rounds: tuple[int, int] | None = None, labels: Sequence[str] = presets.LABELS) -> OrdinalModel:
+    """P(not Low) and P(High), stopped by ``eval_rows`` or after the given numbers of ``rounds``."""
+    return OrdinalModel(*at_once([
+        partial(models.fit_cumulative, train, positive, replace(settings, rounds=n), eval_rows=eval_rows)
+        for positive, n in zip((labels[1:], labels[2:]), rounds or (settings.rounds,) * 2)]))
+
+
+def ordinal_inputs(model: OrdinalModel, rows: DataFrame, id_col: str = presets.ID) -> DataFrame:
+    """id, p_not_low and p_high for each id of ``rows``."""
+    return models.specialist_probability(model.not_low, rows, "p_not_low", id_col).join(
+        models.specialist_probability(model.high, rows, "p_high", id_col), id_col)
+
+
+def ordinal_holdout_run(field_train: DataFrame, settings: BoostSettings) -> DataFrame:
+    """Learn thresholds on an inner split, refit both models, then label, check and score the holdout."""
+    train = labelled_train_rows(field_train)
+    inner_train, inner_valid = inner_split(train, seed=presets.ORDINAL_INNER_SEED)
+    inner = fit_ordinal_models(inner_train, settings, inner_valid)
+    truth = id_truth(inner_valid).withColumnRenamed("truth", "y")
+    tuned = decisions.tune_ordinal_thresholds(
+        stored(ordinal_inputs(inner, inner_valid).join(truth, presets.ID), "ordinal_inputs")).first()
+    model = fit_ordinal_models(train, settings, rounds=inner.rounds())
+    hold = holdout_ids(field_train)
+    inputs = ordinal_inputs(model, field_train.join(hold, presets.ID, "left_semi"))
+    pred = stored(decisions.decode_ordinal(inputs, presets.ID, "p_not_low", "p_high", tuned["t_not_low"],
+                                           tuned["t_high"]).withColumnRenamed("label", presets.TARGET), "ordinal_labels")
+    check_predictions(pred, hold)
+    result = score(pred, id_truth(field_train).join(hold, presets.ID, "left_semi"), "full")
+    return result.select(F.lit(tuned["t_not_low"]).alias("t_not_low"), F.lit(tuned["t_high"]).alias("t_high"),
+                         F.lit(tuned["balanced_accuracy"]).alias("inner_balanced_accuracy"),
+                         "rows", "balanced_accuracy", "recall_low", "recall_medium", "recall_high")
+
+
+def refit_predict(field_train: DataFrame, test: DataFrame, settings: BoostSettings) -> DataFrame:
     """Calibrate on all labelled rows, refit without early stopping, label every test id."""
-    train = field_train.where(valid_label(presets.TARGET)).persist(StorageLevel.MEMORY_AND_DISK)
+    train = field_train.where(valid_label(presets.TARGET))
     cal = calibrate(train, settings)
-    model = fit_blend_models(train, settings)
+    model = fit_blend_models(train, settings, calibrated=cal)
     return blended_labels(blend_inputs(model, test), cal)
 
 
-def submission(field_train: DataFrame, test: DataFrame, sample: DataFrame, settings: models.BoostSettings,
+def submission(field_train: DataFrame, test: DataFrame, sample: DataFrame, settings: BoostSettings,
                out_path: str) -> DataFrame:
     """Refit, predict every test id, check ids against the test table, write in the sample's column order."""
     from furrow.sources.sinks import read_current, sorted_csv
 
-    pred = refit_predict(field_train, test, settings).persist(StorageLevel.MEMORY_AND_DISK)
+    pred = stored(refit_predict(field_train, test, settings), "test_predictions")
     check_predictions(pred, test.select(presets.ID).distinct())
     ordered = pred.select(*sample.columns)
     sorted_csv(ordered, out_path, presets.ID)
@@ -181,7 +239,7 @@ def stored_split(field_train: DataFrame, path: str) -> DataFrame:
 
 
 def evaluate_run(spark: SparkSession, field_train: DataFrame, split_path: str, out_root: str,
-                 settings: models.BoostSettings, benchmark: str = "smoke", approach: str = "three_view_blend",
+                 settings: BoostSettings, benchmark: str = "smoke", approach: str = "three_view_blend",
                  commit: str = "0000000", description: str = "three-view blend, inner-split calibration",
                  test: DataFrame | None = None, sample: DataFrame | None = None) -> DataFrame:
     """Fit on the benchmark's train part, predict and check its valid part, score, archive and log one line.
@@ -197,14 +255,13 @@ def evaluate_run(spark: SparkSession, field_train: DataFrame, split_path: str, o
     status, value, error = "ran", None, None
     try:
         parts = stored_split(field_train, split_path).select(presets.ID, F.col(column).alias("_part"))
-        rows = field_train.join(parts, presets.ID, "inner")
-        train = rows.where((F.col("_part") == "train") & valid_label(presets.TARGET)).drop("_part").persist(
-            StorageLevel.MEMORY_AND_DISK)
+        rows = stored(field_train.join(parts, presets.ID, "inner"), "benchmark_rows")
+        train = rows.where((F.col("_part") == "train") & valid_label(presets.TARGET)).drop("_part")
         valid = rows.where(F.col("_part") == "valid").drop("_part")
         cal = calibrate(train, settings)
-        model = fit_blend_models(train, settings)
+        model = fit_blend_models(train, settings, calibrated=cal)
         valid_ids = valid.select(presets.ID).distinct()
-        pred = blended_labels(blend_inputs(model, valid), cal).persist(StorageLevel.MEMORY_AND_DISK)
+        pred = stored(blended_labels(blend_inputs(model, valid), cal), "predictions")
         check_predictions(pred, valid_ids)
         write_table(pred.select(presets.ID, presets.TARGET), f"{out_root}/predictions/{rid}-{benchmark}",
                     sort_by=[presets.ID])

@@ -330,7 +330,7 @@ def bundle_ingest(spark: SparkSession, root: str, out: str | None = None) -> Dat
 # --- models -------------------------------------------------------------------
 
 def _settings(learning_rate: float = 0.03):
-    from furrow.operators.models import BoostSettings
+    from furrow.operators.boosting import BoostSettings
 
     return BoostSettings(learning_rate=learning_rate)
 
@@ -348,45 +348,76 @@ def constant_baseline(spark: SparkSession, root: str) -> DataFrame:
     return baseline(parts.train_rows(train), parts.holdout_ids(train))
 
 
+def _learning_rows(field: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The labelled training part as rows to learn from and rows that tell when to stop."""
+    from furrow.plans.experiment import inner_split
+
+    return inner_split(parts.labelled_train_rows(field))
+
+
 def boosted_baseline(spark: SparkSession, root: str) -> DataFrame:
     from furrow.operators.models import boosted_baseline as baseline
+    from furrow.plans.experiment import at_once
 
     field = _t(spark, root, "field_train")
-    train = parts.labelled_train_rows(field)
+    train, stop = _learning_rows(field)
     hold = parts.holdout_rows(field)
-    raw = baseline(train, hold, "raw", _settings(0.05))
-    return raw.unionByName(baseline(train, hold, "domain_v1", _settings(0.05)))
+    raw, domain = at_once([lambda s=s: baseline(train, hold, s, _settings(0.05), stop) for s in ("raw", "domain_v1")])
+    return raw.unionByName(domain)
 
 
 def multiclass_probabilities(spark: SparkSession, root: str) -> DataFrame:
     from furrow.operators import models
 
     field = _t(spark, root, "field_train")
-    model = models.fit_multiclass(parts.labelled_train_rows(field), _settings())
-    hold = parts.holdout_rows(field)
-    return models.multiclass_probabilities(model, hold)
+    train, stop = _learning_rows(field)
+    model = models.fit_multiclass(train, _settings(), eval_rows=stop)
+    return models.multiclass_probabilities(model, parts.holdout_rows(field))
+
+
+def boosting_rounds(spark: SparkSession, root: str) -> DataFrame:
+    """The main model's losses round by round, and which rounds it keeps."""
+    from furrow.operators import models
+
+    train, stop = _learning_rows(_t(spark, root, "field_train"))
+    trees = models.fit_multiclass(train, _settings(), eval_rows=stop).trees
+    rows = [(n, a, b, n <= trees.kept) for n, (a, b) in enumerate(zip(trees.train_loss, trees.valid_loss), 1)]
+    return spark.createDataFrame(rows, "round int, train_loss double, valid_loss double, kept boolean")
+
+
+def ordered_target_encoding(spark: SparkSession, root: str) -> DataFrame:
+    from furrow.operators.ordered_encoding import add_ordered_encodings
+
+    columns = (presets.ID, *presets.CATEGORICALS, presets.TARGET)
+    encoded = add_ordered_encodings(parts.labelled_train_rows(_t(spark, root, "field_train")).select(*columns))
+    return encoded.drop(*columns[1:])
 
 
 def pair_specialist(spark: SparkSession, root: str) -> DataFrame:
     from furrow.operators import models
+    from furrow.plans.experiment import at_once
 
     field = _t(spark, root, "field_train")
-    train = parts.labelled_train_rows(field)
+    train, stop = _learning_rows(field)
     hold = parts.holdout_rows(field)
-    lm = models.fit_pair_specialist(train, presets.LABELS[0:2], _settings())
-    mh = models.fit_pair_specialist(train, presets.LABELS[1:3], _settings())
+    lm, mh = at_once([lambda p=p: models.fit_pair_specialist(train, p, _settings(), eval_rows=stop)
+                      for p in (presets.LABELS[0:2], presets.LABELS[1:3])])
     return models.specialist_probability(lm, hold, "q_medium").join(
         models.specialist_probability(mh, hold, "q_high"), presets.ID)
 
 
 def ordinal_probabilities(spark: SparkSession, root: str) -> DataFrame:
-    from furrow.operators import models
+    from furrow.plans import experiment
 
     field = _t(spark, root, "field_train")
-    not_low, high = models.fit_ordinal(parts.labelled_train_rows(field), _settings())
-    hold = parts.holdout_rows(field)
-    return models.specialist_probability(not_low, hold, "p_not_low").join(
-        models.specialist_probability(high, hold, "p_high"), presets.ID)
+    train, stop = _learning_rows(field)
+    return experiment.ordinal_inputs(experiment.fit_ordinal_models(train, _settings(), stop), parts.holdout_rows(field))
+
+
+def ordinal_holdout_run(spark: SparkSession, root: str) -> DataFrame:
+    from furrow.plans import experiment
+
+    return experiment.ordinal_holdout_run(_t(spark, root, "field_train"), _settings())
 
 
 def inner_split_calibration(spark: SparkSession, root: str) -> DataFrame:
@@ -543,5 +574,5 @@ def feature_frame(spark: SparkSession, root: str) -> DataFrame:
     from furrow.operators import models
 
     field = _t(spark, root, "field_train")
-    fitted = models.fit_features(parts.labelled_train_rows(field), models.FeaturePreset(digits=True))
+    fitted = models.fit_features(parts.labelled_train_rows(field), models.FeaturePreset())
     return fitted.transform(parts.holdout_rows(field), target=None).select(presets.ID, *fitted.names)

@@ -121,6 +121,7 @@ SMOKE_TRAIN_ROWS = 80_000
 SMOKE_VALID_ROWS = 20_000
 INNER_FRACTION = 0.15
 INNER_SEED = 244
+ORDINAL_INNER_SEED = 143
 
 # Decision search grids, as exact fractions.
 SHIFT_COARSE = tuple(Fraction(k, 50) for k in range(-25, 51))

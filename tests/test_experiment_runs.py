@@ -1,11 +1,10 @@
 """Runs that share a folder, stored benchmarks and what happens when a run stops or fails."""
 
 import pytest
-from pyspark.ml.feature import StringIndexer
 from pyspark.sql import functions as F
 
 from furrow import presets
-from furrow.operators import ledger, models, predictions, splits
+from furrow.operators import ledger, predictions, splits
 from furrow.plans import experiment, jobs, reports
 from furrow.sources.prediction_files import read_prediction_files
 from furrow.sources.sinks import read_appended, read_current, versions, write_table
@@ -91,13 +90,6 @@ def test_declared_types_hold_for_text_formats(spark, tmp_path):
     assert back.dtypes == [("id", "bigint")] and back.count() == 3
 
 
-def test_text_columns_reach_the_trees_as_categories(spark):
-    rows = spark.createDataFrame([("b", 1.0), ("a", None)], "soil string, wet double")
-    indexed = StringIndexer(inputCol="soil", outputCol="soil_code").fit(rows).transform(rows)
-    features = models.assemble(indexed, ["soil_code", "wet"], indexed=["soil_code"])
-    assert "nominal" in features.schema["features"].metadata["ml_attr"]["attrs"]
-
-
 def test_run_ids_of_one_second_differ():
     assert experiment.run_id("abc", 1.0) != experiment.run_id("abc", 1.0)
 
