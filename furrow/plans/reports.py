@@ -8,6 +8,7 @@ aggregations and reads only the columns it needs; no table is cached.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -16,6 +17,7 @@ from pyspark.sql import functions as F
 from furrow import presets
 from furrow.operators import ledger as led
 from furrow.operators import profile, splits
+from furrow.sources import sinks
 
 REPORT_SCHEMA = "section string, subject string, key string, metric string, value string"
 
@@ -102,23 +104,29 @@ def benchmark_spec(spark: SparkSession, version: str = "holdout_v1") -> DataFram
 
 
 def store_benchmark(split: DataFrame, spec: DataFrame, out: str, force: bool = False) -> None:
-    """Write split (sorted by id) and spec below ``out``; a complete benchmark is replaced only if forced.
+    """Write split (sorted by id) and spec below ``out`` as one version; an existing one is replaced only if forced.
 
-    The spec is written last and marks the benchmark as complete: a run stopped
-    before that leaves a split without a spec, which the next run replaces.
+    Both are moved into place together, so a run stopped at any point leaves both or neither.
     """
-    from furrow.sources.sinks import versions, write_table
-
-    if not force and versions(spec.sparkSession, f"{out}/spec"):
+    spark = spec.sparkSession
+    if not force and sinks.versions(spark, out):
         raise FileExistsError(f"benchmark at {out} exists; set force to replace it")
-    write_table(split, f"{out}/split", force=True, sort_by=[presets.ID])
-    write_table(spec.coalesce(1), f"{out}/spec", fmt="json", force=True)
+    staging = f"{out}/_staging-{uuid.uuid4().hex[:12]}"
+    split.orderBy(presets.ID).write.parquet(f"{staging}/split")
+    spec.coalesce(1).write.json(f"{staging}/spec")
+    sinks.publish_version(spark, staging, out, force)
+
+
+def read_benchmark(spark: SparkSession, out: str) -> tuple[DataFrame, DataFrame]:
+    """The split and the spec of the newest benchmark stored below ``out``."""
+    current = sinks.current_path(spark, out)
+    if current is None:
+        raise FileNotFoundError(f"no benchmark at {out}")
+    return spark.read.parquet(f"{current}/split"), spark.read.schema(SPEC_SCHEMA).json(f"{current}/spec")
 
 
 def split_store_roundtrip(spark: SparkSession, field_train: DataFrame, out: str) -> DataFrame:
     """Store the benchmark three times, the last time by force, and compare what is read back with what was built."""
-    from furrow.sources.sinks import read_current
-
     split, spec = splits.benchmark_split_table(field_train).persist(), benchmark_spec(spark)
     rows = []
     for attempt, force in (("first", False), ("repeat", False), ("forced", True)):
@@ -127,10 +135,10 @@ def split_store_roundtrip(spark: SparkSession, field_train: DataFrame, out: str)
             outcome = "written"
         except FileExistsError:
             outcome = "refused"
-        back = read_current(spark, f"{out}/split")
+        back, back_spec = read_benchmark(spark, out)
         signed = split.withColumn("_n", F.lit(1)).unionByName(back.withColumn("_n", F.lit(-1)))
         differing = signed.groupBy(*split.columns).agg(F.abs(F.sum("_n")).alias("_n")).agg(F.sum("_n")).first()[0]
-        same = read_current(spark, f"{out}/spec", fmt="json", schema=SPEC_SCHEMA).collect() == spec.collect()
+        same = back_spec.collect() == spec.collect()
         rows.append((attempt, outcome, back.count(), differing or 0, same))
     split.unpersist()
     return spark.createDataFrame(
@@ -140,11 +148,9 @@ def split_store_roundtrip(spark: SparkSession, field_train: DataFrame, out: str)
 def benchmark_init(spark: SparkSession, field_train: DataFrame, out: str, force: bool = False,
                    version: str = "holdout_v1") -> DataFrame:
     """Create the benchmark once, refusing to overwrite it unless forced; returns its spec and row counts."""
-    from furrow.sources.sinks import read_current
-
     spec = benchmark_spec(spark, version)
     store_benchmark(splits.benchmark_split_table(field_train), spec, out, force)
-    stored = read_current(spark, f"{out}/split")
+    stored, _ = read_benchmark(spark, out)
     counts = stored.agg(
         F.count(F.lit(1)).alias("rows"),
         F.count_if(F.col("benchmark_split") == "valid").alias("valid_rows"),

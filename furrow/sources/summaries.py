@@ -2,22 +2,29 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-SUMMARY_SCHEMA = (
-    "approach string, benchmark string, commit string, description string, error string, "
-    "metric_direction string, metric_name string, metric_value double, "
-    "metrics struct<rows: bigint, balanced_accuracy: double, recall_low: double, recall_medium: double, "
-    "recall_high: double>, "
-    "run_id string, runtime_seconds double, snapshot string, status string, submission_file string, "
-    "working_tree_dirty boolean, _corrupt string"
+#: Values are read as text first, so that a value of an unexpected type does not make its body invalid.
+SUMMARY_FIELDS = (
+    "approach", "benchmark", "commit", "description", "error", "metric_direction", "metric_name", "metric_value",
+    "metrics", "run_id", "runtime_seconds", "status", "working_tree_dirty",
 )
-JSON_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt", "allowNonNumericNumbers": "true"}
+METRIC_FIELDS = ("rows", "balanced_accuracy", "recall_low", "recall_medium", "recall_high")
+JSON_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt", "allowNonNumericNumbers": "true",
+                "allowSingleQuotes": "false"}
+
+
+def _texts(fields: Sequence[str]) -> str:
+    return ", ".join(f"{name} string" for name in (*fields, "_corrupt"))
 
 
-def _no_nan(c: Column) -> Column:
-    return F.when(~F.isnan(c), c)
+def _number(text: Column) -> Column:
+    """The number that ``text`` states; NULL for NaN and for anything else."""
+    value = text.try_cast("double")
+    return F.when(~F.isnan(value), value)
 
 
 def _stands_alone(body: Column) -> Column:
@@ -32,26 +39,26 @@ def _stands_alone(body: Column) -> Column:
 
 
 def parse_summaries(summaries: DataFrame) -> DataFrame:
-    """All bodies with the parsed object ``j`` and ``valid`` (one complete JSON object of the schema)."""
-    parsed = summaries.withColumn("j", F.from_json("body", SUMMARY_SCHEMA, JSON_OPTIONS))
-    valid = F.col("j").isNotNull() & F.col("j._corrupt").isNull() & F.trim(F.col("body")).startswith("{")
-    return parsed.withColumn("valid", valid & _stands_alone(F.col("body")))
+    """All bodies with the parsed object ``j``, its ``metrics`` and ``valid`` (one complete JSON object)."""
+    parsed = summaries.withColumn("j", F.from_json("body", _texts(SUMMARY_FIELDS), JSON_OPTIONS))
+    parsed = parsed.withColumn("metrics", F.from_json("j.metrics", _texts(METRIC_FIELDS), JSON_OPTIONS))
+    valid = F.col("j").isNotNull() & F.col("j._corrupt").isNull() & F.col("body").rlike(r"^\s*\{")
+    return parsed.withColumn("valid", F.coalesce(valid & _stands_alone(F.col("body")), F.lit(False)))
 
 
 def summary_rows(parsed: DataFrame) -> DataFrame:
     """Typed rows of the valid bodies; NaN numbers become NULL."""
-    j = F.col("j")
+    j, metrics = F.col("j"), F.col("metrics")
     return parsed.where("valid").select(
         "project", "path",
-        j["run_id"].alias("run_id"), j["commit"].alias("commit"), j["benchmark"].alias("benchmark"),
-        j["approach"].alias("approach"), j["status"].alias("status"), j["metric_name"].alias("metric_name"),
-        j["metric_direction"].alias("metric_direction"), _no_nan(j["metric_value"]).alias("metric_value"),
-        _no_nan(j["runtime_seconds"]).alias("runtime_seconds"), j["working_tree_dirty"].alias("working_tree_dirty"),
-        j["metrics"]["rows"].alias("rows"),
-        _no_nan(j["metrics"]["balanced_accuracy"]).alias("balanced_accuracy"),
-        _no_nan(j["metrics"]["recall_low"]).alias("recall_low"),
-        _no_nan(j["metrics"]["recall_medium"]).alias("recall_medium"),
-        _no_nan(j["metrics"]["recall_high"]).alias("recall_high"),
+        *[j[c].alias(c) for c in ("run_id", "commit", "benchmark", "approach", "status", "metric_name",
+                                  "metric_direction")],
+        _number(j["metric_value"]).alias("metric_value"),
+        _number(j["runtime_seconds"]).alias("runtime_seconds"),
+        F.when(j["working_tree_dirty"].isin("true", "false"), j["working_tree_dirty"] == "true")
+        .alias("working_tree_dirty"),
+        _number(metrics["rows"]).try_cast("bigint").alias("rows"),
+        *[_number(metrics[c]).alias(c) for c in METRIC_FIELDS[1:]],
         j["error"].alias("error"),
         j["description"].alias("description"),
     )

@@ -39,10 +39,12 @@ def test_runs_in_one_folder_share_a_split_and_log_a_line_each(spark, sf001, tmp_
     assert sorted(r["status"] for r in lines) == ["crash", "ran", "ran"]
 
 
-def test_a_stopped_benchmark_is_finished_by_the_next_run(spark, sf001, tmp_path):
+def test_a_stopped_benchmark_is_replaced_by_the_next_run(spark, sf001, tmp_path):
     out = str(tmp_path / "benchmark")
     field = jobs._t(spark, sf001, "field_train")
-    write_table(splits.benchmark_split_table(field), f"{out}/split")  # a run that stopped before the spec
+    splits.benchmark_split_table(field).write.parquet(f"{out}/_staging-stopped/split")  # stopped before the spec
+    with pytest.raises(FileNotFoundError):
+        reports.read_benchmark(spark, out)
     assert reports.benchmark_init(spark, field, out).first()["valid_rows"] > 0
     with pytest.raises(FileExistsError):
         reports.benchmark_init(spark, field, out)

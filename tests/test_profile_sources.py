@@ -54,6 +54,21 @@ def test_summary_parsing(spark):
     assert line["b"]["metric_value"] == "nan"
 
 
+def test_summary_syntax_is_judged_apart_from_types(spark):
+    bodies = {  # made-up bodies
+        "break": '\n {"run_id": "1"}', "whole": '{"metrics": {"rows": 10.0}}', "text": '{"metric_value": "0.5"}',
+        "other": '{"metrics": [1], "working_tree_dirty": "x", "metric_value": {"a": 1}}',
+        "quotes": "{'run_id': '1'}", "list": '[{"run_id": "1"}]', "after": '{"run_id": "1"} x', "empty": "", "null": None,
+    }
+    df = spark.createDataFrame([("p", k, b) for k, b in bodies.items()], "project string, path string, body string")
+    rows, bad = run_summary_ingest(df)
+    got = {r["path"]: r for r in rows.collect()}
+    assert set(got) == {"break", "whole", "text", "other"}
+    assert (got["break"]["run_id"], got["whole"]["rows"], got["text"]["metric_value"]) == ("1", 10, 0.5)
+    assert got["other"]["metric_value"] is None and got["other"]["working_tree_dirty"] is None
+    assert {r["path"] for r in bad.collect()} == {"quotes", "list", "after", "empty", "null"}
+
+
 def test_csv_declared_reader(spark, tmp_path):
     from pyspark.sql.types import StructType
 

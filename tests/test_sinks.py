@@ -5,12 +5,15 @@ from pyspark.sql import functions as F
 
 from furrow import presets
 from furrow.operators import splits
-from furrow.plans.reports import benchmark_init
+from furrow.plans.experiment import at_once
+from furrow.plans.reports import benchmark_init, benchmark_spec, read_benchmark, store_benchmark
 from furrow.sources.sinks import (
     append_once,
     read_appended,
     read_current,
     sorted_csv,
+    table_files,
+    update_matching,
     versions,
     write_table,
 )
@@ -70,7 +73,7 @@ def test_benchmark_init_round_trip(spark, tmp_path):
     out = str(tmp_path / "bench")
     field = _field_rows(spark)
     summary = benchmark_init(spark, field, out).collect()[0]
-    stored = read_current(spark, f"{out}/split")
+    stored, spec_table = read_benchmark(spark, out)
     expected = splits.benchmark_split_table(field)
     # Parquet reads every column back as nullable, so names and types are compared
     assert [(f.name, f.dataType) for f in stored.schema] == [(f.name, f.dataType) for f in expected.schema]
@@ -82,9 +85,49 @@ def test_benchmark_init_round_trip(spark, tmp_path):
     assert summary.rows == stored.count() == 299
     valid = expected.where(F.col("benchmark_split") == "valid").count()
     assert summary.valid_rows == stored.where(F.col("benchmark_split") == "valid").count() == valid
-    spec = read_current(spark, f"{out}/spec", fmt="json").collect()[0]
+    spec = spec_table.collect()[0]
     assert spec.target == presets.TARGET and list(spec.labels) == list(presets.LABELS)
     with pytest.raises(FileExistsError):
         benchmark_init(spark, field, out)
     benchmark_init(spark, field, out, force=True)
-    assert versions(spark, f"{out}/split") == [0, 1]
+    assert versions(spark, out) == [0, 1]
+
+
+def test_jobs_that_append_at_once_store_each_key_once(spark, tmp_path):
+    path = str(tmp_path / "ledger")
+    rows = spark.createDataFrame([("p", str(i)) for i in range(40)] + [("p", None)], "project string, run_id string")
+    added = at_once([lambda: append_once(rows, path, ["project", "run_id"]).count() for _ in range(4)])
+    assert sorted(added) == [0, 0, 0, 41]
+    halves = [rows.where("run_id < '2'"), rows.unionByName(spark.createDataFrame([("q", "1")], rows.schema))]
+    assert sorted(at_once([lambda h=h: append_once(h, path, ["project", "run_id"]).count() for h in halves])) == [0, 1]
+    assert sorted(r["run_id"] or "" for r in read_appended(spark, path).where("project = 'p'").collect()) == sorted(
+        [""] + [str(i) for i in range(40)])
+
+
+def test_updates_rewrite_only_files_that_change(spark, tmp_path):
+    path, schema = str(tmp_path / "ledger"), "k string, status string, n int"
+    for part in ([("a", "ran", 1), (None, "ran", 2)], [("b", "ran", 3)], [("c", None, 4)]):
+        append_once(spark.createDataFrame(part, schema), path, ["k"])
+    _, before = table_files(spark, path)
+    changes = spark.createDataFrame([(None, "keep"), ("b", "ran"), ("c", None), ("z", "keep")], "k string, status string")
+    assert update_matching(changes, path, ["k"]) == 1  # only the first file holds a row that gets another value
+    commits, after = table_files(spark, path)
+    assert len(set(before) & set(after)) == len(before) - 1
+    rows = {(r["k"], r["status"], r["n"]) for r in read_appended(spark, path).collect()}
+    assert rows == {("a", "ran", 1), (None, "keep", 2), ("b", "ran", 3), ("c", None, 4)}
+    assert update_matching(changes, path, ["k"]) == 0 and table_files(spark, path)[0] == commits
+
+
+def test_only_one_of_two_benchmarks_written_at_once_is_kept(spark, tmp_path):
+    out, spec = str(tmp_path / "bench"), benchmark_spec(spark)
+
+    def store(first):
+        try:
+            store_benchmark(spark.range(first, first + 3), spec, out)
+            return [first, first + 1, first + 2]
+        except FileExistsError:
+            return []
+
+    written = at_once([lambda n=n: store(n) for n in (0, 10)])
+    assert sorted(map(len, written)) == [0, 3] and versions(spark, out) == [0]
+    assert sorted(r["id"] for r in read_benchmark(spark, out)[0].collect()) == max(written)
