@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from furrow import presets
 from furrow.operators import metrics
 from furrow.operators.joins import lookup_join
-from furrow.operators.parts import holdout_ids, id_truth
+from furrow.operators.parts import holdout_ids, id_truth, valid_label
 
 INTEGER_TEXT = r"^-?[0-9]+$"
 RULES = ("columns", "duplicate_ids", "extra_ids", "missing_ids", "unknown_labels")
@@ -135,6 +135,31 @@ def file_confusion_counts(lines: DataFrame, hold: Holdout) -> DataFrame:
         "file", "truth", "predicted", F.coalesce("ids", F.lit(0)).cast("long").alias("ids"))
 
 
+def error_slices(lines: DataFrame, field_train: DataFrame, columns: Sequence[str] = presets.CATEGORICALS) -> DataFrame:
+    """Where each usable file misses which class: ids, hits and recall by (file, column, level, true label).
+
+    ``file_recall`` is the file's recall of that label over all levels.  Only holdout ids whose rows are all alike are
+    scored; NULL is a level of its own.  Hits are counted before the shuffle, so the result grows with the levels.
+    """
+    ids = holdout_ids(field_train)
+    row = F.struct(*columns, presets.TARGET, *[c for c in field_train.columns if c not in (*columns, presets.TARGET)])
+    truth = field_train.join(ids, presets.ID, "left_semi").groupBy(presets.ID).agg(
+        F.min(row).alias("_row"), F.max(row).alias("_hi"))
+    truth = truth.where(F.col("_row").eqNullSafe(F.col("_hi")) & valid_label(F.col("_row")[presets.TARGET]))
+    ok = contract_status(lines, ids).where("status = 'ok'").select("file")
+    parsed = parse_lines(lines).join(ok, "file", "left_semi").join(truth.drop("_hi"), "id")
+    label = F.col("_row")[presets.TARGET]
+    cells = parsed.select("file", label.alias("truth"), F.coalesce(F.col("label") == label, F.lit(False)).alias("hit"),
+                          F.inline(F.array(*[F.struct(F.lit(c).alias("column"), F.col("_row")[c].alias("level"))
+                                             for c in columns])))
+    counts = cells.groupBy("file", "column", "level", F.col("truth").alias("label")).agg(
+        F.count(F.lit(1)).alias("ids"), F.count_if("hit").alias("correct"))
+    whole = counts.groupBy("file", "column", "label").agg((F.sum("correct") / F.sum("ids")).alias("file_recall"))
+    return counts.join(whole, ["file", "column", "label"]).select(
+        "file", "column", "level", "label", "ids", "correct", (F.col("correct") / F.col("ids")).alias("recall"),
+        "file_recall")
+
+
 def _rounded_summary(scored: DataFrame) -> DataFrame:
     s = metrics.recall_summary(scored, ["file"])
     return s.select("file", "rows", *[F.round(c, 6).alias(c) for c in

@@ -238,6 +238,22 @@ def stored_split(field_train: DataFrame, path: str) -> DataFrame:
     return read_current(field_train.sparkSession, path)
 
 
+def record_run(spark: SparkSession, out_root: str, summary: dict) -> None:
+    """Archive a run's summary below ``out_root`` and append its line to the ledger there."""
+    from furrow.sources.sinks import append_once, write_table
+
+    rid, value = summary["run_id"], summary["metric_value"]
+    body = json.dumps(summary, sort_keys=True, indent=2)
+    write_table(spark.createDataFrame([(f"history/{rid}/summary.json", body)], "path string, body string"),
+                f"{out_root}/history/{rid}", force=True)
+    line = summary | {"metric_value": "nan" if value is None else f"{value:.6f}",
+                      "runtime_seconds": f"{summary['runtime_seconds']:.1f}", "snapshot": f"history/{rid}"}
+    columns = ("run_id", "commit", "benchmark", "approach", "metric_name", "metric_direction", "metric_value",
+               "runtime_seconds", "status", "description", "snapshot")
+    append_once(spark.createDataFrame([tuple(line[c] for c in columns)], ", ".join(f"{c} string" for c in columns)),
+                f"{out_root}/ledger", ["run_id"])
+
+
 def evaluate_run(spark: SparkSession, field_train: DataFrame, split_path: str, out_root: str,
                  settings: BoostSettings, benchmark: str = "smoke", approach: str = "three_view_blend",
                  commit: str = "0000000", description: str = "three-view blend, inner-split calibration",
@@ -247,7 +263,7 @@ def evaluate_run(spark: SparkSession, field_train: DataFrame, split_path: str, o
     Runs that share ``split_path`` are scored on the same split.  On any failure a line with status 'crash' and metric NaN is still
     appended, and the error is raised again.
     """
-    from furrow.sources.sinks import append_once, write_table
+    from furrow.sources.sinks import write_table
 
     start = time.time()
     rid = run_id(commit, start)
@@ -279,16 +295,7 @@ def evaluate_run(spark: SparkSession, field_train: DataFrame, split_path: str, o
                     "description": description, "metric_name": "balanced_accuracy",
                     "metric_direction": "maximize", "metric_value": value, "runtime_seconds": runtime,
                     "status": status, "error": error})
-    body = json.dumps(summary, sort_keys=True, indent=2)
-    write_table(spark.createDataFrame([(f"history/{rid}/summary.json", body)], "path string, body string"),
-                f"{out_root}/history/{rid}", force=True)
-    line = spark.createDataFrame(
-        [(rid, commit, benchmark, approach, "balanced_accuracy", "maximize",
-          "nan" if value is None else f"{value:.6f}", f"{runtime:.1f}", status, description, f"history/{rid}")],
-        "run_id string, commit string, benchmark string, approach string, metric_name string, "
-        "metric_direction string, metric_value string, runtime_seconds string, status string, "
-        "description string, snapshot string")
-    append_once(line, f"{out_root}/ledger", ["run_id"])
+    record_run(spark, out_root, summary)
     if status == "crash":
         raise RuntimeError(f"run {rid} crashed: {error}")
     return spark.createDataFrame(

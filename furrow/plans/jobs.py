@@ -115,6 +115,25 @@ def dataset_contract(spark: SparkSession, root: str) -> DataFrame:
     return field.unionByName(pit)
 
 
+def snapshot_drift_profile(spark: SparkSession, root: str) -> DataFrame:
+    from furrow.operators.deliveries import drift_profile
+
+    return drift_profile(_t(spark, root, "field_train"), _t(spark, root, "field_snapshot"))
+
+
+def delivery_merge(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Write the merged table and the rows set aside below ``out``; returns the merged table."""
+    from furrow.operators.deliveries import merge_delivery
+    from furrow.session import new_scratch_path
+    from furrow.sources.sinks import read_current, write_table
+
+    out = out or new_scratch_path(spark, "delivery")
+    merged, aside = merge_delivery(_t(spark, root, "field_train"), _t(spark, root, "field_snapshot"))
+    write_table(aside, f"{out}/quarantine", force=True)
+    write_table(merged, f"{out}/merged", force=True)
+    return read_current(spark, f"{out}/merged")
+
+
 # --- row features ------------------------------------------------------------
 
 def threshold_flags(spark: SparkSession, root: str) -> DataFrame:
@@ -240,6 +259,12 @@ def leaderboard(spark: SparkSession, root: str) -> DataFrame:
     return board(lines, _holdout(spark, root))
 
 
+def holdout_error_slices(spark: SparkSession, root: str) -> DataFrame:
+    from furrow.operators.predictions import error_slices
+
+    return error_slices(_t(spark, root, "prediction_rows"), _t(spark, root, "field_train"))
+
+
 # --- run ledger ---------------------------------------------------------------
 
 def ledger_scan(spark: SparkSession, root: str) -> DataFrame:
@@ -320,6 +345,20 @@ def ledger_append(spark: SparkSession, root: str, ledger_path: str | None = None
     return append_once(lines, ledger_path, ["project", "run_id"])
 
 
+def shared_ledger(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    from furrow.plans.shared_ledger import shared_ledger as run
+    from furrow.session import new_scratch_path
+
+    return run(_t(spark, root, "run_summaries"), _t(spark, root, "status_updates"),
+               out or new_scratch_path(spark, "shared_ledger"))
+
+
+def ledger_audit(spark: SparkSession, root: str) -> DataFrame:
+    from furrow.operators.audit import ledger_audit as audit
+
+    return audit(_t(spark, root, "run_ledger"), _t(spark, root, "run_summaries"))
+
+
 def bundle_ingest(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     from furrow.session import new_scratch_path
     from furrow.sources.bundle import bundle_ingest as ingest
@@ -468,6 +507,22 @@ def template_evaluate(spark: SparkSession, root: str, out: str | None = None) ->
     return run(spark, *(_t(spark, root, n) for n in PIT_BUNDLE), out or new_scratch_path(spark, "template"))
 
 
+def template_classification_run(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    from furrow.plans.template import template_classify
+    from furrow.session import new_scratch_path
+
+    return template_classify(*(_t(spark, root, n) for n in FIELD_BUNDLE), out or new_scratch_path(spark, "template"))
+
+
+def learner_trials(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Several kinds of learner through one run: fitted, checked, scored and logged alike."""
+    from furrow.plans import learners
+    from furrow.session import new_scratch_path
+
+    return learners.learner_trials(_t(spark, root, "field_train"), learners.standard_learners(),
+                                   out or new_scratch_path(spark, "trials"))
+
+
 # --- streams ------------------------------------------------------------------
 
 def _stream_paths(spark: SparkSession, name: str, out: str | None) -> str:

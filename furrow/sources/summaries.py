@@ -46,6 +46,12 @@ def parse_summaries(summaries: DataFrame) -> DataFrame:
     return parsed.withColumn("valid", F.coalesce(valid & _stands_alone(F.col("body")), F.lit(False)))
 
 
+def summary_metric(parsed: DataFrame) -> DataFrame:
+    """project, path, ``valid`` and the metric value of every body, NULL where the body is invalid."""
+    return parsed.select("project", "path", "valid",
+                         F.when(F.col("valid"), _number(F.col("j.metric_value"))).alias("metric_value"))
+
+
 def summary_rows(parsed: DataFrame) -> DataFrame:
     """Typed rows of the valid bodies; NaN numbers become NULL."""
     j, metrics = F.col("j"), F.col("metrics")
