@@ -15,7 +15,7 @@ from collections.abc import Iterator, Sequence
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
@@ -91,16 +91,14 @@ def fit_target_encodings(
         F.count(F.lit(1)).alias("rows"),
         *[F.count_if(F.col("_y") == lab).alias(f"_n{i}") for i, lab in enumerate(labels)],
     )
-    # Every key set partitions all fit rows, so its level counts add up to
-    # the class totals; the priors need no second scan.
-    per_set = Window.partitionBy("key_set")
+    # Every key set partitions all fit rows, so the priors are the same for all: one row, attached to every level.
+    priors = fit_rows.agg(*[
+        F.try_divide(F.count_if(F.col(target) == lab), F.count(F.lit(1))).alias(f"_p{i}") for i, lab in enumerate(labels)])
     smoothing = F.create_map(*[x for n, _, m in key_sets for x in (F.lit(n), F.lit(float(m)))])
     m = smoothing[F.col("key_set")]
-    total = F.sum("rows").over(per_set)
-    cols = [
-        ((F.col(f"_n{i}") + m * (F.sum(f"_n{i}").over(per_set) / total)) / (F.col("rows") + m)).alias(f"te_{lab}")
-        for i, lab in enumerate(labels)
-    ]
+    cols = [((F.col(f"_n{i}") + m * F.col(f"_p{i}")) / (F.col("rows") + m)).alias(f"te_{lab}")
+            for i, lab in enumerate(labels)]
+    counts = counts.crossJoin(F.broadcast(priors))
     return counts.select("key_set", "level_1", "level_2", "rows", *cols)
 
 
@@ -286,11 +284,11 @@ def frequency_table(
     key_sets = [(c, (c,)) for c in columns] + [(key_set_name(p, sep), tuple(p)) for p in pairs]
     counts = _expand(fit_rows, key_sets, []).groupBy("key_set", "level_1", "level_2").agg(
         F.count(F.lit(1)).alias("count"))
-    total = F.sum("count").over(Window.partitionBy("key_set"))
-    return counts.select(
+    total = fit_rows.agg(F.count(F.lit(1)).alias("_total"))  # one row; every key set covers all fit rows
+    return counts.crossJoin(F.broadcast(total)).select(
         "key_set", "level_1", "level_2", "count",
         F.log1p(F.col("count")).alias("count_log"),
-        (F.col("count") / total).alias("freq"),
+        (F.col("count") / F.col("_total")).alias("freq"),
     )
 
 

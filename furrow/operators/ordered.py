@@ -17,6 +17,8 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from furrow.session import stored
+
 
 def _ranged(df: DataFrame, group_cols: Sequence[str], order_col: str, partitions: int | None) -> DataFrame:
     spark = df.sparkSession
@@ -68,3 +70,31 @@ def running_extreme(df: DataFrame, group_cols: Sequence[str], order_col: str, va
     )
     out = _carry_join(local, carry, group_cols)
     return out.withColumn(out_col, pick(F.col("_local"), F.col("_prev"))).select(*df.columns, out_col)
+
+
+def exact_median(values: DataFrame, value_col: str, partitions: int | None = None) -> float | None:
+    """The median of the non-NULL ``value_col``: the mean of the two middle values if their number is even.
+
+    Repeats collapse into counts first.  The distinct values are cut into ranges, the ranges' counts tell which of them
+    holds a middle rank, and only that range is sorted, so no task holds all values.
+    """
+    x = F.col(value_col).cast("double")
+    counts = values.where(x.isNotNull()).groupBy(x.alias("_v")).agg(F.count(F.lit(1)).alias("_n"))
+    ranged = stored(_ranged(counts, [], "_v", partitions), "median_ranges")
+    sizes = sorted(tuple(r) for r in ranged.groupBy("_pid").agg(F.sum("_n")).collect())  # one row a partition
+    total = sum(n for _, n in sizes)
+    if not total:
+        return None
+
+    def at_rank(rank: int) -> float:
+        before = 0
+        for pid, n in sizes:
+            if rank < before + n:
+                break
+            before += n
+        upto = F.sum("_n").over(Window.partitionBy("_pid").orderBy("_v"))
+        part = ranged.where(F.col("_pid") == pid).withColumn("_upto", upto)
+        return part.where(F.col("_upto") > rank - before).agg(F.min("_v")).first()[0]
+
+    middle = {rank: at_rank(rank) for rank in {(total - 1) // 2, total // 2}}
+    return sum(middle.values()) / len(middle)

@@ -90,7 +90,7 @@ def contract_status(
 def scored_lines(lines: DataFrame, status: DataFrame, truth: DataFrame) -> DataFrame:
     """(file, truth, pred) for the data lines of ok files whose id has a truth."""
     ok = status.where(F.col("status") == "ok").select("file")
-    parsed = parse_lines(lines).join(F.broadcast(ok), "file", "left_semi")
+    parsed = parse_lines(lines).join(ok, "file", "left_semi")
     return parsed.join(truth, "id", "inner").select("file", "truth", F.col("label").alias("pred"))
 
 

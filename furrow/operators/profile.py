@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
 from furrow import presets
+from furrow.operators.ordered import exact_median
 
 
 def _union_all(frames: Sequence[DataFrame]) -> DataFrame:
@@ -149,7 +150,7 @@ def regression_target(df: DataFrame, target: str, threshold: int = 20) -> DataFr
         F.count(F.lit(1)).alias("rows"),
         F.count(x).alias("non_null"),
         F.avg(x).alias("mean"),
-        F.median(x).alias("median"),
+        F.lit(exact_median(df, target)).cast("double").alias("median"),
         F.stddev_samp(x).alias("stddev"),
         F.min(x).alias("min"),
         F.max(x).alias("max"),

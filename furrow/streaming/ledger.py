@@ -125,7 +125,7 @@ def live_best(lines: DataFrame, table: str, checkpoint: str, once: bool = True)
 
 def _resolve_direction(parts: DataFrame) -> DataFrame:
     directions = parts.groupBy("project").agg(F.min_by("first_direction", "first_line").alias("direction"))
-    return parts.join(F.broadcast(directions), "project")
+    return parts.join(directions, "project")
 
 
 def live_best_result(spark: SparkSession, table: str) -> DataFrame:

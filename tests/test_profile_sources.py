@@ -89,3 +89,24 @@ def test_csv_declared_reader(spark, tmp_path):
 
     with pytest.raises(FileNotFoundError):
         read_csv_bundle(spark, str(tmp_path / "absent"), {"field_train": schema})["field_train"]
+
+
+def test_exact_median_equals_a_sort(spark):
+    import statistics
+
+    from furrow.operators.ordered import exact_median
+
+    mixed = [float(k * 37 % 101) for k in range(200)] + [50.0] * 150 + [-1e9, 1e9]
+    for values in (mixed, mixed[:-1], [3.0], [1.0, 2.0], [7.0] * 9 + [1.0]):
+        df = spark.createDataFrame([(v,) for v in [*values, None]], "x double")
+        assert exact_median(df, "x") == statistics.median(values)
+    assert exact_median(df.where("x is null"), "x") is None
+
+
+def test_regression_target_profile(spark):
+    df = spark.createDataFrame([(k,) for k in [1, 1, 2, 5, None]], "y int")
+    found = profile.regression_target(df, "y", threshold=2).first()
+    assert tuple(found) == ("y", 5, 4, 3, True, 2.25, 1.5, found["stddev"], 1.0, 5.0)
+    assert abs(found["stddev"] - 1.8929694486) < 1e-9
+    assert not profile.regression_target(df, "y", threshold=3).first()["regression_like"]
+    assert profile.regression_target(df.where("y is null"), "y").first()["median"] is None
