@@ -32,6 +32,9 @@ RANKS_FILE = "byte_bpe_50k.tiktoken"
 #: The split pattern that belongs to the byte-level vocabulary.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+#: Text that stands for a single token, numbered after the vocabulary, wherever a document holds it.
+SPECIAL_TOKEN = "<|endoftext|>"
+
 PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
 
 
@@ -41,7 +44,8 @@ def byte_encoding(ranks: bytes):
     import tiktoken
 
     merges = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, ranks.splitlines())}
-    return tiktoken.Encoding("bytes", pat_str=SPLIT_PATTERN, mergeable_ranks=merges, special_tokens={})
+    return tiktoken.Encoding("bytes", pat_str=SPLIT_PATTERN, mergeable_ranks=merges,
+                             special_tokens={SPECIAL_TOKEN: len(merges)})
 
 
 def piece_bounds(length: int, capacity: int) -> Iterator[tuple[int, int]]:
@@ -63,7 +67,7 @@ def cut_documents(docs: DataFrame, tokenizer_dir: str, capacity: int, with_ids:
             rows: list[tuple] = []
             ids_of: list[np.ndarray] = []
             for key, text in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
-                ids = np.array([*encoding.encode_ordinary(text.as_py() or ""), END_TOKEN], dtype="<u4")
+                ids = np.array([*encoding.encode(text.as_py() or "", allowed_special="all"), END_TOKEN], dtype="<u4")
                 for piece, (start, size) in enumerate(piece_bounds(len(ids), capacity)):
                     part = ids[start : start + size]
                     rows.append((key, piece, start, size, zlib.crc32(part.tobytes())))

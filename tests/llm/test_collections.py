@@ -98,8 +98,8 @@ def test_pieces_hold_the_tokens_of_each_document(spark):
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    tokenizer.encode_special_tokens = True
-    texts = [None, "", "a  b\n\n c", "<|endoftext|> é😀 \x00", "long words here " * 900]
+    texts = [None, "", "a  b\n\n c", "<|endoftext|> é😀 \x00", "long words here " * 900,
+             "a <|endoftext|><|endoftext|>b<|endoftext"]
     rows = packing.pack_documents(documents(spark, texts), with_ids=True).collect()
     for i, text in enumerate(texts):
         pieces = sorted((r for r in rows if r["doc_id"] == i), key=lambda r: r["piece"])
