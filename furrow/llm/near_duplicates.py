@@ -6,8 +6,9 @@ it (optimal densification).  Signatures are cut into bands; documents equal in a
 
 Documents with equal sets form one class first.  In each bucket the members are then compared with one
 centre only, a star of links instead of all pairs.  Buckets whose members still lie in several components are taken
-up again with the next members as centres, against other components only, until none is left: no pair that could
-join two components goes untested.  A small parity sketch of each set gives a lower bound of how many shingles two
+up again: the members outside a bucket's largest component become its next centres and meet the members of other
+components, until one component is left.  No pair that could join two components goes untested, and a large group of
+copies is never compared with itself.  Buckets with the same members count as one.  A small parity sketch of each set gives a lower bound of how many shingles two
 sets do not share; pairs that this bound already rules out are not compared.  Every link is confirmed on the full
 shingle sets of both texts.
 
@@ -145,12 +146,26 @@ def _may_be_similar(left: str, right: str) -> Column:
     return F.coalesce(enough, F.lit(True))
 
 
+def _shared_buckets(members: DataFrame) -> DataFrame:
+    """Buckets with ``many`` (two or more) members; of those with the same members one, which stands for ``times``."""
+    held = members.groupBy("bucket").agg(
+        F.count(F.lit(1)).alias("many"), F.bit_xor(F.xxhash64("id")).alias("x"),
+        F.bit_xor(F.xxhash64(F.lit(1), "id")).alias("y"))
+    alike = held.where("many > 1").groupBy("many", "x", "y")
+    return alike.agg(F.min("bucket").alias("bucket"), F.count(F.lit(1)).alias("times")).drop("x", "y")
+
+
 def _spread(members: DataFrame, components: DataFrame) -> DataFrame:
-    """The members, with their ``component``, of the buckets that reach into several components."""
-    named = members.drop("component").join(components.withColumnRenamed("node", "id"), "id", "left")
+    """The members, with their ``component``, of the buckets that reach into several components.
+
+    ``outside`` marks those that are not in their bucket's largest component.
+    """
+    named = members.drop("component", "outside").join(components.withColumnRenamed("node", "id"), "id", "left")
     named = named.withColumn("component", F.coalesce("component", "id"))
-    several = named.groupBy("bucket").agg(F.min("component").alias("lo"), F.max("component").alias("hi"))
-    return named.join(several.where("lo != hi").select("bucket"), "bucket")
+    sizes = named.groupBy("bucket", "component").agg(F.count(F.lit(1)).alias("size"))
+    largest = sizes.groupBy("bucket").agg(F.max(F.struct("size", "component")).alias("top"), F.count(F.lit(1)).alias("k"))
+    largest = largest.where("k > 1").select("bucket", F.col("top.component").alias("top"))
+    return named.join(largest, "bucket").withColumn("outside", F.col("component") != F.col("top")).drop("top")
 
 
 def near_duplicate_links(described: DataFrame, texts: DataFrame) -> DataFrame:
@@ -162,9 +177,8 @@ def near_duplicate_links(described: DataFrame, texts: DataFrame) -> DataFrame:
     classes = described.where("class is not null and doc_id is not null").groupBy("class")
     classes = classes.agg(F.min(F.struct("doc_id", F.col("n_shingles").alias("n"), "bands")).alias("c"))
     members = classes.select(F.col("c.doc_id").alias("id"), F.col("c.n").alias("n"), F.explode("c.bands").alias("bucket"))
-    shared = members.groupBy("bucket").agg(F.count(F.lit(1)).alias("many")).where("many > 1")
-    members = stored(members.join(shared, "bucket"), "shared-buckets")
-    company = members.groupBy("id").agg((-F.sum("many")).alias("company"))
+    members = stored(members.join(_shared_buckets(members), "bucket"), "shared-buckets")
+    company = members.groupBy("id").agg((-F.sum(F.col("many") * F.col("times"))).alias("company"))
     members = members.join(company, "id").select("bucket", "id", "n", F.struct("company", "id").alias("rank"))
     centre = members.groupBy("bucket").agg(F.min(F.struct("rank", "id", "n")).alias("centre"))
     members = stored(members.join(centre, "bucket"), "bucket-members").where("id != centre.id")
@@ -184,17 +198,20 @@ def near_duplicate_links(described: DataFrame, texts: DataFrame) -> DataFrame:
     left, centres_a_round = stored(left, "open-buckets"), CENTRES
     while not left.isEmpty():
         order = Window.partitionBy("bucket").orderBy("rank")
-        centres = left.withColumn("place", F.row_number().over(order)).where(F.col("place") <= centres_a_round)
+        outside = left.where("outside").withColumn("place", F.row_number().over(order))
+        outside = stored(outside, "outside")
+        members = left.where("not outside").withColumn("place", F.lit(None).cast("int")).union(outside)
+        centres = outside.where(F.col("place") <= centres_a_round).drop("outside")
         centres = centres.toDF(*[c if c == "bucket" else f"{c}_a" for c in centres.columns])
-        pairs = left.join(centres, "bucket").where((F.col("rank") > F.col("rank_a")) & _could_link("n", "n_a"))
+        new = F.col("place").isNull() | (F.col("place") > F.col("place_a"))
+        pairs = members.join(centres, "bucket").where(new & _could_link("n", "n_a"))
         pairs = pairs.where(F.col("component") != F.col("component_a")).where(_may_be_similar("sketch", "sketch_a"))
         pairs = stored(pairs.select(F.col("id_a").alias("a"), F.col("id").alias("b")).distinct(), "pairs")
         found = stored(_confirmed(pairs, texts), "links")
         if not found.isEmpty():
             links = links.union(found)
             components = connected_components(links)
-        done = centres.groupBy("bucket").agg(F.max("rank_a").alias("done"))
-        left = left.join(done, "bucket").where("rank > done").drop("done")
+        left = members.where(F.col("place").isNull() | (F.col("place") > centres_a_round)).drop("place")
         left, centres_a_round = stored(_spread(left, components), "open-buckets"), 4 * centres_a_round
     return components
 
