@@ -592,6 +592,28 @@ def streaming_leaderboard(spark: SparkSession, root: str, out: str | None = None
     return sb.current(spark, f"{out}/tables")
 
 
+def stream_scoring(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Fit and store the main model, then label the later delivery with the stored one as it streams in."""
+    from dataclasses import replace
+
+    from furrow.operators import models, stages
+    from furrow.plans.experiment import inner_split
+    from furrow.sources.tables import table_path
+    from furrow.streaming import scoring
+    from furrow.streaming.ledger import read_stream
+
+    out = _stream_paths(spark, "stream_scoring", out)
+    field = _t(spark, root, "field_train")
+    known = field.where(parts.valid_label(presets.TARGET))
+    learn, stop = inner_split(known)  # tells how many rounds to train; the stored model then learns from all rows
+    rounds = models.fit_multiclass(learn, _settings(), eval_rows=stop).trees.kept
+    model = models.fit_multiclass(known, replace(_settings(), rounds=rounds))
+    stages.scoring_pipeline(model, scoring.CHANCES).save(f"{out}/model")
+    delivery = read_stream(spark, table_path(root, "field_snapshot"), _t(spark, root, "field_snapshot").schema)
+    scoring.score_stream(delivery, f"{out}/model", f"{out}/scores", f"{out}/checkpoint")
+    return scoring.labelled(spark, f"{out}/scores")
+
+
 # --- whole reports --------------------------------------------------------------
 
 def data_profile_report(spark: SparkSession, root: str) -> DataFrame:
