@@ -160,8 +160,11 @@ def _spread(members: DataFrame, components: DataFrame) -> DataFrame:
 
     ``outside`` marks those that are not in their bucket's largest component.
     """
-    named = members.drop("component", "outside").join(components.withColumnRenamed("node", "id"), "id", "left")
-    named = named.withColumn("component", F.coalesce("component", "id"))
+    own = [c for c in members.columns if c not in ("id", "bucket", "component", "outside")]
+    # Components are looked up once a text, not once for each of its buckets, of which there is at most one a band.
+    texts = members.groupBy("id").agg(*[F.first(c).alias(c) for c in own], F.collect_list("bucket").alias("buckets"))
+    named = texts.join(components.withColumnRenamed("node", "id"), "id", "left")
+    named = named.select("id", *own, F.coalesce("component", "id").alias("component"), F.explode("buckets").alias("bucket"))
     sizes = named.groupBy("bucket", "component").agg(F.count(F.lit(1)).alias("size"))
     largest = sizes.groupBy("bucket").agg(F.max(F.struct("size", "component")).alias("top"), F.count(F.lit(1)).alias("k"))
     largest = largest.where("k > 1").select("bucket", F.col("top.component").alias("top"))
