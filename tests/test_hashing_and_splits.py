@@ -3,7 +3,7 @@ from collections import Counter
 from pyspark.sql import functions as F
 
 from furrow import presets
-from furrow.functions.hashing import id_bucket
+from furrow.functions.hashing import id_bucket, in_holdout
 from furrow.operators import splits
 from furrow.sources.tables import read_table
 
@@ -29,6 +29,19 @@ def test_bucket_matches_fold_on_many_ids(spark):
         assert r["b"] == python_bucket(r["id"])
 
 
+def test_bucket_of_text_ids_and_missing_ids(spark):
+    ids = ["007", "12", "-3", "+5", "a b", "é1", "", None]
+    df = spark.createDataFrame([(i,) for i in ids], "id string")
+    got = {r["id"]: r["b"] for r in df.select("id", id_bucket("id").alias("b")).collect()}
+    assert got == {i: None if i is None else python_bucket(i) for i in ids}
+
+
+def test_holdout_of_number_ids_takes_no_text_apart(spark, capsys):
+    spark.range(10).where(in_holdout("id")).explain()
+    plan = capsys.readouterr().out
+    assert "Filter" in plan and "substring" not in plan and "lambda" not in plan
+
+
 def test_class_quotas_largest_remainder():
     assert splits.class_quotas({"Low": 5, "Medium": 3, "High": 2}, 3, presets.LABELS) == {"Low": 1, "Medium": 1, "High": 1}
     # Equal remainders go to the earlier label.
