@@ -11,6 +11,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from furrow import presets
+from furrow.operators.parts import single_row_ids
+from furrow.session import stored
 
 STATISTICS = ("mean", "stddev", "min", "max")
 
@@ -60,10 +62,8 @@ def drift_profile(old: DataFrame, new: DataFrame, measures: Sequence[str] = pres
 
 
 def ambiguous_ids(df: DataFrame, id_col: str = presets.ID) -> DataFrame:
-    """Ids carried by rows that are not all alike."""
-    row = F.struct(*[F.col(c) for c in df.columns if c != id_col])
-    ends = df.groupBy(id_col).agg(F.min(row).alias("_lo"), F.max(row).alias("_hi"))
-    return ends.where(~F.col("_lo").eqNullSafe(F.col("_hi"))).select(id_col)
+    """Ids carried by rows that are not all alike; a few numbers an id are shuffled to find them, not the rows."""
+    return single_row_ids(df, id_col).where(~F.col("single")).select(id_col)
 
 
 def merge_delivery(base: DataFrame, delivery: DataFrame, id_col: str = presets.ID) -> tuple[DataFrame, DataFrame]:
@@ -76,6 +76,7 @@ def merge_delivery(base: DataFrame, delivery: DataFrame, id_col: str = presets.I
     names = [c for c in base.columns if c != id_col]
     base, delivery = without_nan(base), without_nan(delivery.select(*base.columns))
     unclear = ambiguous_ids(base, id_col).where(F.col(id_col).isNotNull()).withColumn("_unclear", F.lit(True))
+    unclear = stored(unclear, "ambiguous_ids")  # both results need them
     rows = base.withColumn("source", F.lit("base")).unionByName(delivery.withColumn("source", F.lit("delivery")))
     rows = rows.join(unclear, id_col, "left")
     aside = F.col("_unclear").isNotNull() | F.col(id_col).isNull()

@@ -1,4 +1,4 @@
-from furrow.operators.deliveries import drift_profile, merge_delivery
+from furrow.operators.deliveries import ambiguous_ids, drift_profile, merge_delivery
 
 SCHEMA = "id long, m double, t string, y string"
 NAN = float("nan")
@@ -40,3 +40,13 @@ def test_a_delivery_updates_known_rows_and_adds_new_ones(spark):
         (0, "base"), (2, "base"), (2, "base"), (2, "delivery")]
     again = {r["id"]: tuple(r)[1:] for r in merge_delivery(merged.select(*base.columns), delivery)[0].collect()}
     assert {k: again[k] for k in rows} == {k: (*v[:3], "unchanged", []) for k, v in rows.items()}
+
+
+def test_ambiguous_ids_are_found_without_moving_rows(spark, capsys):
+    rows = spark.createDataFrame([
+        (1, 1.0, "a", None), (1, 1.0, None, "a"), (2, 1.0, "a", "b"), (2, 1.0, "a", "b"), (3, 0.0, "a", "b"),
+        (3, -0.0, "a", "b"), (4, None, "a", "b"), (4, 2.0, "a", "b")], SCHEMA)
+    found = ambiguous_ids(rows)
+    assert sorted(r["id"] for r in found.collect()) == [1, 4]
+    found.explain()
+    assert "struct(" not in capsys.readouterr().out
