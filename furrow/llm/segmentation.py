@@ -294,10 +294,11 @@ class Pieces:
     def encode_parts(self, parts: list[pa.Array], n: int = N_BEST) -> Iterator[list[list[tuple[float, np.ndarray]]]]:
         """For each part the ``n`` best segmentations of its whole texts, best first."""
         split = [split_units(texts) for texts in parts]
-        coded = pa.chunked_array([units for units, _ in split], pa.large_string()).dictionary_encode()
-        known = self.best_of_units(coded.chunk(0).dictionary, n)
-        for (_, starts), chunk in zip(split, coded.chunks):
-            yield join_units(known, chunk.indices.to_numpy().astype(np.int64), starts, n)
+        coded = pa.concat_arrays([units.cast(pa.large_string()) for units, _ in split]).dictionary_encode()
+        known, codes = self.best_of_units(coded.dictionary, n), coded.indices.to_numpy().astype(np.int64)
+        ends = np.cumsum([len(units) for units, _ in split])
+        for (units, starts), end in zip(split, ends):  # a part of empty texts has no units
+            yield join_units(known, codes[end - len(units): end], starts, n)
 
     def encode(self, text: str, n: int = N_BEST) -> list[tuple[float, list[int]]]:
         """The ``n`` best segmentations of a whole text, best first."""
