@@ -73,3 +73,24 @@ def test_regression_errors(spark):
     df = spark.createDataFrame([(1.0, 0.5), (0.0, 0.5), (None, 1.0)], "y double, yhat double")
     r = metrics.regression_errors(df, "y", "yhat").first()
     assert (r["rows"], r["mae"], r["rmse"]) == (2, 0.5, 0.5)
+
+
+def test_encodings_shuffle_level_counts_and_not_rows(spark):
+    """Rows that are all unlike in their levels taken together used to reach the shuffle one by one."""
+    rows = spark.range(4_000).selectExpr(
+        "string(id % 20) AS a", "string(id div 20 % 20) AS b", "string(id div 400) AS c", "'Low' AS Irrigation_Need")
+    key_sets = encoders.single_key_sets(("a", "b", "c"), 1.0) + encoders.pair_key_sets([("a", "b")], 1.0)
+    fitted = encoders.fit_target_encodings(rows, key_sets)
+    plan = fitted._jdf.queryExecution().executedPlan().toString()
+    assert "hashpartitioning(key_set" in plan and "hashpartitioning(a" not in plan
+    got = {(r["key_set"], r["level_1"], r["level_2"]): r["rows"] for r in fitted.collect()}
+    assert len(got) == 20 + 20 + 10 + 400 and got["a", "3", None] == 200
+    assert got[encoders.key_set_name(("a", "b")), "3", "7"] == 10
+
+
+def test_encodings_count_missing_levels_and_other_labels(spark):
+    rows = spark.createDataFrame([(None, "x", "Low"), (None, None, "High"), ("u", "x", "other"), ("u", "x", None)],
+                                 "a string, b string, Irrigation_Need string")
+    fitted = encoders.fit_target_encodings(rows, encoders.pair_key_sets([("a", "b")], 0.0)).collect()
+    assert {(r["level_1"], r["level_2"], r["rows"], r["te_Low"], r["te_High"]) for r in fitted} == {
+        (None, "x", 1, 1.0, 0.0), (None, None, 1, 0.0, 1.0), ("u", "x", 2, 0.0, 0.0)}
