@@ -92,3 +92,11 @@ def test_hash_split_parts(spark, sf0001):
     for r in got:
         assert r["bucket"] == python_bucket(r["id"])
         assert r["part"] == ("valid" if r["bucket"] < 2000 else "train")
+
+
+def test_splits_leave_no_cached_tables(spark):
+    rows = spark.range(500).selectExpr("id", "element_at(array('Low', 'Medium', 'High'), int(id % 3) + 1) AS Irrigation_Need")
+    cached = set(spark.sparkContext._jsc.getPersistentRDDs())
+    assert splits.stratified_subset(rows, n=90).count() == 90
+    assert splits.benchmark_split_table(rows, smoke_train_rows=60, smoke_valid_rows=30).count() == 500
+    assert set(spark.sparkContext._jsc.getPersistentRDDs()) == cached
