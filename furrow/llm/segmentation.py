@@ -429,7 +429,9 @@ def encode_documents(docs: DataFrame, tokenizer_dir: str | None = None, n: int =
                 yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_pieces", "ids", "scores", "n_best_ids"])
 
     schema = "doc_id long, n_pieces long, ids array<int>, scores array<double>, n_best_ids array<array<int>>"
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(encode, schema)
+    # One row group of a file is read by one task, however many texts it holds.
+    even = docs.select(F.col("doc_id").cast("long"), "text").hint("rebalance")
+    return even.mapInArrow(encode, schema)
 
 
 def decode_documents(encoded: DataFrame, tokenizer_dir: str | None = None, ids: str = "ids", text: str = "text") -> DataFrame:

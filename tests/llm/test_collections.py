@@ -179,3 +179,16 @@ def test_every_listed_segmentation_has_ids_and_decodes(spark):
         assert len(row["scores"]) == segmentation.N_BEST or row["doc_id"] >= 2
     others = encoded.select("doc_id", F.explode("n_best_ids").alias("other"))
     assert all(r["text"] == (texts[r["doc_id"]] or "") for r in segmentation.decode_documents(others, ids="other").collect())
+
+
+def test_texts_of_one_partition_are_segmented_by_several_tasks(spark):
+    setting = "spark.sql.adaptive.coalescePartitions.minPartitionSize"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "1b")
+    try:
+        docs = spark.range(0, 400, 1, 1).select(F.col("id").alias("doc_id"), F.concat_ws(" ", F.lit("row"), "id").alias("text"))
+        encoded = segmentation.encode_documents(docs).select("doc_id", F.spark_partition_id().alias("task")).collect()
+    finally:
+        spark.conf.set(setting, before)
+    assert sorted(r["doc_id"] for r in encoded) == list(range(400))
+    assert len({r["task"] for r in encoded}) > 1
