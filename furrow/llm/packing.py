@@ -25,6 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from furrow.llm.tables import numbered_within, read_table, stored
+from furrow.llm.words import slices
 
 CAPACITY = 1024
 END_TOKEN = 2
@@ -56,31 +57,37 @@ def piece_bounds(length: int, capacity: int) -> Iterator[tuple[int, int]]:
         start, size = start + size, capacity
 
 
+def piece_batches(
+    batches: Iterator[pa.RecordBatch], encoding, capacity: int, with_ids: bool
+) -> Iterator[pa.RecordBatch]:
+    """The pieces of batches of (``doc_id``, ``text``); a few hundred texts at once, so that memory doesn't follow the batch."""
+    for batch in slices(batches):
+        rows: list[tuple] = []
+        ids_of: list[np.ndarray] = []
+        for key, text in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
+            ids = np.array([*encoding.encode(text.as_py() or "", allowed_special="all"), END_TOKEN], dtype="<u4")
+            for piece, (start, size) in enumerate(piece_bounds(len(ids), capacity)):
+                part = ids[start : start + size]
+                rows.append((key, piece, start, size, zlib.crc32(part.tobytes())))
+                if with_ids:
+                    ids_of.append(part.astype("int32"))
+        columns = list(zip(*rows, strict=True)) or [[]] * 5
+        types = [pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64()]
+        arrays = [pa.array(c, t) for c, t in zip(columns, types, strict=True)]
+        names = ["doc_id", "piece", "start", "length", "ids_crc32"]
+        if with_ids:
+            arrays.append(pa.array(ids_of, pa.list_(pa.int32())))
+            names.append("ids")
+        yield pa.RecordBatch.from_arrays(arrays, names)
+
+
 def cut_documents(docs: DataFrame, tokenizer_dir: str, capacity: int, with_ids: bool = False) -> DataFrame:
     """One row for each piece of each document, in ``PIECES`` columns and, if asked for, its token ids."""
     with open(os.path.join(tokenizer_dir, RANKS_FILE), "rb") as file:
         ranks = docs.sparkSession.sparkContext.broadcast(file.read())
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoding = byte_encoding(ranks.value)
-        for batch in batches:
-            rows: list[tuple] = []
-            ids_of: list[np.ndarray] = []
-            for key, text in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
-                ids = np.array([*encoding.encode(text.as_py() or "", allowed_special="all"), END_TOKEN], dtype="<u4")
-                for piece, (start, size) in enumerate(piece_bounds(len(ids), capacity)):
-                    part = ids[start : start + size]
-                    rows.append((key, piece, start, size, zlib.crc32(part.tobytes())))
-                    if with_ids:
-                        ids_of.append(part.astype("int32"))
-            columns = list(zip(*rows, strict=True)) or [[]] * 5
-            types = [pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64()]
-            arrays = [pa.array(c, t) for c, t in zip(columns, types, strict=True)]
-            names = ["doc_id", "piece", "start", "length", "ids_crc32"]
-            if with_ids:
-                arrays.append(pa.array(ids_of, pa.list_(pa.int32())))
-                names.append("ids")
-            yield pa.RecordBatch.from_arrays(arrays, names)
+        yield from piece_batches(batches, byte_encoding(ranks.value), capacity, with_ids)
 
     schema = PIECES + (", ids array<int>" if with_ids else "")
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(cut, schema)

@@ -6,12 +6,14 @@ import random
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
 from furrow.llm import language_model, near_duplicates, nearest_vectors, packing, segmentation, sharding
 from furrow.llm.components import connected_components
+from furrow.llm.words import BATCH_DOCS
 
 WORDS = [f"w{i}" for i in range(400)]
 
@@ -120,6 +122,15 @@ def test_pipeline_returns_sequences_with_their_tokens(spark):
     assert sum(held.count(packing.END_TOKEN) for held in sequences.values()) == len(texts)
 
 
+def test_pieces_come_in_small_batches():
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], packing.RANKS_FILE), "rb") as file:
+        encoding = packing.byte_encoding(file.read())
+    batch = pa.RecordBatch.from_pydict({"doc_id": range(1300), "text": [f"text {i}" for i in range(1300)]})
+    found = list(packing.piece_batches(iter([batch]), encoding, 1024, with_ids=True))
+    assert [i for b in found for i in b["doc_id"].to_pylist()] == list(range(1300))
+    assert max(b.num_rows for b in found) <= BATCH_DOCS
+
+
 def test_nearest_vectors_find_most_and_skip_bad_rows(spark):
     rng = np.random.default_rng(4)
     vectors = rng.normal(size=(3000, 16))
