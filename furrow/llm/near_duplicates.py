@@ -171,6 +171,20 @@ def _spread(members: DataFrame, components: DataFrame) -> DataFrame:
     return named.join(largest, "bucket").withColumn("outside", F.col("component") != F.col("top")).drop("top")
 
 
+def _undecided(members: DataFrame, links: DataFrame, components: DataFrame) -> DataFrame:
+    """The members of the buckets in which someone is in another component than the centre.
+
+    Most buckets of a large group are settled by the links with their centre, so only the few members without such a
+    link are looked up.
+    """
+    apart = members.select("bucket", F.col("centre.id").alias("a"), F.col("id").alias("b"))
+    apart = apart.join(links, ["a", "b"], "left_anti")
+    for side in ("b", "a"):
+        apart = apart.join(components.toDF(side, f"of_{side}"), side, "left")
+    apart = apart.where(F.coalesce("of_a", "a") != F.coalesce("of_b", "b"))
+    return members.join(apart.select("bucket").distinct(), "bucket", "left_semi")
+
+
 def near_duplicate_links(described: DataFrame, texts: DataFrame) -> DataFrame:
     """(``node``, ``component``) of the classes that are linked with others.
 
@@ -193,7 +207,7 @@ def near_duplicate_links(described: DataFrame, texts: DataFrame) -> DataFrame:
     links = stored(_confirmed(stars, texts), "links")
     components = connected_components(links)
     # The centre of each star has met every member, so it is done.
-    left = _spread(members.select("bucket", "id", "n", "rank"), components)
+    left = _spread(_undecided(members, links, components).select("bucket", "id", "n", "rank"), components)
     # An id with several texts has no sketch of its own, so its pairs are all compared.
     sketches = described.join(met, "doc_id", "left_semi").groupBy(F.col("doc_id").alias("id"))
     sketches = sketches.agg(F.when(F.min("class") == F.max("class"), F.first("sketch")).alias("sketch"))

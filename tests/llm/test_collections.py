@@ -52,6 +52,15 @@ def test_groups_match_all_pairs(spark):
     assert sorted(r["doc_id"] for r in kept.collect()) == sorted(set(group))
 
 
+def test_buckets_settled_by_their_centre_are_not_taken_up_again(spark):
+    # Bucket 7 is linked with its centre, 8 through another text, and 9 has a member that is linked with nothing.
+    rows = [(7, 2, (1,)), (7, 3, (1,)), (8, 3, (4,)), (9, 2, (1,)), (9, 5, (1,))]
+    members = spark.createDataFrame(rows, "bucket long, id long, centre struct<id: long>")
+    links = spark.createDataFrame([(1, 2), (1, 3), (2, 4)], "a long, b long")
+    left = near_duplicates._undecided(members, links, connected_components(links)).collect()
+    assert sorted((r["bucket"], r["id"]) for r in left) == [(9, 2), (9, 5)]
+
+
 def test_components_of_a_long_path(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(40)] + [(100, 101)], "a long, b long")
     assert {r["node"]: r["component"] for r in connected_components(links).collect()} == {
