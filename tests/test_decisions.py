@@ -3,6 +3,7 @@ import math
 import random
 from fractions import Fraction
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -191,3 +192,13 @@ def test_shift_counts_match_the_rule_everywhere(spark):
                         hits = sum(_rule(*mix(w, *r[1:]), float(s)) == lab for r in members)
                         expect[lab] = (len(members), hits)
                 assert got[(g, k)] == expect, (g, k, float(s))
+
+
+def test_hits_of_a_whole_batch_follow_the_rule():
+    rows = [r for r in _odd_rows() if r[0] in presets.LABELS and None not in r]
+    truth = np.array([presets.LABELS.index(r[0]) for r in rows])
+    values = [np.array([r[i] for r in rows]) for i in (1, 2, 3)]
+    with np.errstate(all="ignore"):
+        steps = decisions._hit_steps(truth, values, (-25, 1, 50), 76)
+    for k, hits in enumerate(steps.cumsum(axis=1)[:, :76].T):
+        assert list(hits) == [sum(r[0] == lab == _rule(*r[1:], (k - 25) / 50) for r in rows) for lab in presets.LABELS]
