@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from furrow import presets
+from furrow.functions.hashing import in_holdout
 from furrow.operators import ledger, predictions, splits
 from furrow.plans import experiment, jobs, reports
 from furrow.sources.prediction_files import read_prediction_files
@@ -133,3 +134,14 @@ def test_streamed_status_requests_leave_a_whole_ledger(spark, sf0001, tmp_path):
     stored = read_current(spark, f"{out}/ledger")
     assert set(stored.columns) == {*ledger.LEDGER_COLUMNS, "requested_at"}
     assert got.count() == stored.count() == jobs._t(spark, sf0001, "run_ledger").count()
+
+
+def test_models_learn_from_a_stored_training_part(spark, tmp_path):
+    rows = [(i, presets.LABELS[i % 3]) for i in range(300)]
+    spark.createDataFrame(rows, f"{presets.ID} long, {presets.TARGET} string").write.parquet(str(tmp_path / "field"))
+    field = spark.read.parquet(str(tmp_path / "field"))
+    learn, stop = jobs._learning_rows(field)
+    assert not set(field.inputFiles()) & {*learn.inputFiles(), *stop.inputFiles()}
+    expected = {r[0] for r in field.where(~in_holdout(presets.ID)).select(presets.ID).collect()}
+    assert {r[0] for r in learn.union(stop).collect()} == expected
+    assert not learn.join(stop, presets.ID).count()
